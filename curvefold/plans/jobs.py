@@ -223,3 +223,217 @@ def light_curve_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ephemeris_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per primary station: share of points with a predicted position."""
     return R.ephemeris_coverage(Catalogue(spark, tables_dir).station_points_with_ephemerides)
+
+
+# ---------------------------------------------------------- quality
+
+
+def validate_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every detection with its validity and first failing rule."""
+    from curvefold.operators import quality as Q
+
+    cat = Catalogue(spark, tables_dir)
+    return Q.validate_detections(cat.detections, cat.stations)
+
+
+def unknown_station_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections whose exposure prefix is not in the station code book."""
+    from curvefold.operators import quality as Q
+
+    cat = Catalogue(spark, tables_dir)
+    return Q.unknown_station_detections(cat.detections, cat.stations)
+
+
+def duplicate_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection rows occurring more than once."""
+    from curvefold.operators import quality as Q
+
+    return Q.duplicate_detections(Catalogue(spark, tables_dir).detections)
+
+
+def exposure_object_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exposure: rows, designations and repeated rows."""
+    from curvefold.operators import quality as Q
+
+    return Q.exposure_object_counts(Catalogue(spark, tables_dir).detections)
+
+
+def near_duplicate_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of detections of one designation and station within a second."""
+    from curvefold.operators import quality as Q
+
+    return Q.near_duplicate_detections(Catalogue(spark, tables_dir).detections)
+
+
+def simultaneous_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of detections of one object at two stations within an hour."""
+    from curvefold.operators import quality as Q
+
+    return Q.simultaneous_observations(Catalogue(spark, tables_dir).station_rows)
+
+
+def position_offset_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named detections whose residual exceeds their tolerance."""
+    from curvefold.operators import quality as Q
+
+    return Q.position_offset_outliers(Catalogue(spark, tables_dir).named)
+
+
+def photometric_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections far from their object's median magnitude."""
+    from curvefold.operators import quality as Q
+
+    return Q.photometric_outliers(Catalogue(spark, tables_dir).station_rows)
+
+
+def astrometric_residual_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position residual statistics per station and band."""
+    from curvefold.operators import quality as Q
+
+    return Q.astrometric_residual_stats(Catalogue(spark, tables_dir).station_rows)
+
+
+# --------------------------------------------------------- activity
+
+
+def nightly_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections, exposures and designations per station and night."""
+    from curvefold.operators import activity as A
+
+    return A.nightly_station_counts(Catalogue(spark, tables_dir).detections)
+
+
+def monthly_station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named detections and objects per station and month."""
+    from curvefold.operators import activity as A
+
+    return A.monthly_station_activity(Catalogue(spark, tables_dir).station_rows)
+
+
+def first_detection_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects by the month of their first detection."""
+    from curvefold.operators import activity as A
+
+    return A.first_detection_by_month(Catalogue(spark, tables_dir).named)
+
+
+def sky_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections per station on a 5 by 5 degree sky grid."""
+    from curvefold.operators import activity as A
+
+    return A.sky_density_grid(Catalogue(spark, tables_dir).detections)
+
+
+# -------------------------------------------------------- photometry
+
+
+def per_band_magnitude_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Magnitude statistics per object, station and band."""
+    from curvefold.operators import photometry as P
+
+    return P.per_band_magnitude_stats(Catalogue(spark, tables_dir).station_rows)
+
+
+def phase_curve_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reduced magnitudes binned by phase angle per object and band."""
+    from curvefold.operators import photometry as P
+
+    return P.phase_curve_bins(Catalogue(spark, tables_dir).named)
+
+
+def sigma_clipped_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust mean magnitudes after iterative three-sigma clipping."""
+    from curvefold.operators import photometry as P
+
+    return P.sigma_clipped_magnitudes(Catalogue(spark, tables_dir).station_rows)
+
+
+def hg_phase_curve_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """H and G of the two-parameter phase curve per object and band."""
+    from curvefold.operators import photometry as P
+
+    return P.hg_phase_curve_fit(Catalogue(spark, tables_dir).named)
+
+
+def station_zero_point_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photometric zero-point offset of each station per band."""
+    from curvefold.operators import photometry as P
+
+    return P.station_zero_point_offsets(Catalogue(spark, tables_dir).station_rows)
+
+
+def rotation_period_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most likely rotation period of each merged light curve."""
+    from curvefold.operators import photometry as P
+
+    return P.rotation_period_search(Catalogue(spark, tables_dir).merged_points)
+
+
+def approx_magnitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Magnitude percentiles per station and band, from quantile sketches."""
+    from curvefold.operators import photometry as P
+
+    return P.approx_magnitude_quantiles(Catalogue(spark, tables_dir).station_rows)
+
+
+def approx_distinct_objects_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct objects per primary station."""
+    from curvefold.operators import approx as X
+
+    return X.approx_distinct_objects_per_station(Catalogue(spark, tables_dir).station_rows)
+
+
+def approx_heavy_designations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Designations holding a large share of catalogue rows."""
+    from curvefold.operators import approx as X
+
+    return X.approx_heavy_designations(Catalogue(spark, tables_dir).detections)
+
+
+# ---------------------------------------------------- ephemerides
+
+
+def asof_ephemeris_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-in-time ephemeris of each named detection."""
+    from curvefold.operators import ephemerides as E
+
+    cat = Catalogue(spark, tables_dir)
+    return E.asof_ephemeris_match(cat.station_rows, cat.ephemerides)
+
+
+# ------------------------------------------------------- drop files
+
+
+def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed detections parsed from the delivered catalogue lines."""
+    from curvefold.sources.catalog_text import parse_catalog_lines
+
+    return parse_catalog_lines(Catalogue(spark, tables_dir).catalog_lines)
+
+
+def catalog_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue data lines that cannot be parsed, with the reason."""
+    from curvefold.operators import drops as D
+
+    return D.catalog_parse_errors(Catalogue(spark, tables_dir).catalog_lines)
+
+
+def drop_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop file: lines by kind, failures and designations."""
+    from curvefold.operators import drops as D
+
+    return D.drop_ingest_summary(Catalogue(spark, tables_dir).catalog_lines)
+
+
+def late_lines_per_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop file: late detections and the largest delay."""
+    from curvefold.operators import drops as D
+
+    return D.late_lines_per_drop(Catalogue(spark, tables_dir).catalog_lines)
+
+
+def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue data lines delivered again after an earlier delivery."""
+    from curvefold.operators import drops as D
+
+    return D.redelivered_lines(Catalogue(spark, tables_dir).catalog_lines)

@@ -6,9 +6,9 @@ the token ``NULL`` is a null in any column. Lines arrive either as raw text
 files (:func:`read_catalog_text`) or as a table of delivered lines with
 ``file_name``, ``line_no`` and ``received_at`` (the nightly drops).
 
-Parsing is pure column expressions (``split`` plus ``try_cast``), so it
-runs in whole-stage generated code with no Python worker, and judging a
-line needs no shuffle.
+Parsing is pure column expressions (``split``, a ``transform`` of
+``try_cast`` and array access), so it runs in the JVM with no Python worker,
+and judging a line needs no shuffle.
 """
 
 from __future__ import annotations
@@ -50,43 +50,47 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``kind`` (blank, comment, good or bad), ``n_tokens`` (null for blank
     and comment lines), ``reason`` ('short' or 'unparsable' for bad lines)
     and the 22 typed catalogue columns (null unless the line is good).
+
+    The numeric tokens are parsed by one higher-order ``transform`` over the
+    token array, and a line is unparsable when some numeric position holds a
+    token that is neither NULL nor a number. Keeping each step one compact
+    expression lets the verdict be pushed into filters without inlining 22
+    copies of the parsing code.
     """
     text = strip_carriage_return(F.col(line_col))
     is_blank = text.rlike(r"^\s*$")
     is_comment = text.rlike(r"^\s*#")
     tokens = F.split(F.regexp_replace(text, r"^\s+|\s+\z", ""), r"[ \t]+")
+    kind0 = F.when(is_blank, F.lit(BLANK)).when(is_comment, F.lit(COMMENT))
+    staged = lines.select("*", kind0.alias("_kind0"),
+                          F.when(kind0.isNull(), tokens).alias("_tokens"))
 
-    df = lines.withColumn("_tokens", F.when(~is_blank & ~is_comment, tokens))
     toks = F.col("_tokens")
-    values = {}
-    unparsable = F.lit(False)
-    for i, name in enumerate(CATALOG_COLUMNS):
-        tok = F.get(toks, i)
-        if name in TEXT_COLUMNS:
-            values[name] = F.when(tok != F.lit("NULL"), tok)
-        else:
-            number = _parse_number(tok)
-            values[name] = F.when(tok != F.lit("NULL"), number)
-            unparsable = unparsable | (
-                tok.isNotNull() & (tok != F.lit("NULL")) & number.isNull()
-            )
+    head = F.slice(toks, 1, N_FIELDS)
+    numeric = F.array(*[F.lit(c not in TEXT_COLUMNS) for c in CATALOG_COLUMNS])
+    nums = F.transform(head, lambda t: F.when(t != F.lit("NULL"), _parse_number(t)))
+    broken = F.exists(
+        F.zip_with(head, numeric, lambda t, is_num: F.coalesce(
+            is_num & (t != F.lit("NULL")) & _parse_number(t).isNull(), F.lit(False))),
+        lambda x: x)
     n_tokens = F.array_size(toks)
     reason = (F.when(toks.isNull(), F.lit(None))
               .when(n_tokens < N_FIELDS, F.lit("short"))
-              .when(unparsable, F.lit("unparsable")))
-    kind = (F.when(is_blank, F.lit(BLANK))
-            .when(is_comment, F.lit(COMMENT))
-            .when(reason.isNull(), F.lit(GOOD))
-            .otherwise(F.lit(BAD)))
+              .when(broken, F.lit("unparsable")))
+    staged = staged.select("*", nums.alias("_nums"), n_tokens.alias("n_tokens"),
+                           reason.alias("reason"))
+    kind = F.coalesce(F.col("_kind0"),
+                      F.when(F.col("reason").isNull(), F.lit(GOOD)).otherwise(F.lit(BAD)))
     good = kind == F.lit(GOOD)
-    out = df.select(
-        "*",
-        kind.alias("kind"),
-        n_tokens.alias("n_tokens"),
-        reason.alias("reason"),
-        *[F.when(good, values[c]).alias(c) for c in CATALOG_COLUMNS],
-    )
-    return out.drop("_tokens")
+    values = []
+    for i, name in enumerate(CATALOG_COLUMNS):
+        if name in TEXT_COLUMNS:
+            tok = F.get(toks, i)
+            value = F.when(tok != F.lit("NULL"), tok)
+        else:
+            value = F.get(F.col("_nums"), i)
+        values.append(F.when(good, value).alias(name))
+    return staged.select(*lines.columns, kind.alias("kind"), "n_tokens", "reason", *values)
 
 
 def parse_catalog_lines(lines: DataFrame, keep=("file_name", "line_no")) -> DataFrame:
