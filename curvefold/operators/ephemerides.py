@@ -53,3 +53,36 @@ def asof_ephemeris_match(station_rows: DataFrame, ephemerides: DataFrame,
         F.col("_m.RA").alias("ra_eph"), F.col("_m.DEC").alias("dec_eph"),
         F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_r"))
     return out.drop("_r")
+
+
+def attach_ephemerides(curves: DataFrame, ephemerides: DataFrame,
+                       on_conflict: str = "fail") -> DataFrame:
+    """Add the ten ephemeris arrays to existing light curves, aligned by index.
+
+    For curves already stored as arrays: the JDs are exploded with their
+    positions, left-joined to the ephemerides on name, station and exact JD,
+    regrouped in position order and joined back. Element i is the ephemeris
+    row whose JD equals ``cjd_obs[i]``, or null; no point is added or lost.
+    When curves are built from detections, prefer joining before grouping
+    (``curves.build_station_light_curves`` with ``ephemerides``), which saves
+    two shuffles.
+    """
+    from curvefold.codebook import EPHEMERIS_COLUMNS
+    from curvefold.operators.curves import unique_ephemerides
+
+    eph = unique_ephemerides(ephemerides, on_conflict).withColumnRenamed("jd_obs", "_jd")
+    points = curves.select("name", "station", F.posexplode("cjd_obs").alias("_pos", "_jd"))
+    joined = points.join(eph, on=["name", "station", "_jd"], how="left")
+    entry = F.struct(F.col("_pos"), *[F.col(c) for c in EPHEMERIS_COLUMNS])
+    regrouped = joined.groupBy("name", "station").agg(
+        F.sort_array(F.collect_list(entry)).alias("_e"))
+    arrays = regrouped.select(
+        F.col("name").alias("_n"), F.col("station").alias("_s"),
+        *[F.col("_e")[c].alias(c) for c in EPHEMERIS_COLUMNS])
+    base = curves.drop(*[c for c in EPHEMERIS_COLUMNS if c in curves.columns])
+    out = base.join(arrays, (F.col("name") == F.col("_n")) & (F.col("station") == F.col("_s")),
+                    "left").drop("_n", "_s")
+    empty = F.array().cast("array<double>")
+    return out.select(*base.columns, *[
+        F.when(F.col("cjd_obs").isNull(), F.lit(None).cast("array<double>"))
+        .otherwise(F.coalesce(F.col(c), empty)).alias(c) for c in EPHEMERIS_COLUMNS])

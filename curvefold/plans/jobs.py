@@ -437,3 +437,57 @@ def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     from curvefold.operators import drops as D
 
     return D.redelivered_lines(Catalogue(spark, tables_dir).catalog_lines)
+
+
+# ------------------------------------------------ jobs that write outputs
+#
+# These run a writing stage into a fresh folder under the session's shared
+# checkpoint folder and return the written table read back.
+
+
+def ingest_catalog_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the delivered lines, writing typed detections and a quarantine."""
+    from curvefold.plans import pipeline as P
+    from curvefold.session import scratch_path
+
+    root = scratch_path(spark, "ingest")
+    lines = Catalogue(spark, tables_dir).catalog_lines
+    return P.ingest_catalog(spark, lines, f"{root}/detections", f"{root}/quarantine")
+
+
+def validate_detections_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every detection, writing clean rows and a quarantine with reasons."""
+    from curvefold.plans import pipeline as P
+    from curvefold.session import scratch_path
+
+    cat = Catalogue(spark, tables_dir)
+    root = scratch_path(spark, "validate")
+    return P.validate_detections(spark, cat.detections, cat.stations, f"{root}/clean",
+                                 f"{root}/quarantine")
+
+
+def build_merged_light_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every stage to the merged table, writing each stage's output."""
+    from curvefold.plans import pipeline as P
+    from curvefold.session import scratch_path
+
+    cat = Catalogue(spark, tables_dir)
+    return P.build_merged_light_curves(spark, cat.detections, cat.designations, cat.partner,
+                                       cat.ephemerides, scratch_path(spark, "merged"),
+                                       on_conflict=cat.on_conflict)
+
+
+def upsert_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the merged table, then fold in the newly delivered detections."""
+    from curvefold.plans import pipeline as P
+    from curvefold.session import scratch_path
+
+    cat = Catalogue(spark, tables_dir)
+    root = scratch_path(spark, "upsert")
+    merged = P.build_merged_light_curves(spark, cat.detections, cat.designations, cat.partner,
+                                         cat.ephemerides, f"{root}/build",
+                                         on_conflict=cat.on_conflict)
+    new_rows = P.first_good_deliveries(cat.catalog_lines)
+    return P.upsert_merged_curves(spark, merged, new_rows, cat.detections, cat.designations,
+                                  cat.partner, cat.ephemerides, f"{root}/merged_v2",
+                                  f"{root}/applied_files", on_conflict=cat.on_conflict)
