@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvefold.codebook import STATION_PREFIXES
 from curvefold.functions import decode_station, is_station_prefix, month_of_mjd, night_of_mjd
+from curvefold.operators.common import with_base
 
 
 def _at_stations(detections: DataFrame) -> DataFrame:
@@ -57,3 +58,39 @@ def sky_density_grid(detections: DataFrame, cell_deg: float = 5.0) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("kast").alias("n_designations"),
     )
+
+
+# SQL statements of what the activity reports return (see common.SQL_BASE).
+
+_STATION_CASE = ("CASE substr(obs, 1, 2) WHEN '01' THEN 'T05' WHEN '02' THEN 'T08' "
+                 "WHEN '03' THEN 'W68' WHEN '04' THEN 'M22' END")
+
+NIGHTLY_STATION_COUNTS_SQL = with_base(f"""
+SELECT {_STATION_CASE} AS station, CAST(floor("MJD_obs") AS BIGINT) AS night,
+       count(*) AS n_detections, count(DISTINCT obs) AS n_exposures,
+       count(DISTINCT kast) AS n_designations
+FROM detections WHERE substr(obs, 1, 2) IN ('01', '02', '03', '04') GROUP BY 1, 2
+""")
+
+MONTHLY_STATION_ACTIVITY_SQL = with_base("""
+SELECT station,
+       strftime(DATE '1970-01-01' + CAST(floor("MJD_obs" - 40587) AS INTEGER), '%Y-%m') AS month,
+       count(*) AS n_detections, count(DISTINCT name) AS n_objects
+FROM station_rows GROUP BY 1, 2
+""")
+
+FIRST_DETECTION_BY_MONTH_SQL = with_base("""
+SELECT strftime(DATE '1970-01-01' + CAST(floor(first_mjd - 40587) AS INTEGER), '%Y-%m') AS month,
+       count(*) AS n_objects
+FROM (SELECT name, min("MJD_obs") AS first_mjd FROM named WHERE name IS NOT NULL GROUP BY name)
+GROUP BY 1
+""")
+
+SKY_DENSITY_GRID_SQL = with_base(f"""
+SELECT {_STATION_CASE} AS station, CAST(floor(ra / 5) AS INTEGER) AS ra_cell,
+       CAST(least(floor((dec + 90) / 5), 35) AS INTEGER) AS dec_cell,
+       count(*) AS n, count(DISTINCT kast) AS n_designations
+FROM detections
+WHERE ra IS NOT NULL AND dec IS NOT NULL AND substr(obs, 1, 2) IN ('01', '02', '03', '04')
+GROUP BY 1, 2, 3
+""")

@@ -32,6 +32,7 @@ from curvefold.functions import (
     normalise_name,
     spherical_offsets,
 )
+from curvefold.operators.common import with_base
 
 
 def filter_station(df: DataFrame, prefixes=STATION_PREFIXES) -> DataFrame:
@@ -216,15 +217,15 @@ def partner_points(prepared: DataFrame) -> DataFrame:
     """Prepared partner curves as flat points, one row per element.
 
     Columns ``name, station, pos`` and the prepared curve columns' elements.
-    ``posexplode`` of the zipped arrays keeps index i of every array
-    together; a shorter array gives nulls, never a shifted value.
+    A curve has one point per element of its (non-null) ``cra`` array; the
+    other arrays are read at the same index, so a null or shorter array
+    gives nulls, never a shifted value or a lost point.
     """
     cols = [c for c in PARTNER_CURVE_COLUMNS]
-    zipped = F.arrays_zip(*[F.col(c).alias(c) for c in cols])
-    exploded = prepared.select("name", F.posexplode(zipped).alias("pos", "_p"))
+    exploded = prepared.select("*", F.posexplode("cra").alias("pos", "_cra"))
     return exploded.select(
         "name", F.lit(PARTNER_STATION).alias("station"), "pos",
-        *[F.col("_p")[c].alias(c) for c in cols])
+        *[F.get(F.col(c), F.col("pos")).alias(c) for c in cols])
 
 
 def sample_whole_objects(named: DataFrame, n: int = 100) -> DataFrame:
@@ -238,3 +239,167 @@ def sample_whole_objects(named: DataFrame, n: int = 100) -> DataFrame:
              .orderBy("name").limit(n))
     cols = [c for c in CATALOG_COLUMNS] + ["name"]
     return named.join(F.broadcast(names), on="name", how="left_semi").select(*cols)
+
+
+# SQL statements of what the curve queries return (see common.SQL_BASE).
+
+_POINT_ORDER = ('"MJD_obs" + 2400000.5 NULLS FIRST, "MJD_lc" + 2400000.5 NULLS FIRST, '
+                'm NULLS FIRST, dm NULLS FIRST, ra NULLS FIRST, dec NULLS FIRST, '
+                'tol NULLS FIRST, "SOE" NULLS FIRST, dx NULLS FIRST, dy NULLS FIRST, '
+                'filt NULLS FIRST')
+
+_CURVE_LISTS = (
+    f'list("MJD_obs" + 2400000.5 ORDER BY {_POINT_ORDER}) AS cjd_obs, '
+    f'list("MJD_lc" + 2400000.5 ORDER BY {_POINT_ORDER}) AS cjd_lc, '
+    f'list(m ORDER BY {_POINT_ORDER}) AS cmagpsf, '
+    f'list(dm ORDER BY {_POINT_ORDER}) AS csigmapsf, '
+    f'list(ra ORDER BY {_POINT_ORDER}) AS cra, '
+    f'list(dec ORDER BY {_POINT_ORDER}) AS cdec, '
+    f'list(tol ORDER BY {_POINT_ORDER}) AS ctol, '
+    f'list("SOE" ORDER BY {_POINT_ORDER}) AS "cSOE", '
+    f'list(dx ORDER BY {_POINT_ORDER}) AS cdx, '
+    f'list(dy ORDER BY {_POINT_ORDER}) AS cdy, '
+    f"list(CAST(CASE filt WHEN 'o' THEN 3 WHEN 'c' THEN 4 END AS INTEGER) "
+    f'ORDER BY {_POINT_ORDER}) AS cfid, '
+    f'list(station ORDER BY {_POINT_ORDER}) AS ciauobs')
+
+BUILD_STATION_LIGHT_CURVES_SQL = with_base(f"""
+SELECT name, station, {_CURVE_LISTS}
+FROM station_points GROUP BY name, station
+""")
+
+_EPHEMERIS_FIELDS = ('"RA"', '"DEC"', '"Phase"', '"Elong"', "px", "py", "pz", "vx", "vy", "vz")
+
+# One ephemeris per key; a key with two different rows gives no prediction.
+_UNIQUE_EPHEMERIDES = ("unique_eph AS (SELECT name, station, jd_obs, "
+                       + ", ".join(f"CASE WHEN count(DISTINCT ({', '.join(_EPHEMERIS_FIELDS)}))"
+                                   f" = 1 THEN any_value({f}) END AS {f}"
+                                   for f in _EPHEMERIS_FIELDS)
+                       + " FROM ephemerides GROUP BY name, station, jd_obs)")
+
+ATTACH_EPHEMERIDES_SQL = with_base(f""", {_UNIQUE_EPHEMERIDES},
+pts AS (
+    SELECT p.*, {', '.join(f'e.{f} AS "e_{f.strip(chr(34))}"' for f in _EPHEMERIS_FIELDS)}
+    FROM station_points p LEFT JOIN unique_eph e
+      ON e.name = p.name AND e.station = p.station AND e.jd_obs = p."MJD_obs" + 2400000.5
+)
+SELECT name, station, {_CURVE_LISTS},
+       {', '.join(f'list("e_{f.strip(chr(34))}" ORDER BY {_POINT_ORDER}) AS {f}'
+                  for f in _EPHEMERIS_FIELDS)}
+FROM pts GROUP BY name, station
+""")
+
+PARTNER_POINT_OFFSETS = """
+partner_offsets AS (
+    SELECT *, degrees(atan2(y, x)) * 3600 AS dx, degrees(atan2(z, sqrt(x * x + y * y))) * 3600 AS dy
+    FROM (
+        SELECT *, cos(d1) * cos(dd) * cos(d0) + sin(d1) * sin(d0) AS x,
+               cos(d1) * sin(dd) AS y,
+               sin(d1) * cos(d0) - cos(d1) * cos(dd) * sin(d0) AS z
+        FROM (SELECT *, radians(ra_t - ra) AS dd, radians(dec) AS d0, radians(dec_t) AS d1
+              FROM partner_points_rid)
+    )
+)"""
+
+PREPARE_PARTNER_CURVES_SQL = with_base(""",
+partner_rid AS (SELECT *, row_number() OVER () AS rid FROM partner_prepared),
+partner_points_rid AS (
+    SELECT rid, name, cjd, cmagpsf, csigmapsf, cfid, cra, cdec, i, cra[i] AS ra, cdec[i] AS dec,
+           ra_p[i] AS ra_t, dec_p[i] AS dec_t
+    FROM (SELECT *, unnest(generate_series(1, len(cra))) AS i FROM partner_rid)
+),""" + PARTNER_POINT_OFFSETS + """
+SELECT any_value(name) AS name, any_value(cjd) AS cjd_obs, any_value(cmagpsf) AS cmagpsf,
+       any_value(csigmapsf) AS csigmapsf, any_value(cfid) AS cfid, any_value(cra) AS cra,
+       any_value(cdec) AS cdec, list(dx ORDER BY i) AS cdx, list(dy ORDER BY i) AS cdy,
+       list('I41' ORDER BY i) AS ciauobs
+FROM partner_offsets GROUP BY rid
+UNION ALL
+SELECT name, cjd, cmagpsf, csigmapsf, cfid, cra, cdec, [], [], [] FROM partner_prepared
+WHERE len(cra) = 0
+""")
+
+PARTNER_POSITION_OFFSETS_SQL = with_base(""",
+partner_points_rid AS (
+    SELECT name, i, cjd[i] AS jd_obs, cra[i] AS ra, cdec[i] AS dec, ra_p[i] AS ra_t,
+           dec_p[i] AS dec_t
+    FROM partner_index
+),""" + PARTNER_POINT_OFFSETS + """
+SELECT name, CAST(i - 1 AS INTEGER) AS pos, jd_obs, dx AS cdx, dy AS cdy,
+       sqrt(dx * dx + dy * dy) AS sep
+FROM partner_offsets
+""")
+
+MISALIGNED_PARTNER_CURVES_SQL = with_base("""
+SELECT name, CAST(len(cra) AS INTEGER) AS n_cra, CAST(len(cdec) AS INTEGER) AS n_cdec,
+       CAST(len("RA") AS INTEGER) AS n_ra, CAST(len("DEC") AS INTEGER) AS n_dec
+FROM partner_curves
+WHERE "RA" IS NOT NULL AND (cra IS NULL OR cdec IS NULL OR "DEC" IS NULL
+      OR len(cra) <> len(cdec) OR len(cra) <> len("RA") OR len(cra) <> len("DEC"))
+""")
+
+PARTNER_WITHOUT_EPHEMERIDES_SQL = with_base("""
+SELECT name, CAST(len(cjd) AS INTEGER) AS n_points FROM partner_curves WHERE "RA" IS NULL
+""")
+
+SAMPLE_WHOLE_OBJECTS_SQL = with_base("""
+SELECT "MJD_obs", "MJD_lc", "H", dm, filt, m, "V", "m1AU", delta, "R", "SOE", phi0, phi1,
+       x, y, obs, kast, ra, dec, dx, dy, tol, name
+FROM named
+WHERE name IN (SELECT DISTINCT name FROM named WHERE name IS NOT NULL ORDER BY name LIMIT 100)
+""")
+
+# Merged light curves as flat points in their array order: station blocks in
+# the order T05, T08, W68, M22, I41, each block in its own order.
+MERGED_POINT_ROWS = f""", {_UNIQUE_EPHEMERIDES},
+ranked_points AS (
+    SELECT *, row_number() OVER (PARTITION BY name, station ORDER BY {_POINT_ORDER}) AS k
+    FROM station_points
+), primary_pts AS (
+    SELECT p.name, CASE p.station WHEN 'T05' THEN 1 WHEN 'T08' THEN 2 WHEN 'W68' THEN 3
+                                  ELSE 4 END AS rank,
+           CAST(NULL AS DOUBLE[]) AS blk, p.k,
+           p."MJD_obs" + 2400000.5 AS cjd_obs, p."MJD_lc" + 2400000.5 AS cjd_lc,
+           p.m AS cmagpsf, p.dm AS csigmapsf, p.ra AS cra, p.dec AS cdec, p.tol AS ctol,
+           p."SOE" AS "cSOE", p.dx AS cdx, p.dy AS cdy,
+           CAST(CASE p.filt WHEN 'o' THEN 3 WHEN 'c' THEN 4 END AS INTEGER) AS cfid,
+           p.station AS ciauobs,
+           {', '.join(f'e.{f} AS "e_{f.strip(chr(34))}"' for f in _EPHEMERIS_FIELDS)}
+    FROM ranked_points p LEFT JOIN unique_eph e
+      ON e.name = p.name AND e.station = p.station AND e.jd_obs = p."MJD_obs" + 2400000.5
+), partner_rid AS (SELECT *, row_number() OVER () AS rid FROM partner_prepared),
+partner_points_rid AS (
+    SELECT rid, name, cjd, cmagpsf AS mags, csigmapsf AS sigs, cfid AS fids, i,
+           cra[i] AS ra, cdec[i] AS dec, ra_p[i] AS ra_t, dec_p[i] AS dec_t
+    FROM (SELECT *, unnest(generate_series(1, len(cra))) AS i FROM partner_rid)
+),{PARTNER_POINT_OFFSETS},
+partner_pts AS (
+    SELECT name, 5 AS rank, cjd AS blk, rid * 100000000 + i AS k,
+           cjd[i] AS cjd_obs, CAST(NULL AS DOUBLE) AS cjd_lc, mags[i] AS cmagpsf,
+           sigs[i] AS csigmapsf, ra AS cra, dec AS cdec, CAST(NULL AS DOUBLE) AS ctol,
+           CAST(NULL AS DOUBLE) AS "cSOE", dx AS cdx, dy AS cdy, fids[i] AS cfid,
+           'I41' AS ciauobs,
+           {', '.join(f'CAST(NULL AS DOUBLE) AS "e_{f.strip(chr(34))}"' for f in _EPHEMERIS_FIELDS)}
+    FROM partner_offsets
+), merged_rows AS (
+    SELECT * FROM primary_pts UNION ALL SELECT * FROM partner_pts
+), merged_ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY rank, blk NULLS FIRST, k) - 1 AS pos
+    FROM merged_rows
+)"""
+
+_MERGED_LISTS = ", ".join(
+    [f"list({c} ORDER BY pos) AS {c}" for c in (
+        "cjd_obs", "cjd_lc", "cmagpsf", "csigmapsf", "cra", "cdec", "ctol", '"cSOE"', "cdx",
+        "cdy", "cfid", "ciauobs")]
+    + [f'list("e_{f.strip(chr(34))}" ORDER BY pos) AS {f}' for f in _EPHEMERIS_FIELDS])
+
+MERGE_SURVEYS_SQL = with_base(MERGED_POINT_ROWS + f"""
+SELECT name, {_MERGED_LISTS} FROM merged_ordered GROUP BY name
+""")
+
+FLATTEN_MERGED_CURVES_SQL = with_base(MERGED_POINT_ROWS + """
+SELECT name, CAST(pos AS INTEGER) AS pos, ciauobs AS station, cjd_obs AS jd_obs,
+       cjd_lc AS jd_lc, cmagpsf AS mag, csigmapsf AS sigma, cfid AS fid, cra AS ra,
+       cdec AS dec, cdx AS dx, cdy AS dy, "e_RA" AS ra_eph, "e_DEC" AS dec_eph
+FROM merged_ordered
+""")

@@ -16,6 +16,7 @@ from curvefold.sources.catalog_text import (
     COMMENT,
     GOOD,
     bad_catalog_lines,
+    JUDGED_LINES_SQL,
     classify_lines,
     data_text,
 )
@@ -83,3 +84,41 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
     return firsts.where(repeat).select("file_name", "line_no", "first_file_name",
                                        "first_line_no")
 
+
+
+# SQL statements of what the drop-file reports return (DuckDB dialect).
+
+CATALOG_PARSE_ERRORS_SQL = "WITH " + JUDGED_LINES_SQL + """
+SELECT file_name, line_no, n_tokens, reason FROM judged_lines WHERE kind = 'bad'
+"""
+
+DROP_INGEST_SUMMARY_SQL = "WITH " + JUDGED_LINES_SQL + """
+SELECT file_name, max(received_at) AS received_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'comment') AS n_comment,
+       count(*) FILTER (WHERE kind = 'blank') AS n_blank,
+       count(*) FILTER (WHERE kind = 'good') AS n_good,
+       count(*) FILTER (WHERE kind = 'bad') AS n_bad,
+       count(DISTINCT kast) FILTER (WHERE kind = 'good') AS n_designations
+FROM parsed_lines GROUP BY file_name
+"""
+
+LATE_LINES_PER_DROP_SQL = "WITH " + JUDGED_LINES_SQL + """
+SELECT file_name, max(received_at) AS received_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE epoch(received_at) / 86400 + 40587 - "MJD_obs" > 2) AS n_late,
+       max(epoch(received_at) / 86400 + 40587 - "MJD_obs") AS max_lag_days
+FROM parsed_lines WHERE kind = 'good' GROUP BY file_name
+"""
+
+REDELIVERED_LINES_SQL = "WITH " + JUDGED_LINES_SQL + """,
+data AS (
+    SELECT file_name, line_no, received_at, regexp_replace(line, '\\s+\\z', '') AS text
+    FROM judged_lines WHERE kind IN ('good', 'bad')
+), firsts AS (
+    SELECT text, arg_min(file_name, (received_at, file_name, line_no)) AS first_file_name,
+           arg_min(line_no, (received_at, file_name, line_no)) AS first_line_no
+    FROM data GROUP BY text
+)
+SELECT d.file_name, d.line_no, f.first_file_name, f.first_line_no
+FROM data d JOIN firsts f ON d.text = f.text
+WHERE NOT (d.file_name = f.first_file_name AND d.line_no = f.first_line_no)
+"""

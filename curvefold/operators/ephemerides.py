@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvefold.functions import mjd_to_jd
+from curvefold.operators.common import with_base
 
 
 def asof_ephemeris_match(station_rows: DataFrame, ephemerides: DataFrame,
@@ -86,3 +87,22 @@ def attach_ephemerides(curves: DataFrame, ephemerides: DataFrame,
     return out.select(*base.columns, *[
         F.when(F.col("cjd_obs").isNull(), F.lit(None).cast("array<double>"))
         .otherwise(F.coalesce(F.col(c), empty)).alias(c) for c in EPHEMERIS_COLUMNS])
+
+
+# SQL statement of what the as-of match returns (see common.SQL_BASE).
+
+ASOF_EPHEMERIS_MATCH_SQL = with_base(""",
+eph AS (SELECT DISTINCT name, station, jd_obs, "RA", "DEC" FROM ephemerides),
+dets AS (SELECT name, station, obs, "MJD_obs" + 2400000.5 AS jd,
+                row_number() OVER () AS rid FROM station_rows),
+cand AS (
+    SELECT d.rid, d.name, d.station, d.obs, d.jd, e.jd_obs, e."RA", e."DEC",
+           row_number() OVER (PARTITION BY d.rid ORDER BY abs(e.jd_obs - d.jd), e.jd_obs,
+                              e."RA", e."DEC") AS r
+    FROM dets d LEFT JOIN eph e
+      ON e.name = d.name AND e.station = d.station AND abs(e.jd_obs - d.jd) <= 0.5
+)
+SELECT name, station, obs, jd, jd_obs AS eph_jd, jd_obs - jd AS lag_days,
+       "RA" AS ra_eph, "DEC" AS dec_eph
+FROM cand WHERE r = 1
+""")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvefold.codebook import CATALOG_COLUMNS
+from curvefold.operators.common import with_base
 
 
 def alias_lookup(designations: DataFrame, strict: bool = True) -> DataFrame:
@@ -129,7 +130,7 @@ def designations_per_object(named: DataFrame, designations: DataFrame) -> DataFr
     )
 
 
-def alias_graph_components(designations: DataFrame, max_iterations: int = 50) -> DataFrame:
+def alias_graph_components(designations: DataFrame) -> DataFrame:
     """Connected sets of identifiers linked by alias-to-name rows.
 
     Returns ``node, component, size``: ``component`` is the smallest node
@@ -151,7 +152,8 @@ def alias_graph_components(designations: DataFrame, max_iterations: int = 50) ->
              .unionByName(links.select(F.col("b").alias("node"))).distinct())
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     edges = cut_lineage(edges)
-    for _ in range(max_iterations):
+    changed = 1
+    while changed:
         offers = edges.join(labels.withColumnRenamed("node", "src"), on="src").select(
             F.col("dst").alias("node"), "label")
         best = (labels.unionByName(offers).groupBy("node")
@@ -162,11 +164,54 @@ def alias_graph_components(designations: DataFrame, max_iterations: int = 50) ->
         ).select("node", F.least(F.col("n.label"), F.coalesce("_ll", F.col("n.label")))
                  .alias("label"))
         jumped = cut_lineage(jumped)
+        # Labels only decrease, so the loop ends; one row of difference is enough to go on.
         changed = (jumped.alias("x").join(labels.alias("y"), on="node")
                    .where(F.col("x.label") != F.col("y.label")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, on="label").select(
         "node", F.col("label").alias("component"), F.col("size").cast("bigint"))
+
+
+# SQL statements of what the name queries return (see common.SQL_BASE).
+
+RESOLVE_NAMES_SQL = with_base("""
+SELECT "MJD_obs", "MJD_lc", "H", dm, filt, m, "V", "m1AU", delta, "R", "SOE", phi0, phi1,
+       x, y, obs, kast, ra, dec, dx, dy, tol, name
+FROM named
+""")
+
+DISTINCT_DESIGNATIONS_SQL = with_base("""
+SELECT kast, count(*) AS n_rows FROM detections WHERE kast IS NOT NULL GROUP BY kast
+""")
+
+NAME_RESOLUTION_RATE_SQL = with_base("""
+SELECT count(*) AS total, count(l.name) AS named,
+       CASE WHEN count(*) > 0 THEN count(l.name) / count(*) END AS rate
+FROM detections d LEFT JOIN lookup l ON d.kast = l.alias
+""")
+
+UNRESOLVED_DESIGNATIONS_SQL = with_base("""
+SELECT d.kast,
+       CASE WHEN EXISTS (SELECT 1 FROM designations g WHERE g.alias = d.kast)
+            THEN 'null_name' ELSE 'unknown' END AS reason,
+       count(*) AS n_rows
+FROM detections d
+WHERE d.kast IS NOT NULL AND d.kast NOT IN (SELECT alias FROM lookup)
+GROUP BY d.kast
+""")
+
+ALIAS_CONFLICTS_SQL = with_base("""
+SELECT alias, count(DISTINCT name) AS n_names, list_sort(list(DISTINCT name)) AS names
+FROM designations WHERE name IS NOT NULL
+GROUP BY alias HAVING count(DISTINCT name) > 1
+""")
+
+DESIGNATIONS_PER_OBJECT_SQL = with_base("""
+SELECT a.name, a.n_aliases, coalesce(u.n_kast_used, 0) AS n_kast_used,
+       coalesce(u.n_detections, 0) AS n_detections
+FROM (SELECT name, count(DISTINCT alias) AS n_aliases FROM designations
+      WHERE name IS NOT NULL GROUP BY name) a
+LEFT JOIN (SELECT name, count(DISTINCT kast) AS n_kast_used, count(*) AS n_detections
+           FROM named WHERE name IS NOT NULL GROUP BY name) u ON a.name = u.name
+""")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curvefold.codebook import JD_MINUS_MJD
-from curvefold.operators.common import null_safe_join
+from curvefold.operators.common import null_safe_join, with_base
 
 # ----------------------------------------------------------- summaries
 
@@ -332,3 +332,19 @@ def rotation_period_search(points: DataFrame, min_points: int = 20,
 def jd_epoch_of_mjd(mjd: float) -> float:
     """JD of an MJD epoch, for choosing ``epoch_jd``."""
     return mjd + JD_MINUS_MJD
+
+
+# SQL statements of what the photometric summaries return (see common.SQL_BASE).
+
+PER_BAND_MAGNITUDE_STATS_SQL = with_base("""
+SELECT name, station, filt, count(m) AS n, avg(m) AS mean_m, stddev_samp(m) AS std_m,
+       min(m) AS min_m, max(m) AS max_m, avg(dm) AS mean_dm
+FROM station_rows GROUP BY name, station, filt
+""")
+
+PHASE_CURVE_BINS_SQL = with_base("""
+SELECT name, filt, CAST(floor("SOE") AS INTEGER) AS phase_bin, count(*) AS n,
+       avg("m1AU") AS "mean_m1AU", min("m1AU") AS "min_m1AU", max("m1AU") AS "max_m1AU"
+FROM named WHERE name IS NOT NULL AND "SOE" IS NOT NULL AND "m1AU" IS NOT NULL
+GROUP BY 1, 2, 3
+""")

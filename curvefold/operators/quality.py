@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from curvefold.codebook import CATALOG_COLUMNS
 from curvefold.functions import separation, station_prefix
-from curvefold.operators.common import null_safe_join
+from curvefold.operators.common import null_safe_join, with_base
 
 
 def known_prefixes(stations: DataFrame) -> DataFrame:
@@ -196,3 +196,107 @@ def astrometric_residual_stats(station_rows: DataFrame) -> DataFrame:
         F.count_if(F.col("tol").isNotNull() & (sep > F.col("tol"))).alias("n_outside"),
     )
     return agg.withColumn("share_outside", F.col("n_outside") / F.col("n"))
+
+
+# SQL statements of what the quality checks return (see common.SQL_BASE).
+
+_CATALOG_SQL_COLUMNS = ('"MJD_obs", "MJD_lc", "H", dm, filt, m, "V", "m1AU", delta, "R", "SOE", '
+                        'phi0, phi1, x, y, obs, kast, ra, dec, dx, dy, tol')
+
+VALIDATE_DETECTIONS_SQL = with_base(f"""
+SELECT {_CATALOG_SQL_COLUMNS}, reason IS NULL AS valid, reason
+FROM (
+    SELECT d.*, CASE
+        WHEN kast IS NULL THEN 'kast_null'
+        WHEN filt IS NULL OR filt NOT IN ('o', 'c') THEN 'band'
+        WHEN substr(obs, 1, 2) NOT IN (SELECT prefix FROM stations WHERE prefix IS NOT NULL)
+             THEN 'station'
+        WHEN "MJD_obs" IS NULL OR "MJD_lc" IS NULL OR "MJD_lc" > "MJD_obs" THEN 'time'
+        WHEN ra IS NULL OR dec IS NULL OR ra < 0 OR ra >= 360 OR dec < -90 OR dec > 90
+             THEN 'position'
+        WHEN m IS NULL OR (dm IS NOT NULL AND dm <= 0) THEN 'magnitude'
+        WHEN "SOE" IS NULL OR "SOE" < 0 OR "SOE" > 180 THEN 'phase'
+    END AS reason
+    FROM detections d
+)
+""")
+
+UNKNOWN_STATION_DETECTIONS_SQL = with_base("""
+SELECT substr(obs, 1, 2) AS prefix, count(*) AS n_rows, count(DISTINCT kast) AS n_kast
+FROM detections
+WHERE substr(obs, 1, 2) NOT IN (SELECT prefix FROM stations WHERE prefix IS NOT NULL)
+GROUP BY 1
+""")
+
+DUPLICATE_DETECTIONS_SQL = with_base(f"""
+SELECT {_CATALOG_SQL_COLUMNS}, count(*) AS copies
+FROM detections GROUP BY ALL HAVING count(*) > 1
+""")
+
+EXPOSURE_OBJECT_COUNTS_SQL = with_base(f"""
+SELECT obs, sum(c) AS n_rows, count(DISTINCT kast) AS n_kast, sum(c) - count(*) AS n_repeated
+FROM (SELECT {_CATALOG_SQL_COLUMNS}, count(*) AS c FROM detections GROUP BY ALL)
+GROUP BY obs
+""")
+
+NEAR_DUPLICATE_DETECTIONS_SQL = with_base(f"""
+WITH rows AS (SELECT DISTINCT {_CATALOG_SQL_COLUMNS} FROM detections WHERE kast IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (ORDER BY "MJD_obs" NULLS FIRST, obs NULLS FIRST,
+        m NULLS FIRST, "MJD_lc" NULLS FIRST, "H" NULLS FIRST, dm NULLS FIRST,
+        filt NULLS FIRST, "V" NULLS FIRST, "m1AU" NULLS FIRST, delta NULLS FIRST,
+        "R" NULLS FIRST, "SOE" NULLS FIRST, phi0 NULLS FIRST, phi1 NULLS FIRST,
+        x NULLS FIRST, y NULLS FIRST, kast NULLS FIRST, ra NULLS FIRST, dec NULLS FIRST,
+        dx NULLS FIRST, dy NULLS FIRST, tol NULLS FIRST) AS rid
+    FROM rows
+)
+SELECT a.kast, a.obs AS obs_a, b.obs AS obs_b, a."MJD_obs" AS "MJD_obs_a",
+       b."MJD_obs" AS "MJD_obs_b", a.m AS m_a, b.m AS m_b
+FROM ranked a JOIN ranked b
+  ON a.kast = b.kast AND substr(a.obs, 1, 2) = substr(b.obs, 1, 2)
+ AND abs(a."MJD_obs" - b."MJD_obs") <= 1.0 / 86400 AND a.rid < b.rid
+""")
+
+SIMULTANEOUS_OBSERVATIONS_SQL = with_base(f"""
+WITH rows AS (SELECT DISTINCT {_CATALOG_SQL_COLUMNS}, name, station FROM station_rows)
+SELECT a.name, a.station AS station_a, a.obs AS obs_a, a."MJD_obs" AS "MJD_obs_a", a.m AS m_a,
+       b.station AS station_b, b.obs AS obs_b, b."MJD_obs" AS "MJD_obs_b", b.m AS m_b,
+       b."MJD_obs" - a."MJD_obs" AS dt_days
+FROM rows a JOIN rows b
+  ON a.name = b.name AND a.station < b.station
+ AND abs(a."MJD_obs" - b."MJD_obs") <= 1.0 / 24
+""")
+
+POSITION_OFFSET_OUTLIERS_SQL = with_base("""
+SELECT name, obs, "MJD_obs", dx, dy, tol, sqrt(dx * dx + dy * dy) AS sep
+FROM named
+WHERE name IS NOT NULL AND dx IS NOT NULL AND dy IS NOT NULL AND tol IS NOT NULL
+  AND sqrt(dx * dx + dy * dy) > tol
+""")
+
+PHOTOMETRIC_OUTLIERS_SQL = with_base("""
+WITH rows AS (SELECT * FROM station_rows WHERE m IS NOT NULL),
+med AS (
+    SELECT name, station, filt, median(m) AS median_m FROM rows
+    GROUP BY ALL HAVING count(*) >= 5
+), dev AS (
+    SELECT r.*, d.median_m, abs(r.m - d.median_m) AS ad
+    FROM rows r JOIN med d
+      ON r.name = d.name AND r.station = d.station AND r.filt IS NOT DISTINCT FROM d.filt
+), mad AS (
+    SELECT name, station, filt, median(ad) AS mad FROM dev GROUP BY ALL
+)
+SELECT v.name, v.station, v.filt, v.obs, v."MJD_obs", v.m, v.median_m, a.mad
+FROM dev v JOIN mad a
+  ON v.name = a.name AND v.station = a.station AND v.filt IS NOT DISTINCT FROM a.filt
+WHERE a.mad > 0 AND v.ad > 5 * 1.4826 * a.mad
+""")
+
+ASTROMETRIC_RESIDUAL_STATS_SQL = with_base("""
+SELECT station, filt, count(*) AS n, avg(dx) AS mean_dx, avg(dy) AS mean_dy,
+       sqrt(avg(dx * dx + dy * dy)) AS rms,
+       count(*) FILTER (WHERE tol IS NOT NULL AND sqrt(dx * dx + dy * dy) > tol) AS n_outside,
+       count(*) FILTER (WHERE tol IS NOT NULL AND sqrt(dx * dx + dy * dy) > tol) / count(*)
+           AS share_outside
+FROM station_rows WHERE dx IS NOT NULL AND dy IS NOT NULL GROUP BY station, filt
+""")

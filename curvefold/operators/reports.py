@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from curvefold.codebook import PARTNER_STATION, STATION_ORDER, STATION_PREFIXES
 from curvefold.functions import night_of_jd
+from curvefold.operators.common import with_base
 
 PRIMARY_STATIONS = tuple(STATION_PREFIXES.values())
 ALL_STATIONS_SORTED = tuple(sorted(STATION_ORDER))
@@ -312,3 +313,174 @@ def ephemeris_coverage(points_with_ephemerides: DataFrame) -> DataFrame:
 def count_column(c: str) -> Column:
     """Non-null count of a column, as bigint."""
     return F.count(c).cast("bigint")
+
+
+# SQL statements of what the reports return (see common.SQL_BASE).
+
+RAW_OBSERVATIONS_PER_STATION_SQL = with_base("""
+SELECT c.station, count(r.station) AS n
+FROM primary_codes c LEFT JOIN station_rows r ON r.station = c.station GROUP BY c.station
+""")
+
+OBJECTS_PER_STATION_SQL = with_base("""
+SELECT c.station, count(DISTINCT p.name) AS n
+FROM primary_codes c LEFT JOIN station_points p ON p.station = c.station GROUP BY c.station
+""")
+
+UNIQUE_OBJECTS_ACROSS_STATIONS_SQL = with_base("""
+SELECT count(DISTINCT name) AS n FROM station_points
+""")
+
+CROSSMATCH_COVERAGE_SQL = with_base("""
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE name IN (SELECT name FROM station_points)) AS matched,
+       CASE WHEN count(*) > 0 THEN
+            count(*) FILTER (WHERE name IN (SELECT name FROM station_points)) / count(*) END
+            AS rate
+FROM partner_keys
+""")
+
+TOTAL_OBSERVATIONS_SQL = with_base("""
+SELECT count(*) AS n FROM merged_points
+""")
+
+MERGED_OBSERVATIONS_PER_STATION_SQL = with_base("""
+SELECT c.station, count(p.station) AS n
+FROM station_codes c LEFT JOIN merged_points p ON p.station = c.station GROUP BY c.station
+""")
+
+COVERAGE_REPORT_SQL = with_base("""
+SELECT c.station, count(DISTINCT p.name) AS objects, count(p.name) AS points
+FROM station_codes c LEFT JOIN merged_points p ON p.station = c.station GROUP BY c.station
+UNION ALL
+SELECT 'ALL', (SELECT count(*) FROM merged_objects), (SELECT count(*) FROM merged_points)
+""")
+
+STATION_MULTIPLICITY_HISTOGRAM_SQL = with_base("""
+SELECT CAST(coalesce(s.k, 0) AS INTEGER) AS nstations, count(*) AS count
+FROM merged_objects o
+LEFT JOIN (SELECT name, count(DISTINCT station) AS k FROM merged_points GROUP BY name) s
+       ON o.name = s.name
+GROUP BY 1 ORDER BY 1
+""")
+
+STATION_PAIR_OVERLAP_SQL = with_base("""
+SELECT a.station AS station_a, b.station AS station_b,
+       (SELECT count(*) FROM merged_objects o
+        WHERE EXISTS (SELECT 1 FROM merged_points p WHERE p.name = o.name
+                      AND p.station = a.station)
+          AND EXISTS (SELECT 1 FROM merged_points p WHERE p.name = o.name
+                      AND p.station = b.station)) AS n_objects
+FROM station_codes a JOIN station_codes b ON a.station < b.station
+""")
+
+STATION_POINTS_PER_OBJECT_SQL = with_base("""
+SELECT name, station, count(*) AS n_points FROM merged_points
+WHERE station IS NOT NULL GROUP BY name, station
+""")
+
+OBJECT_STATION_MATRIX_SQL = with_base("""
+SELECT o.name,
+       count(p.name) FILTER (WHERE p.station = 'T05') AS "n_T05",
+       count(p.name) FILTER (WHERE p.station = 'T08') AS "n_T08",
+       count(p.name) FILTER (WHERE p.station = 'W68') AS "n_W68",
+       count(p.name) FILTER (WHERE p.station = 'M22') AS "n_M22",
+       count(p.name) FILTER (WHERE p.station = 'I41') AS "n_I41",
+       count(p.name) AS total
+FROM merged_objects o LEFT JOIN merged_points p ON p.name = o.name GROUP BY o.name
+""")
+
+STATION_GAPS_SQL = with_base("""
+SELECT o.name, list_sort(list(c.station)) AS missing, CAST(count(*) AS INTEGER) AS n_missing
+FROM merged_objects o, station_codes c
+WHERE NOT EXISTS (SELECT 1 FROM merged_points p WHERE p.name = o.name AND p.station = c.station)
+GROUP BY o.name
+""")
+
+TOP_OBSERVED_OBJECTS_SQL = with_base("""
+SELECT CAST(row_number() OVER (ORDER BY count(p.name) DESC, o.name) AS INTEGER) AS rank,
+       o.name, CAST(count(p.name) AS INTEGER) AS n_points,
+       CAST(count(DISTINCT p.station) AS INTEGER) AS n_stations
+FROM merged_objects o LEFT JOIN merged_points p ON p.name = o.name
+GROUP BY o.name ORDER BY rank LIMIT 100
+""")
+
+OBJECT_LIGHT_CURVE_SUMMARY_SQL = with_base("""
+SELECT o.name, CAST(count(p.name) AS INTEGER) AS n_points,
+       CAST(count(DISTINCT p.station) AS INTEGER) AS n_stations,
+       CAST(count(DISTINCT p.fid) AS INTEGER) AS n_bands,
+       min(p.jd_obs) AS first_jd, max(p.jd_obs) AS last_jd,
+       max(p.jd_obs) - min(p.jd_obs) AS arc_days,
+       count(DISTINCT CAST(floor(p.jd_obs - 2400000.5) AS BIGINT)) AS n_nights
+FROM merged_objects o LEFT JOIN merged_points p ON p.name = o.name GROUP BY o.name
+""")
+
+OBSERVATION_CADENCE_SQL = with_base("""
+WITH nights AS (
+    SELECT DISTINCT name, CAST(floor(jd_obs - 2400000.5) AS BIGINT) AS night
+    FROM merged_points WHERE jd_obs IS NOT NULL
+), gaps AS (
+    SELECT name, night, night - lag(night) OVER (PARTITION BY name ORDER BY night) AS gap
+    FROM nights
+)
+SELECT o.name, count(g.night) AS n_nights,
+       CASE WHEN count(g.night) >= 2 THEN (max(g.night) - min(g.night)) / (count(g.night) - 1)
+       END AS mean_gap_days,
+       CASE WHEN count(g.night) >= 2 THEN CAST(max(g.gap) AS DOUBLE) END AS max_gap_days
+FROM merged_objects o LEFT JOIN gaps g ON g.name = o.name GROUP BY o.name
+""")
+
+STATION_TIME_SPAN_SQL = with_base("""
+SELECT station, min(jd_obs) AS first_jd, max(jd_obs) AS last_jd,
+       count(DISTINCT CAST(floor(jd_obs - 2400000.5) AS BIGINT)) AS n_nights,
+       count(*) AS n_points
+FROM merged_points WHERE station IS NOT NULL AND jd_obs IS NOT NULL GROUP BY station
+""")
+
+BAND_COUNTS_PER_STATION_SQL = with_base("""
+SELECT station, CAST(fid AS INTEGER) AS fid, count(*) AS n_points
+FROM merged_points GROUP BY station, fid
+""")
+
+PARTNER_VS_PRIMARY_OFFSET_SQL = with_base("""
+SELECT name, n_partner, n_primary, median_partner, median_primary,
+       median_partner - median_primary AS diff
+FROM (
+    SELECT name,
+           count(*) FILTER (WHERE station = 'I41') AS n_partner,
+           count(*) FILTER (WHERE station IN ('T05', 'T08', 'W68', 'M22')) AS n_primary,
+           median(mag) FILTER (WHERE station = 'I41') AS median_partner,
+           median(mag) FILTER (WHERE station IN ('T05', 'T08', 'W68', 'M22')) AS median_primary
+    FROM merged_points WHERE mag IS NOT NULL GROUP BY name
+) WHERE n_partner > 0 AND n_primary > 0
+""")
+
+LIGHT_CURVE_LENGTH_STATS_SQL = with_base("""
+WITH lengths AS (
+    SELECT station, count(*) AS len FROM station_points GROUP BY name, station
+    UNION ALL
+    SELECT 'I41', len(cjd) FROM partner_prepared
+)
+SELECT station, count(*) AS n_objects, CAST(min(len) AS INTEGER) AS min_len,
+       CAST(max(len) AS INTEGER) AS max_len, avg(len) AS mean_len,
+       CAST(median(len) AS DOUBLE) AS median_len
+FROM lengths GROUP BY station
+""")
+
+EPHEMERIS_COVERAGE_SQL = with_base("""
+WITH eph AS (
+    SELECT name, station, jd_obs, CASE WHEN count(DISTINCT ("RA", "DEC", "Phase", "Elong",
+           px, py, pz, vx, vy, vz)) = 1 THEN min("RA") END AS ra_e
+    FROM ephemerides GROUP BY name, station, jd_obs
+), pts AS (
+    SELECT p.name, p.station, e.ra_e
+    FROM station_points p LEFT JOIN eph e
+      ON e.name = p.name AND e.station = p.station AND e.jd_obs = p."MJD_obs" + 2400000.5
+), curves AS (
+    SELECT name, station, count(*) AS n, count(ra_e) AS m FROM pts GROUP BY name, station
+)
+SELECT c.station, coalesce(sum(v.n), 0) AS n_points, coalesce(sum(v.m), 0) AS n_matched,
+       CASE WHEN coalesce(sum(v.n), 0) > 0 THEN sum(v.m) / sum(v.n) END AS share,
+       count(v.name) FILTER (WHERE v.m < v.n) AS n_objects_incomplete
+FROM primary_codes c LEFT JOIN curves v ON v.station = c.station GROUP BY c.station
+""")

@@ -126,3 +126,57 @@ def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_text_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Typed detections from raw catalogue text files (good lines only)."""
     return parse_catalog_lines(read_catalog_text(spark, path), keep=())
+
+
+# SQL (DuckDB dialect) of how delivered lines are judged and parsed: the
+# ``judged_lines`` view has ``kind``, ``n_tokens``, ``reason`` and the typed
+# catalogue columns, over the ``catalog_lines`` table.
+
+def _judged_lines_sql() -> str:
+    number = NUMBER_PATTERN
+    numeric = [i for i, c in enumerate(CATALOG_COLUMNS, start=1) if c not in TEXT_COLUMNS]
+    broken = " OR ".join(
+        f"(tok[{i}] <> 'NULL' AND NOT (regexp_matches(tok[{i}], '{number}') "
+        f"AND TRY_CAST(tok[{i}] AS DOUBLE) IS NOT NULL))" for i in numeric)
+    values = []
+    for i, c in enumerate(CATALOG_COLUMNS, start=1):
+        if c in TEXT_COLUMNS:
+            v = f"CASE WHEN tok[{i}] <> 'NULL' THEN tok[{i}] END"
+        else:
+            v = f"CASE WHEN tok[{i}] <> 'NULL' THEN TRY_CAST(tok[{i}] AS DOUBLE) END"
+        values.append(f"CASE WHEN kind = 'good' THEN {v} END AS \"{c}\"")
+    value_sql = ",\n           ".join(values)
+    return f"""
+judged_text AS (
+    SELECT *, regexp_replace(line, '\\r\\z', '') AS txt FROM catalog_lines
+), judged_tokens AS (
+    SELECT *,
+           CASE WHEN regexp_matches(txt, '^\\s*$') THEN 'blank'
+                WHEN regexp_matches(txt, '^\\s*#') THEN 'comment' END AS kind0,
+           regexp_split_to_array(regexp_replace(txt, '^\\s+|\\s+\\z', '', 'g'), '[ \\t]+') AS tok
+    FROM judged_text
+), judged_kind AS (
+    SELECT *,
+           CASE WHEN kind0 IS NOT NULL THEN NULL ELSE CAST(len(tok) AS INTEGER) END AS n_tokens,
+           CASE WHEN kind0 IS NOT NULL THEN NULL
+                WHEN len(tok) < {N_FIELDS} THEN 'short'
+                WHEN {broken} THEN 'unparsable' END AS reason
+    FROM judged_tokens
+), judged_lines AS (
+    SELECT file_name, line_no, received_at, line,
+           coalesce(kind0, CASE WHEN reason IS NULL THEN 'good' ELSE 'bad' END) AS kind,
+           n_tokens, reason, tok
+    FROM judged_kind
+), parsed_lines AS (
+    SELECT file_name, line_no, received_at, line, kind, n_tokens, reason,
+           {value_sql}
+    FROM judged_lines
+)"""
+
+
+JUDGED_LINES_SQL = _judged_lines_sql()
+
+INGEST_CATALOG_SQL = "WITH " + JUDGED_LINES_SQL + """
+SELECT file_name, line_no, """ + ", ".join(f'"{c}"' for c in CATALOG_COLUMNS) + """
+FROM parsed_lines WHERE kind = 'good'
+"""
