@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from curvefold.codebook import CATALOG_COLUMNS, STATION_PREFIXES
 from curvefold.functions import decode_station, is_station_prefix
-from curvefold.operators.common import null_safe_join
+from curvefold.operators.common import null_safe_join, with_base
 from curvefold.operators.names import alias_lookup, attach_names, resolve_names
+from curvefold.sources.catalog_text import JUDGED_LINES_SQL
 from curvefold.streaming.drops import (
     DROP_ORDER,
     DropFolders,
@@ -263,3 +264,79 @@ def stream_magnitude_alerts(lines: DataFrame, detections: DataFrame,
 
     run_drop_stream(lines, folders, handle, available_now)
     return spark.read.parquet(folders.path("alerts")).drop("batch_id")
+
+
+# SQL statements of the final results of the streams (DuckDB dialect).
+
+_FIRST_GOOD_SQL = "WITH " + JUDGED_LINES_SQL + """,
+good AS (
+    SELECT *, regexp_replace(line, '\\s+\\z', '') AS text FROM parsed_lines WHERE kind = 'good'
+), firsts AS (
+    SELECT text, arg_min(file_name, (received_at, file_name, line_no)) AS f,
+           arg_min(line_no, (received_at, file_name, line_no)) AS l
+    FROM good GROUP BY text
+), stream_lines AS (
+    SELECT g.* FROM good g JOIN firsts x ON g.text = x.text AND g.file_name = x.f
+                                        AND g.line_no = x.l
+), stream_lookup AS (
+    SELECT alias, min(name) AS name FROM designations WHERE name IS NOT NULL GROUP BY alias
+), stream_named AS (
+    SELECT s.*, k.name FROM stream_lines s LEFT JOIN stream_lookup k ON s.kast = k.alias
+    WHERE s.kast IS NOT NULL
+)"""
+
+STREAM_INGEST_CATALOG_SQL = _FIRST_GOOD_SQL + """
+SELECT file_name, line_no, received_at, """ + ", ".join(f'"{c}"' for c in CATALOG_COLUMNS) + """
+FROM stream_lines
+"""
+
+STREAM_STATION_NIGHT_COUNTS_SQL = _FIRST_GOOD_SQL + """,
+eligible AS (
+    SELECT received_at, "MJD_obs", kast,
+           CASE substr(obs, 1, 2) WHEN '01' THEN 'T05' WHEN '02' THEN 'T08'
+                                  WHEN '03' THEN 'W68' WHEN '04' THEN 'M22' END AS station
+    FROM stream_lines WHERE substr(obs, 1, 2) IN ('01', '02', '03', '04')
+), per_time AS (
+    SELECT received_at, max("MJD_obs") AS m FROM eligible GROUP BY received_at
+), thresholds AS (
+    SELECT received_at, max(m) OVER (ORDER BY received_at
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t
+    FROM per_time
+)
+SELECT e.station, CAST(floor(e."MJD_obs") AS BIGINT) AS night, count(*) AS n_detections,
+       count(DISTINCT e.kast) AS n_designations
+FROM eligible e JOIN thresholds t ON e.received_at = t.received_at
+WHERE t.t IS NULL OR e."MJD_obs" IS NULL OR e."MJD_obs" >= t.t - 60
+GROUP BY 1, 2
+"""
+
+STREAM_NEW_OBJECTS_SQL = with_base("") + ", " + _FIRST_GOOD_SQL[len("WITH "):] + """
+SELECT name,
+       arg_min(file_name, (received_at, file_name, line_no)) AS first_file_name,
+       arg_min(line_no, (received_at, file_name, line_no)) AS first_line_no,
+       min(received_at) AS first_received_at,
+       arg_min("MJD_obs", (received_at, file_name, line_no)) AS first_mjd_obs,
+       count(*) AS n_lines
+FROM stream_named
+WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM named WHERE name IS NOT NULL)
+GROUP BY name
+"""
+
+STREAM_OBJECT_STATE_SQL = _FIRST_GOOD_SQL + """
+SELECT name, count(*) AS n_detections, min("MJD_obs") AS first_mjd_obs,
+       max("MJD_obs") AS last_mjd_obs, count(DISTINCT substr(obs, 1, 2)) AS n_stations,
+       max(received_at) AS last_received_at
+FROM stream_named
+WHERE name IS NOT NULL AND substr(obs, 1, 2) IN ('01', '02', '03', '04')
+GROUP BY name
+"""
+
+STREAM_MAGNITUDE_ALERTS_SQL = with_base("") + ", " + _FIRST_GOOD_SQL[len("WITH "):] + """,
+reference AS (
+    SELECT name, filt, count(*) AS ref_n, median(m) AS ref_median
+    FROM named WHERE name IS NOT NULL AND m IS NOT NULL GROUP BY name, filt
+)
+SELECT s.file_name, s.line_no, s.name, s.filt, s.m, r.ref_median, s.m - r.ref_median AS diff
+FROM stream_named s JOIN reference r ON s.name = r.name AND s.filt IS NOT DISTINCT FROM r.filt
+WHERE s.name IS NOT NULL AND s.m IS NOT NULL AND r.ref_n >= 5 AND abs(s.m - r.ref_median) > 1.0
+"""
