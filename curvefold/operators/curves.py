@@ -102,23 +102,26 @@ def unique_ephemerides(ephemerides: DataFrame, on_conflict: str = "fail") -> Dat
     ``on_conflict`` decides: ``"fail"`` fails the job (checked inside the
     aggregation, not as a separate job), ``"null"`` leaves that point without
     a prediction (an ambiguous prediction is never attached), ``"first"``
-    keeps the smallest row. Aggregating min and max of the row struct keeps
-    this a single partial-then-final hash aggregation.
+    keeps the smallest row. A key has one or two rows, so collecting its
+    distinct rows keeps this one partial-then-final hash aggregation (a
+    min/max of structs would force a sort of the whole table).
     """
     if on_conflict not in ("fail", "null", "first"):
         raise ValueError(f"unknown on_conflict: {on_conflict}")
     row = F.struct(*[F.col(c) for c in EPHEMERIS_COLUMNS])
     agg = ephemerides.groupBy("name", "station", "jd_obs").agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
-    chosen = F.col("_lo")
+        F.collect_set(row).alias("_rows"))
+    conflict = F.array_size("_rows") > 1
+    chosen = F.get(F.col("_rows"), 0)
     if on_conflict == "fail":
         chosen = F.when(
             conflict,
             F.raise_error(F.concat(F.lit("two ephemerides for one point of "), F.col("name"))),
-        ).otherwise(F.col("_lo"))
+        ).otherwise(chosen)
     elif on_conflict == "null":
-        chosen = F.when(~conflict, F.col("_lo"))
+        chosen = F.when(~conflict, chosen)
+    else:
+        chosen = F.array_min("_rows")
     return agg.select("name", "station", "jd_obs", chosen.alias("_e")).select(
         "name", "station", "jd_obs", *[F.col("_e")[c].alias(c) for c in EPHEMERIS_COLUMNS])
 

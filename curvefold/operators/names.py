@@ -23,16 +23,17 @@ def alias_lookup(designations: DataFrame, strict: bool = True) -> DataFrame:
     Repeated pairs collapse and pairs with a null name give nothing. An
     alias with two different names fails the job when ``strict`` (the
     check runs inside the aggregation, not as a separate job); otherwise
-    the smallest name wins.
+    the smallest name wins. Collecting an alias's (one or two) distinct names
+    keeps this a hash aggregation rather than a sort.
     """
     named = designations.where(F.col("name").isNotNull())
-    agg = named.groupBy("alias").agg(F.min("name").alias("_lo"), F.max("name").alias("_hi"))
-    name = F.col("_lo")
+    agg = named.groupBy("alias").agg(F.array_sort(F.collect_set("name")).alias("_names"))
+    name = F.get(F.col("_names"), 0)
     if strict:
         name = F.when(
-            F.col("_lo") != F.col("_hi"),
+            F.array_size("_names") > 1,
             F.raise_error(F.concat(F.lit("alias resolves to two names: "), F.col("alias"))),
-        ).otherwise(F.col("_lo"))
+        ).otherwise(name)
     return agg.select("alias", name.cast("string").alias("name"))
 
 

@@ -155,19 +155,22 @@ def _hg_residual(g: Column) -> Column:
                                                  + g * F.col("_p2"))
 
 
-def hg_phase_curve_fit(named: DataFrame, min_rows: int = 10, coarse_steps: int = 100,
-                       fine_steps: int = 100) -> DataFrame:
+def hg_phase_curve_fit(named: DataFrame, min_rows: int = 10, coarse_points: int = 21,
+                       fine_points: int = 21) -> DataFrame:
     """Fit H and G of the two-parameter phase curve per (name, filt).
 
     Least squares of ``m1AU`` against ``H - 2.5 log10((1 - G) P1 + G P2)``,
     with ``P1 = exp(-3.33 tan(a/2)^0.63)``, ``P2 = exp(-1.87 tan(a/2)^1.22)``,
     ``a`` the phase angle and G in [0, 1]. For fixed G the best H is the
     group mean of the residual and the squared error is n times its
-    variance, so each G of a grid costs one grouped aggregation. A coarse
-    grid of step 1/``coarse_steps`` picks the basin and a fine grid of the
-    same number of points on either side refines G to 1/(coarse*fine).
-    Groups with fewer than ``min_rows`` rows are skipped. Columns
-    ``name, filt, n, H, G, rms``.
+    variance, so evaluating a set of G values is one grouped aggregation of
+    the rows (partial sums map-side, no group gathered in one task).
+
+    A coarse grid over [0, 1] picks the basin; a fine grid spanning the
+    coarse neighbours of the best point refines it; a parabola through the
+    best fine point and its neighbours gives G, and the same quadratic
+    interpolation gives H and the variance there. Groups with fewer than
+    ``min_rows`` rows are skipped. Columns ``name, filt, n, H, G, rms``.
     """
     keys = ["name", "filt"]
     t = F.tan(F.radians(F.col("SOE")) / F.lit(2.0))
@@ -176,27 +179,60 @@ def hg_phase_curve_fit(named: DataFrame, min_rows: int = 10, coarse_steps: int =
             .select(*keys, "m1AU",
                     F.exp(F.lit(-3.33) * F.pow(t, F.lit(0.63))).alias("_p1"),
                     F.exp(F.lit(-1.87) * F.pow(t, F.lit(1.22))).alias("_p2")))
-    def best_g(with_g: DataFrame) -> DataFrame:
-        # Per group and G: n, best H and variance; then the G of least variance.
+
+    def evaluate(with_g: DataFrame) -> DataFrame:
+        # Per group: the evaluated G values sorted, each with n, H and variance.
         r = _hg_residual(F.col("G"))
         per_g = with_g.groupBy(*keys, "G").agg(
-            F.count(F.lit(1)).alias("n"), F.avg(r).alias("H"), F.var_pop(r).alias("_var"))
-        best = per_g.groupBy(*keys).agg(
-            F.min_by(F.struct("n", "H", "G", "_var"),
-                     F.struct(F.col("_var"), F.col("G"))).alias("_b"))
-        return best.select(*keys, "_b.*")
-
-    coarse_grid = F.array(*[F.lit(k / coarse_steps) for k in range(coarse_steps + 1)])
-    coarse = best_g(rows.withColumn("G", F.explode(coarse_grid)))
-    coarse = coarse.where(F.col("n") >= min_rows).select(*keys, F.col("G").alias("_g0"))
-    step = 1.0 / (coarse_steps * fine_steps)
-    offsets = F.array(*[F.lit(j * step) for j in range(-fine_steps, fine_steps + 1)])
+            F.count(F.lit(1)).alias("n"), F.avg(r).alias("H"), F.var_pop(r).alias("v"))
+        return per_g.groupBy(*keys).agg(
+            F.array_sort(F.collect_list(F.struct("G", "H", "v", "n"))).alias("_pts"))
+
+    def best_index(pts: Column) -> Column:
+        variances = F.transform(pts, lambda p: p["v"])
+        return F.array_position(variances, F.array_min(variances)).cast("int")
+
+    coarse_step = 1.0 / (coarse_points - 1)
+    coarse_grid = F.array(*[F.lit(k * coarse_step) for k in range(coarse_points)])
+    coarse = evaluate(rows.withColumn("G", F.explode(coarse_grid)))
+    coarse = coarse.where(F.get(F.col("_pts"), 0)["n"] >= min_rows).select(
+        *keys, F.get(F.col("_pts"), best_index(F.col("_pts")) - 1)["G"].alias("_g0"))
+
+    fine_step = 2.0 * coarse_step / (fine_points - 1)
+    half = (fine_points - 1) // 2
+    offsets = F.array(*[F.lit(j * fine_step) for j in range(-half, half + 1)])
     fine_grid = F.array_distinct(F.transform(
         offsets, lambda d: F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_g0") + d))))
     near = null_safe_join(rows, coarse, keys).withColumn("G", F.explode(fine_grid))
-    fine = best_g(near.drop("_g0"))
-    return fine.select(*keys, F.col("n").cast("bigint"), "H", "G",
-                       F.sqrt("_var").alias("rms"))
+    fine = evaluate(near.drop("_g0"))
+
+    i = best_index(F.col("_pts"))
+    size = F.array_size("_pts")
+    # Three consecutive points around the best one, moved inward at the edges.
+    c = F.least(F.greatest(i, F.lit(2)), size - 1)
+    p0 = F.get(F.col("_pts"), c - 2)
+    p1 = F.get(F.col("_pts"), c - 1)
+    p2 = F.get(F.col("_pts"), c)
+    h = p1["G"] - p0["G"]
+    curvature = p0["v"] - F.lit(2.0) * p1["v"] + p2["v"]
+    vertex = h * (p0["v"] - p2["v"]) / (F.lit(2.0) * curvature)
+    lo = F.greatest(F.lit(0.0) - p1["G"], F.lit(0.0) - h)
+    hi = F.least(F.lit(1.0) - p1["G"], h)
+    best = F.get(F.col("_pts"), i - 1)
+    shift = F.when((size >= 3) & (curvature > 0),
+                   F.least(F.greatest(vertex, lo), hi))
+    u = shift / h
+
+    # Quadratic (Lagrange) interpolation at p1 + u*h through p0, p1, p2.
+    def at_vertex(field: str) -> Column:
+        return F.when(shift.isNull(), best[field]).otherwise(
+            p0[field] * u * (u - 1) / 2 - p1[field] * (u - 1) * (u + 1)
+            + p2[field] * u * (u + 1) / 2)
+
+    return fine.select(
+        *keys, best["n"].cast("bigint").alias("n"), at_vertex("H").alias("H"),
+        F.coalesce(p1["G"] + shift, best["G"]).alias("G"),
+        F.sqrt(F.greatest(at_vertex("v"), F.lit(0.0))).alias("rms"))
 
 
 # ------------------------------------------------------- zero points
