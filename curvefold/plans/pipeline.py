@@ -33,21 +33,27 @@ from curvefold.sources import (
     write_per_station,
     write_rebalanced,
 )
-from curvefold.sources.catalog_text import bad_catalog_lines, classify_lines, parse_catalog_lines
+from curvefold.sources.catalog_text import classify_lines, parse_catalog_lines
 
 LOG = logging.getLogger(__name__)
 
 
 def ingest_catalog(spark: SparkSession, lines: DataFrame, out_path: str, quarantine_path: str,
                    partitions: int | None = None) -> DataFrame:
-    """Parse delivered catalogue lines into typed detections.
-
-    Good lines go to ``out_path`` (``file_name, line_no`` and the 22
-    columns), spread evenly over files; unparsable data lines go to
-    ``quarantine_path`` with their reason. Both refuse to overwrite.
+    """Parse catalogue lines into typed detections.
+
+    ``lines`` is either the delivered-lines table (``file_name, line_no,
+    received_at, line``) or raw text files read by
+    ``sources.read_catalog_text`` (``file_name, line``). Good lines go to
+    ``out_path`` (the location columns present, then the 22 columns), spread
+    evenly over files; unparsable data lines go to ``quarantine_path`` with
+    their reason. Both refuse to overwrite.
     """
-    write_rebalanced(parse_catalog_lines(lines), out_path, partitions)
-    write_parquet(bad_catalog_lines(lines), quarantine_path)
+    where = [c for c in ("file_name", "line_no") if c in lines.columns]
+    write_rebalanced(parse_catalog_lines(lines, keep=where), out_path, partitions)
+    judged = classify_lines(lines).where(F.col("kind") == "bad")
+    write_parquet(judged.select(*where, F.col("n_tokens").cast("int"), "reason", "line"),
+                  quarantine_path)
     return spark.read.parquet(out_path)
 
 

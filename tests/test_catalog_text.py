@@ -47,3 +47,23 @@ def test_kinds_and_values(spark):
 def test_extra_tokens_are_ignored(spark):
     row = parse_catalog_lines(_lines(spark, [GOOD + " extra 12"])).first()
     assert row.tol == 3.49
+
+
+def test_text_files_round_trip_through_parquet(spark, scratch):
+    import os
+
+    from curvefold.plans.pipeline import ingest_catalog
+    from curvefold.sources import read_catalog_text
+
+    src = os.path.join(scratch, "catalog")
+    os.makedirs(src)
+    with open(os.path.join(src, "part1.dat"), "w") as f:
+        f.write("# header\n" + GOOD + "\n" + " ".join(GOOD.split()[:21]) + "\n\n")
+    with open(os.path.join(src, "part2.dat"), "w") as f:
+        f.write(GOOD.replace("00001", "K10J00B") + "\n")
+    out = ingest_catalog(spark, read_catalog_text(spark, src), os.path.join(scratch, "det"),
+                         os.path.join(scratch, "bad"))
+    assert sorted(r.kast for r in out.collect()) == ["00001", "K10J00B"]
+    assert out.schema["kast"].dataType.simpleString() == "string"
+    bad = spark.read.parquet(os.path.join(scratch, "bad")).collect()
+    assert [(b.reason, b.n_tokens) for b in bad] == [("short", 21)]
