@@ -96,22 +96,38 @@ def coverage_report(points: DataFrame, objects: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("objects"), F.sum("_n").alias("points"))
     stations = _with_all_stations(spark, per_station.where(F.col("station").isNotNull()),
                                   STATION_ORDER, ["objects", "points"])
-    totals = (objects.select(F.lit(1).alias("_o"), F.lit(0).alias("_p"))
-              .unionByName(per_obj_station.select(F.lit(0).alias("_o"),
-                                                  F.col("_n").alias("_p")))
-              .agg(F.coalesce(F.sum("_o"), F.lit(0)).cast("bigint").alias("objects"),
-                   F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("points"))
-              .select(F.lit("ALL").alias("station"), "objects", "points"))
+    per_name = (per_obj_station.groupBy("name").agg(F.sum("_n").alias("_p"))
+                .unionByName(objects.select("name", F.lit(0).cast("bigint").alias("_p")))
+                .groupBy("name").agg(F.sum("_p").alias("_p")))
+    totals = per_name.agg(
+        F.count(F.lit(1)).cast("bigint").alias("objects"),
+        F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("points"),
+    ).select(F.lit("ALL").alias("station"), "objects", "points")
     return stations.unionByName(totals)
 
 
+def _with_objects(points: DataFrame, objects: DataFrame) -> DataFrame:
+    """Points plus one marker row (``_pt`` false, nulls elsewhere) per object name.
+
+    ``objects`` lists names that belong to the merged table even without
+    points (they may repeat or overlap the points). Aggregating this union
+    by name gives every object, zero-point ones included, in one grouping
+    instead of a distinct list joined back.
+    """
+    cols = ["station", "jd_obs", "mag", "fid"]
+    real = points.select("name", *cols, F.lit(True).alias("_pt"))
+    marks = objects.select("name", *[F.lit(None).cast(points.schema[c].dataType).alias(c)
+                                     for c in cols], F.lit(False).alias("_pt"))
+    return real.unionByName(marks)
+
+
 def _stations_per_object(points: DataFrame, objects: DataFrame) -> DataFrame:
-    """``name, stations`` (sorted distinct non-null codes; empty for no points)."""
-    sets = (points.where(F.col("station").isNotNull())
-            .select("name", "station").distinct()
-            .groupBy("name").agg(F.array_sort(F.collect_list("station")).alias("stations")))
-    return objects.join(sets, on="name", how="left").select(
-        "name", F.coalesce("stations", F.array().cast("array<string>")).alias("stations"))
+    """``name, stations``: sorted distinct non-null codes (empty for no points).
+
+    An object has at most a handful of codes, so the set stays small.
+    """
+    return _with_objects(points, objects).groupBy("name").agg(
+        F.array_sort(F.collect_set("station")).alias("stations"))
 
 
 def station_multiplicity_histogram(points: DataFrame, objects: DataFrame) -> DataFrame:
@@ -150,14 +166,12 @@ def object_station_matrix(points: DataFrame, objects: DataFrame,
 
     Columns ``name, n_<code>...`` for each code, then ``total``.
     """
-    counts = points.groupBy("name").agg(
-        *[F.count_if(F.col("station") == F.lit(c)).alias(f"n_{c}") for c in codes],
-        F.count(F.lit(1)).alias("total"))
-    joined = objects.join(counts, on="name", how="left")
-    return joined.select(
-        "name", *[F.coalesce(F.col(f"n_{c}"), F.lit(0)).cast("bigint").alias(f"n_{c}")
-                  for c in codes],
-        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
+    counts = _with_objects(points, objects).groupBy("name").agg(
+        *[F.count_if(F.col("_pt") & (F.col("station") == F.lit(c))).alias(f"n_{c}")
+          for c in codes],
+        F.count_if("_pt").alias("total"))
+    return counts.select("name", *[F.col(f"n_{c}").cast("bigint") for c in codes],
+                         F.col("total").cast("bigint"))
 
 
 def station_gaps(points: DataFrame, objects: DataFrame,
@@ -171,23 +185,15 @@ def station_gaps(points: DataFrame, objects: DataFrame,
             .select("name", "missing", F.array_size("missing").cast("int").alias("n_missing")))
 
 
-def _object_summary_counts(points: DataFrame) -> DataFrame:
-    return points.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.count_distinct("station").alias("n_stations"),
-    )
-
-
 def top_observed_objects(points: DataFrame, objects: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` objects with most points: ``rank, name, n_points, n_stations``.
 
     A top-k: each partition keeps its best k, then they are merged, so only
     k rows ever meet in one place; ranks are numbered over those k rows.
     """
-    counts = objects.join(_object_summary_counts(points), on="name", how="left").select(
-        "name",
-        F.coalesce("n_points", F.lit(0)).cast("int").alias("n_points"),
-        F.coalesce("n_stations", F.lit(0)).cast("int").alias("n_stations"))
+    counts = _with_objects(points, objects).groupBy("name").agg(
+        F.count_if("_pt").cast("int").alias("n_points"),
+        F.array_size(F.collect_set("station")).cast("int").alias("n_stations"))
     top = counts.orderBy(F.col("n_points").desc(), F.col("name").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n_points").desc(), F.col("name").asc()))
     return top.select(rank.cast("int").alias("rank"), "name", "n_points", "n_stations")
@@ -196,23 +202,20 @@ def top_observed_objects(points: DataFrame, objects: DataFrame, k: int = 100) ->
 def object_light_curve_summary(points: DataFrame, objects: DataFrame) -> DataFrame:
     """Per object: points, stations, bands, first and last JD, arc and nights."""
     jd = F.col("jd_obs")
-    agg = points.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.count_distinct("station").alias("n_stations"),
-        F.count_distinct("fid").alias("n_bands"),
+    agg = _with_objects(points, objects).groupBy("name").agg(
+        F.count_if("_pt").alias("n_points"),
+        F.array_size(F.collect_set("station")).alias("n_stations"),
+        F.array_size(F.collect_set("fid")).alias("n_bands"),
         F.min(jd).alias("first_jd"),
         F.max(jd).alias("last_jd"),
-        F.count_distinct(night_of_jd(jd)).alias("n_nights"),
+        F.array_size(F.collect_set(night_of_jd(jd))).alias("n_nights"),
     )
-    joined = objects.join(agg, on="name", how="left")
-    return joined.select(
+    return agg.select(
         "name",
-        F.coalesce("n_points", F.lit(0)).cast("int").alias("n_points"),
-        F.coalesce("n_stations", F.lit(0)).cast("int").alias("n_stations"),
-        F.coalesce("n_bands", F.lit(0)).cast("int").alias("n_bands"),
-        "first_jd", "last_jd",
+        F.col("n_points").cast("int"), F.col("n_stations").cast("int"),
+        F.col("n_bands").cast("int"), "first_jd", "last_jd",
         (F.col("last_jd") - F.col("first_jd")).alias("arc_days"),
-        F.coalesce("n_nights", F.lit(0)).cast("bigint").alias("n_nights"),
+        F.col("n_nights").cast("bigint"),
     )
 
 
@@ -220,19 +223,19 @@ def observation_cadence(points: DataFrame, objects: DataFrame) -> DataFrame:
     """Per object: distinct nights and the mean and largest gap between them.
 
     Points are first reduced to distinct (object, night) pairs, so the
-    window that measures gaps sees at most one row per night of an object.
+    window that measures gaps sees at most one row per night of an object;
+    objects without points enter as one row with a null night.
     """
-    nights = (points.where(F.col("jd_obs").isNotNull())
+    nights = (_with_objects(points, objects)
               .select("name", night_of_jd("jd_obs").alias("night")).distinct())
     w = Window.partitionBy("name").orderBy("night")
     gaps = nights.withColumn("_gap", (F.col("night") - F.lag("night").over(w)).cast("double"))
     agg = gaps.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n_nights"),
+        F.count("night").alias("n_nights"),
         F.min("night").alias("_first"), F.max("night").alias("_last"),
         F.max("_gap").alias("max_gap_days"))
-    joined = objects.join(agg, on="name", how="left")
-    n = F.coalesce("n_nights", F.lit(0)).cast("bigint")
-    return joined.select(
+    n = F.col("n_nights").cast("bigint")
+    return agg.select(
         "name", n.alias("n_nights"),
         F.when(n >= 2, (F.col("_last") - F.col("_first")).cast("double") / (n - 1))
         .alias("mean_gap_days"),

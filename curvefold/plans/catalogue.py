@@ -115,7 +115,9 @@ class Catalogue:
 
     @cached_property
     def merged_objects(self) -> DataFrame:
-        return M.merged_objects(self.station_points, self.prepared_partner)
+        """Names that belong to the merged table even without points: the
+        prepared partner objects (primary objects always have points)."""
+        return self.prepared_partner.select("name")
 
     @cached_property
     def partner_keys(self) -> DataFrame:

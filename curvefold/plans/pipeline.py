@@ -70,13 +70,17 @@ def build_station_light_curves(spark: SparkSession, named: DataFrame, partner: D
 
     Logs the named detections per station before the crossmatch.
     """
-    rows = C.station_detections(named)
-    for row in R.raw_observations_per_station(rows).collect():
-        LOG.warning("%s: %d named observations", row["station"], row["n"])
+    _log_station_counts(named)
     write_per_station(C.build_station_light_curves(named, partner), out_root)
     return spark.read.parquet(out_root)
 
 
+def _log_station_counts(named: DataFrame) -> None:
+    """Log the named detections per primary station (a four-row result)."""
+    for row in R.raw_observations_per_station(C.station_detections(named)).collect():
+        LOG.warning("%s: %d named observations", row["station"], row["n"])
+
+
 def attach_ephemerides_stage(spark: SparkSession, curves: DataFrame, ephemerides: DataFrame,
                              out_root: str, on_conflict: str = "fail") -> DataFrame:
     """Write station curves with ephemeris arrays, one dataset per station."""
@@ -142,11 +146,18 @@ def build_merged_light_curves(spark: SparkSession, detections: DataFrame,
     """
     out = PipelineOutputs(out_root)
     named = resolve_names(spark, detections, designations, out.named)
-    curves = build_station_light_curves(spark, named, partner, out.station_curves)
-    station_root = out.station_curves
-    if ephemerides is not None:
-        attach_ephemerides_stage(spark, curves, ephemerides,
-                                 out.station_curves_with_ephemerides, on_conflict)
+    if ephemerides is None:
+        build_station_light_curves(spark, named, partner, out.station_curves)
+        station_root = out.station_curves
+    else:
+        _log_station_counts(named)
+        # One grouping builds the curves with their ephemerides (joined on flat
+        # points); the curves without them are a projection of that output.
+        with_eph = C.build_station_light_curves(named, partner, ephemerides,
+                                                on_conflict=on_conflict)
+        write_per_station(with_eph, out.station_curves_with_ephemerides)
+        stored = spark.read.parquet(out.station_curves_with_ephemerides)
+        write_per_station(stored.drop(*EPHEMERIS_COLUMNS), out.station_curves)
         station_root = out.station_curves_with_ephemerides
     prepare_partner_curves(spark, partner, out.partner)
     return merge_surveys(spark, station_root, out.partner, out.merged)

@@ -106,7 +106,8 @@ def test_merged_arrays_are_aligned_and_conserve_points(cat):
         assert len(set(row)) == 1
     total = merged.agg(F.sum(F.array_size("cfid"))).first()[0]
     assert total == cat.merged_points.count()
-    assert merged.count() == cat.merged_objects.count()
+    names = cat.merged_points.select("name").unionByName(cat.merged_objects).distinct()
+    assert merged.count() == names.count()
 
 
 def test_flatten_then_regroup_gives_arrays_back(cat):
