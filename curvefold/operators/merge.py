@@ -21,12 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.codebook import (
-    EPHEMERIS_COLUMNS,
-    MERGED_COLUMNS,
-    PARTNER_STATION,
-    STATION_ORDER,
-)
+from curvefold.codebook import MERGED_COLUMNS, STATION_ORDER
 from curvefold.functions import null_array
 from curvefold.schemas import curve_element_type
 
@@ -95,10 +90,6 @@ def flatten_merged_curves(merged: DataFrame) -> DataFrame:
         *[F.col("_p")[dst].alias(dst) for _, dst in fields])
 
 
-# Flat view of the merged table: the point columns carried by merged_points.
-POINT_COLUMNS = ("name", "station", "jd_obs", "mag", "fid", "ra_eph")
-
-
 def merged_points(station_points: DataFrame, prepared_partner: DataFrame) -> DataFrame:
     """Every point of the merged light curves as a flat row.
 
@@ -129,20 +120,3 @@ def merged_objects(station_points: DataFrame, prepared_partner: DataFrame) -> Da
     return (station_points.select("name")
             .unionByName(prepared_partner.select("name"))
             .distinct())
-
-
-def ephemeris_columns_present(df: DataFrame) -> bool:
-    """True when a curve dataset carries the ephemeris arrays."""
-    return all(c in df.columns for c in EPHEMERIS_COLUMNS)
-
-
-__all__ = [
-    "PARTNER_STATION",
-    "POINT_COLUMNS",
-    "ephemeris_columns_present",
-    "flatten_merged_curves",
-    "merge_light_curves",
-    "merged_objects",
-    "merged_points",
-    "station_rank",
-]

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curvefold.codebook import JD_MINUS_MJD
 from curvefold.operators.common import null_safe_join, with_base
 
 # ----------------------------------------------------------- summaries
@@ -365,11 +364,6 @@ def rotation_period_search(points: DataFrame, min_points: int = 20,
         (F.lit(48.0) / F.col("_b.frequency")).alias("rotation_period_hours"))
 
 
-def jd_epoch_of_mjd(mjd: float) -> float:
-    """JD of an MJD epoch, for choosing ``epoch_jd``."""
-    return mjd + JD_MINUS_MJD
-
-
 # SQL statements of what the photometric summaries return (see common.SQL_BASE).
 
 PER_BAND_MAGNITUDE_STATS_SQL = with_base("""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvefold.codebook import PARTNER_STATION, STATION_ORDER, STATION_PREFIXES
@@ -313,11 +313,6 @@ def ephemeris_coverage(points_with_ephemerides: DataFrame) -> DataFrame:
         "n_objects_incomplete")
 
 
-def count_column(c: str) -> Column:
-    """Non-null count of a column, as bigint."""
-    return F.count(c).cast("bigint")
-
-
 # SQL statements of what the reports return (see common.SQL_BASE).
 
 RAW_OBSERVATIONS_PER_STATION_SQL = with_base("""

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvefold.codebook import PARTNER_STATION
 from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
@@ -130,6 +131,6 @@ class Catalogue:
                    .agg(F.count(F.lit(1)).alias("length"))
                    .select(F.col("ciauobs").alias("station"), "length"))
         partner = self.prepared_partner.select(
-            F.lit(M.PARTNER_STATION).alias("station"),
+            F.lit(PARTNER_STATION).alias("station"),
             F.array_size("cjd_obs").cast("bigint").alias("length"))
         return primary.unionByName(partner)
