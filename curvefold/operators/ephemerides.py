@@ -106,3 +106,48 @@ SELECT name, station, obs, jd, jd_obs AS eph_jd, jd_obs - jd AS lag_days,
        "RA" AS ra_eph, "DEC" AS dec_eph
 FROM cand WHERE r = 1
 """)
+
+
+def primary_position_offsets(points_with_ephemerides: DataFrame) -> DataFrame:
+    """Offsets from each primary-station detection to its predicted position.
+
+    For crossmatched points that found an ephemeris: ``name, station,
+    jd_obs``, ``dx`` and ``dy`` in arcseconds from the observed (ra, dec) to
+    the predicted (RA, DEC), as for partner points, and ``sep``. A map-only
+    projection of the flat points: it checks the ephemerides against the
+    catalogue's own positions without building any array.
+    """
+    from curvefold.functions import separation, spherical_offset
+
+    matched = points_with_ephemerides.where(F.col("RA").isNotNull() & F.col("DEC").isNotNull())
+    off = spherical_offset("cra", "cdec", "RA", "DEC")
+    return matched.select("name", "station", F.col("cjd_obs").alias("jd_obs"),
+                          off.alias("_o")).select(
+        "name", "station", "jd_obs", F.col("_o.dx").alias("dx"), F.col("_o.dy").alias("dy"),
+        separation("_o.dx", "_o.dy").alias("sep"))
+
+
+PRIMARY_POSITION_OFFSETS_SQL = with_base(""",
+unique_eph AS (
+    SELECT name, station, jd_obs,
+           CASE WHEN count(DISTINCT ("RA", "DEC", "Phase", "Elong", px, py, pz, vx, vy, vz)) = 1
+                THEN any_value("RA") END AS ra_t,
+           CASE WHEN count(DISTINCT ("RA", "DEC", "Phase", "Elong", px, py, pz, vx, vy, vz)) = 1
+                THEN any_value("DEC") END AS dec_t
+    FROM ephemerides GROUP BY name, station, jd_obs
+), pts AS (
+    SELECT p.name, p.station, p."MJD_obs" + 2400000.5 AS jd_obs, p.ra, p.dec, e.ra_t, e.dec_t
+    FROM station_points p JOIN unique_eph e
+      ON e.name = p.name AND e.station = p.station AND e.jd_obs = p."MJD_obs" + 2400000.5
+    WHERE e.ra_t IS NOT NULL AND e.dec_t IS NOT NULL
+), geo AS (
+    SELECT *, cos(d1) * cos(dd) * cos(d0) + sin(d1) * sin(d0) AS x, cos(d1) * sin(dd) AS y,
+           sin(d1) * cos(d0) - cos(d1) * cos(dd) * sin(d0) AS z
+    FROM (SELECT *, radians(ra_t - ra) AS dd, radians(dec) AS d0, radians(dec_t) AS d1 FROM pts)
+), off AS (
+    SELECT name, station, jd_obs, degrees(atan2(y, x)) * 3600 AS dx,
+           degrees(atan2(z, sqrt(x * x + y * y))) * 3600 AS dy
+    FROM geo
+)
+SELECT name, station, jd_obs, dx, dy, sqrt(dx * dx + dy * dy) AS sep FROM off
+""")

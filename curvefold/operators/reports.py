@@ -133,9 +133,10 @@ def _stations_per_object(points: DataFrame, objects: DataFrame) -> DataFrame:
 def station_multiplicity_histogram(points: DataFrame, objects: DataFrame) -> DataFrame:
     """Objects by number of distinct stations: ``nstations, count``, ascending."""
     per_obj = _stations_per_object(points, objects)
-    return (per_obj.groupBy(F.array_size("stations").cast("int").alias("nstations"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .orderBy("nstations"))
+    counts = (per_obj.groupBy(F.array_size("stations").cast("int").alias("nstations"))
+              .agg(F.count(F.lit(1)).alias("count")))
+    # At most one row per possible station count, so one sorted partition.
+    return counts.coalesce(1).sortWithinPartitions("nstations")
 
 
 def station_pair_overlap(points: DataFrame, objects: DataFrame,

@@ -491,3 +491,11 @@ def upsert_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.upsert_merged_curves(spark, merged, new_rows, cat.detections, cat.designations,
                                   cat.partner, cat.ephemerides, f"{root}/merged_v2",
                                   f"{root}/applied_files", on_conflict=cat.on_conflict)
+
+
+def primary_position_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets from primary-station detections to their predicted positions."""
+    from curvefold.operators import ephemerides as E
+
+    return E.primary_position_offsets(
+        Catalogue(spark, tables_dir).station_points_with_ephemerides)

@@ -43,6 +43,8 @@ CASES = {
                                     C.PARTNER_WITHOUT_EPHEMERIDES_SQL),
     "sample_whole_objects": (jobs.sample_whole_objects, C.SAMPLE_WHOLE_OBJECTS_SQL),
     "asof_ephemeris_match": (jobs.asof_ephemeris_match, E.ASOF_EPHEMERIS_MATCH_SQL),
+    "primary_position_offsets": (jobs.primary_position_offsets,
+                                 E.PRIMARY_POSITION_OFFSETS_SQL),
     "raw_observations_per_station": (jobs.raw_observations_per_station,
                                      R.RAW_OBSERVATIONS_PER_STATION_SQL),
     "objects_per_station": (jobs.objects_per_station, R.OBJECTS_PER_STATION_SQL),
