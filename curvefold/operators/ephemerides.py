@@ -22,7 +22,8 @@ def asof_ephemeris_match(station_rows: DataFrame, ephemerides: DataFrame,
 
     Columns ``name, station, obs, jd, eph_jd, lag_days, ra_eph, dec_eph``;
     the last four are null when no ephemeris lies within ``tolerance_days``.
-    Ties go to the earlier ephemeris, then the smaller RA, then DEC.
+    Ties go to the earlier ephemeris, then the smaller RA, then DEC (a
+    missing coordinate loses a tie).
     Identical ephemeris rows count once. Detections are first collapsed to
     distinct ``(name, station, obs, jd)`` keys with their multiplicity, and
     repeated detections get repeated output rows at the end.
@@ -41,8 +42,11 @@ def asof_ephemeris_match(station_rows: DataFrame, ephemerides: DataFrame,
             & (F.col("_bucket") == F.col("_ebucket"))
             & (F.abs(F.col("jd_obs") - F.col("jd")) <= F.lit(tolerance_days)))
     cand = dets.join(eph, cond, "left")
+    # Ties: earlier ephemeris, then smaller RA, then smaller DEC; a missing
+    # coordinate never wins a tie against a present one.
     rank = F.struct(F.abs(F.col("jd_obs") - F.col("jd")).alias("d"), F.col("jd_obs"),
-                    F.col("RA"), F.col("DEC"))
+                    F.col("RA").isNull().alias("_ra_missing"), F.col("RA"),
+                    F.col("DEC").isNull().alias("_dec_missing"), F.col("DEC"))
     best = cand.groupBy("name", "station", "obs", "jd").agg(
         F.first("_copies").alias("_copies"),
         F.min_by(F.struct("jd_obs", "RA", "DEC"),
@@ -98,7 +102,7 @@ dets AS (SELECT name, station, obs, "MJD_obs" + 2400000.5 AS jd,
 cand AS (
     SELECT d.rid, d.name, d.station, d.obs, d.jd, e.jd_obs, e."RA", e."DEC",
            row_number() OVER (PARTITION BY d.rid ORDER BY abs(e.jd_obs - d.jd), e.jd_obs,
-                              e."RA", e."DEC") AS r
+                              e."RA" ASC NULLS LAST, e."DEC" ASC NULLS LAST) AS r
     FROM dets d LEFT JOIN eph e
       ON e.name = d.name AND e.station = d.station AND abs(e.jd_obs - d.jd) <= 0.5
 )

@@ -67,9 +67,10 @@ def distinct_designations(detections: DataFrame) -> DataFrame:
             .groupBy("kast").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def name_resolution_rate(detections: DataFrame, designations: DataFrame) -> DataFrame:
+def name_resolution_rate(detections: DataFrame, designations: DataFrame,
+                         strict: bool = True) -> DataFrame:
     """One row: all detections, those with a canonical name, and their ratio."""
-    lookup = alias_lookup(designations).select(F.col("alias").alias("kast"), "name")
+    lookup = alias_lookup(designations, strict).select(F.col("alias").alias("kast"), "name")
     joined = detections.select("kast").join(lookup, on="kast", how="left")
     return joined.agg(
         F.count(F.lit(1)).alias("total"), F.count("name").alias("named")

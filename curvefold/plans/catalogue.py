@@ -25,12 +25,15 @@ from curvefold.sources import read_table
 class Catalogue:
     """The tables of one catalogue release and the plans derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, on_conflict: str = "null"):
+    def __init__(self, spark: SparkSession, root: str, on_conflict: str = "null",
+                 strict_names: bool = True):
         self.spark = spark
         self.root = root
         # What to do with a point whose ephemeris key has two different rows
         # (see curves.unique_ephemerides).
         self.on_conflict = on_conflict
+        # Whether an alias with two names stops the job (see names.alias_lookup).
+        self.strict_names = strict_names
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -66,7 +69,7 @@ class Catalogue:
     @cached_property
     def named(self) -> DataFrame:
         """Detections with their canonical name (null kast dropped)."""
-        return N.resolve_names(self.detections, self.designations)
+        return N.resolve_names(self.detections, self.designations, self.strict_names)
 
     @cached_property
     def named_only(self) -> DataFrame:

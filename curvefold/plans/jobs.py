@@ -33,7 +33,7 @@ def distinct_designations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def name_resolution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of detections whose designation resolves to a name."""
     cat = Catalogue(spark, tables_dir)
-    return N.name_resolution_rate(cat.detections, cat.designations)
+    return N.name_resolution_rate(cat.detections, cat.designations, cat.strict_names)
 
 
 def unresolved_designations(spark: SparkSession, tables_dir: str) -> DataFrame:

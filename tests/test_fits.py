@@ -15,9 +15,10 @@ from curvefold.operators import photometry as P
 from curvefold.plans.catalogue import Catalogue
 
 
-@pytest.fixture(scope="module")
-def cat(spark):
-    return Catalogue(spark, tables("sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def cat(spark, request):
+    # The odd tables map some aliases to two names; let the smallest win here.
+    return Catalogue(spark, tables(request.param), strict_names=False)
 
 
 def _groups(rows, keys, value):

@@ -6,6 +6,7 @@ rows, independently of the Spark plans.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import pytest
@@ -21,6 +22,7 @@ from curvefold.operators import photometry as P
 from curvefold.operators import quality as Q
 from curvefold.operators import reports as R
 from curvefold.plans import jobs
+from curvefold.plans.catalogue import Catalogue
 from curvefold.sources import catalog_text as T
 
 CASES = {
@@ -144,6 +146,15 @@ def test_query_matches_sql_on_odd_rows(spark, name):
     _check(spark, "odd", name)
 
 
+@pytest.mark.skipif(not os.path.isdir(tables("odd")), reason="no odd tables")
+@pytest.mark.parametrize("name", sorted(set(CASES) - WITHOUT_NAMES))
+def test_odd_rows_with_lenient_names(spark, monkeypatch, name):
+    """With the smallest name winning for conflicting aliases (as the SQL
+    lookup does), every query handles the odd rows' nulls and repeats."""
+    monkeypatch.setattr(jobs, "Catalogue", functools.partial(Catalogue, strict_names=False))
+    _check(spark, "odd", name)
+
+
 @pytest.mark.skipif(not os.path.isdir(tables("odd")), reason="no odd tables")
 def test_alias_with_two_names_stops_resolution(spark):
     conflicts = spark_rows(jobs.alias_conflicts(spark, tables("odd")))
