@@ -137,16 +137,58 @@ def join_point_ephemerides(points: DataFrame, ephemerides: DataFrame,
     return points.join(eph, on=["name", "station", "cjd_obs"], how="left")
 
 
+# A curve below this many points is sorted comfortably by one task.
+HOT_CURVE_MIN_POINTS = 1_000_000
+
+
+def hot_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
+               share: float = 0.001, min_points: int = HOT_CURVE_MIN_POINTS) -> DataFrame:
+    """Keys whose curve holds at least ``share`` of all points and ``min_points``.
+
+    At most ``1 / share`` keys can each hold that share, so the result has a
+    proven size bound and may be broadcast. Counting is a partial
+    aggregation, so even the busiest key collapses map-side.
+    """
+    sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
+    sized = sizes.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
+    limit = F.greatest(F.lit(min_points).cast("double"), F.lit(share) * F.col("_total"))
+    return sized.where(F.col("_n") >= limit).select(*keys)
+
+
+def _collect_sorted(points: DataFrame, keys: Sequence[str], point) -> DataFrame:
+    return points.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_pts"))
+
+
 def collect_light_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
-                         columns: Sequence[str] = CURVE_COLUMNS) -> DataFrame:
+                         columns: Sequence[str] = CURVE_COLUMNS,
+                         hot: DataFrame | None = None, chunk_days: float = 30.0) -> DataFrame:
     """Group flat points into one row per key with one array per column.
 
     All columns go into one struct per point, the structs are collected and
     sorted (by the columns in order, nulls first), and each array is a field
     of the sorted structs, so arrays stay aligned and nulls stay in place.
+
+    Keys listed in ``hot`` (see :func:`hot_curves`; its size must be
+    bounded) are built in two levels so no single task sorts a huge curve:
+    points are first collected and sorted per ``chunk_days``-long slice of
+    ``cjd_obs`` in parallel, then the sorted slices are concatenated in time
+    order. Because the slice index rises with ``cjd_obs``, the result is the
+    same as one global sort. Other keys take the single grouping.
     """
     point = F.struct(*[F.col(c) for c in columns])
-    grouped = points.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_pts"))
+    if hot is None:
+        grouped = _collect_sorted(points, keys, point)
+    else:
+        marked = F.broadcast(hot.select(*keys).distinct())
+        cold = _collect_sorted(points.join(marked, on=list(keys), how="left_anti"), keys, point)
+        slices = (points.join(marked, on=list(keys), how="left_semi")
+                  .withColumn("_slice", F.floor(F.col("cjd_obs") / F.lit(chunk_days))))
+        sorted_slices = _collect_sorted(slices, [*keys, "_slice"], point)
+        whole = sorted_slices.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.struct("_slice", "_pts"))).alias("_s"))
+        grouped = cold.unionByName(
+            whole.select(*keys, F.flatten(F.col("_s")["_pts"]).alias("_pts")))
     return grouped.select(*keys, *[F.col("_pts")[c].alias(c) for c in columns])
 
 
@@ -154,21 +196,31 @@ def build_station_light_curves(named: DataFrame, partner: DataFrame,
                                ephemerides: DataFrame | None = None,
                                prefixes=STATION_PREFIXES,
                                strict_bands: bool = True,
-                               on_conflict: str = "fail") -> DataFrame:
+                               on_conflict: str = "fail",
+                               hot_options: dict | None = None) -> DataFrame:
     """Per-(name, station) light curves of objects the partner also has.
 
     Flat plan: named detections at the primary stations, semi-joined with
     the partner's names, optionally left-joined to ephemerides on the exact
-    JD of each point, then one grouping. Columns: ``name, station``, the 12
-    curve arrays, and the 10 ephemeris arrays when ``ephemerides`` is given.
+    JD of each point, then one grouping (two levels for the few curves that
+    hold a large share of all points; ``hot_options`` are passed to
+    :func:`hot_curves`). ``named`` is counted first, which is a metadata read
+    when it comes straight from Parquet. Columns: ``name, station``, the 12 curve arrays, and
+    the 10 ephemeris arrays when ``ephemerides`` is given.
     """
     points = curve_points(crossmatch_objects(station_detections(named, prefixes), partner),
                           strict_bands)
+    options = dict(hot_options or {})
+    # No curve can hold more points than there are detections, so the search
+    # for busy curves only runs when the input could contain one.
+    hot = None
+    if named.count() >= options.get("min_points", HOT_CURVE_MIN_POINTS):
+        hot = hot_curves(points, **options)
     columns = list(CURVE_COLUMNS)
     if ephemerides is not None:
         points = join_point_ephemerides(points, ephemerides, on_conflict)
         columns += list(EPHEMERIS_COLUMNS)
-    return collect_light_curves(points, ("name", "station"), columns)
+    return collect_light_curves(points, ("name", "station"), columns, hot=hot)
 
 
 def prepare_partner_curves(partner: DataFrame, station: str = PARTNER_STATION,

@@ -90,17 +90,30 @@ class Catalogue:
         return C.join_point_ephemerides(self.station_points, self.ephemerides,
                                         self.on_conflict)
 
+    @cached_property
+    def hot_curves(self) -> DataFrame | None:
+        """The few (name, station) curves holding a large share of all points.
+
+        None when the catalogue has fewer rows than a busy curve needs (its
+        row count comes from Parquet metadata), so small catalogues keep the
+        plain single grouping.
+        """
+        if self.detections.count() < C.HOT_CURVE_MIN_POINTS:
+            return None
+        return C.hot_curves(self.station_points)
+
     @cached_property
     def station_curves(self) -> DataFrame:
         """Per-(name, station) light curves, without ephemerides."""
-        return C.collect_light_curves(self.station_points)
+        return C.collect_light_curves(self.station_points, hot=self.hot_curves)
 
     @cached_property
     def station_curves_with_ephemerides(self) -> DataFrame:
         from curvefold.codebook import CURVE_COLUMNS, EPHEMERIS_COLUMNS
 
         return C.collect_light_curves(self.station_points_with_ephemerides,
-                                      columns=list(CURVE_COLUMNS) + list(EPHEMERIS_COLUMNS))
+                                      columns=list(CURVE_COLUMNS) + list(EPHEMERIS_COLUMNS),
+                                      hot=self.hot_curves)
 
     @cached_property
     def prepared_partner(self) -> DataFrame:

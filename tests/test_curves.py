@@ -128,3 +128,21 @@ def test_results_ignore_input_partitioning(spark, cat):
     a = sorted(map(tuple, R.station_points_per_object(cat.merged_points).collect()))
     b = sorted(map(tuple, R.station_points_per_object(spread).collect()))
     assert a == b
+
+
+def test_two_level_build_of_busy_curves_equals_one_sort(spark, cat):
+    points = cat.station_points_with_ephemerides
+    columns = list(MERGED_COLUMNS)
+    plain = C.collect_light_curves(points, columns=columns)
+    every_key_hot = C.hot_curves(points, share=0.0, min_points=1)
+    chunked = C.collect_light_curves(points, columns=columns, hot=every_key_hot, chunk_days=7.0)
+    cols = ["name", "station", *columns]
+    assert sorted(map(tuple, chunked.select(*cols).collect())) == \
+        sorted(map(tuple, plain.select(*cols).collect()))
+    busiest = C.hot_curves(points, share=0.05, min_points=1).collect()
+    assert 0 < len(busiest) <= 20
+    forced = C.build_station_light_curves(cat.named, cat.partner, cat.ephemerides,
+                                          on_conflict="null",
+                                          hot_options={"share": 0.0, "min_points": 1})
+    assert sorted(map(tuple, forced.select(*cols).collect())) == \
+        sorted(map(tuple, plain.select(*cols).collect()))
