@@ -21,6 +21,7 @@ a text wins.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -60,7 +61,11 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows to its own partition, replacing a previous attempt."""
+    """Write one batch's rows to its own partition.
+
+    Only a previous attempt of the same batch (written by this stream) can
+    be there; replacing it is what makes a replayed batch add nothing twice.
+    """
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
@@ -102,6 +107,10 @@ class DropFolders:
     def seen(self) -> str:
         return self.path("_seen")
 
+    def static_snapshot(self) -> str:
+        """A new folder for the static inputs of this start of the stream."""
+        return self.path(f"_static/{uuid.uuid4().hex[:12]}")
+
 
 _SEEN_SCHEMA = T.StructType([
     T.StructField("_key", T.StringType()),

@@ -3,8 +3,9 @@
 Each job runs a drop stream (see :mod:`curvefold.streaming.drops`) to the
 end of the available drops and returns its result table. Static inputs
 (the alias lookup, the existing catalogue's names, reference magnitudes)
-are written once to the job folder before the stream starts, so every
-micro-batch joins a materialised table instead of recomputing its lineage.
+are written to a fresh snapshot folder each time the stream starts, so
+every micro-batch joins a materialised table instead of recomputing its
+lineage, and no earlier run's files are replaced.
 """
 
 from __future__ import annotations
@@ -140,10 +141,11 @@ def stream_new_objects(lines: DataFrame, detections: DataFrame, designations: Da
     """
     spark = lines.sparkSession
     folders = DropFolders(out_root)
-    lookup_path, known_path = folders.path("_lookup"), folders.path("_known")
-    alias_lookup(designations).write.mode("overwrite").parquet(lookup_path)
+    static = folders.static_snapshot()
+    lookup_path, known_path = f"{static}/lookup", f"{static}/known_names"
+    alias_lookup(designations).write.parquet(lookup_path)
     (resolve_names(detections, designations).where(F.col("name").isNotNull())
-     .select("name").distinct().write.mode("overwrite").parquet(known_path))
+     .select("name").distinct().write.parquet(known_path))
 
     def handle(fresh: DataFrame, batch: DataFrame, batch_id: int, f: DropFolders) -> None:
         s = fresh.sparkSession
@@ -191,8 +193,8 @@ def stream_object_state(lines: DataFrame, designations: DataFrame, out_root: str
     """
     spark = lines.sparkSession
     folders = DropFolders(out_root)
-    lookup_path = folders.path("_lookup")
-    alias_lookup(designations).write.mode("overwrite").parquet(lookup_path)
+    lookup_path = f"{folders.static_snapshot()}/lookup"
+    alias_lookup(designations).write.parquet(lookup_path)
 
     def handle(fresh: DataFrame, batch: DataFrame, batch_id: int, f: DropFolders) -> None:
         s = fresh.sparkSession
@@ -245,11 +247,12 @@ def stream_magnitude_alerts(lines: DataFrame, detections: DataFrame,
     """
     spark = lines.sparkSession
     folders = DropFolders(out_root)
-    lookup_path, ref_path = folders.path("_lookup"), folders.path("_reference")
-    alias_lookup(designations).write.mode("overwrite").parquet(lookup_path)
+    static = folders.static_snapshot()
+    lookup_path, ref_path = f"{static}/lookup", f"{static}/reference"
+    alias_lookup(designations).write.parquet(lookup_path)
     (reference_magnitudes(resolve_names(detections, designations))
      .where(F.col("ref_n") >= min_reference)
-     .write.mode("overwrite").parquet(ref_path))
+     .write.parquet(ref_path))
 
     def handle(fresh: DataFrame, batch: DataFrame, batch_id: int, f: DropFolders) -> None:
         s = fresh.sparkSession
