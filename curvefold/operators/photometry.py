@@ -378,3 +378,104 @@ SELECT name, filt, CAST(floor("SOE") AS INTEGER) AS phase_bin, count(*) AS n,
 FROM named WHERE name IS NOT NULL AND "SOE" IS NOT NULL AND "m1AU" IS NOT NULL
 GROUP BY 1, 2, 3
 """)
+
+
+# ----------------------------------------------- spin, shape and phase
+
+
+def spin_axis_grid(n_axes: int = 200) -> list[tuple[float, float]]:
+    """Nearly uniform spin-axis directions (RA, Dec in degrees) over the
+    northern hemisphere; an axis and its opposite give the same aspect."""
+    golden = math.pi * (3.0 - math.sqrt(5.0))
+    axes = []
+    for k in range(n_axes):
+        z = (k + 0.5) / n_axes
+        lon = (k * golden) % (2 * math.pi)
+        axes.append((math.degrees(lon), math.degrees(math.asin(z))))
+    return axes
+
+
+def spin_shape_phase_fit(station_rows: DataFrame, n_axes: int = 200,
+                         min_points: int = 20) -> DataFrame:
+    """Jointly fit spin axis, aspect (shape) amplitude and phase slope per object.
+
+    Model, per detection of an object with reduced magnitude ``m1AU``:
+    ``m1AU = H[band] + slope * phase + amplitude * |cos L|`` where ``phase``
+    is the Sun-object-observer angle (degrees) and ``L`` the angle between
+    the spin axis and the observed direction (ra, dec): an elongated or
+    oblate body looks brighter or fainter as its pole turns to the observer.
+    For each trial axis of :func:`spin_axis_grid` the model is linear, so
+    its normal equations are sums over the object's detections: one grouped
+    aggregation over (object, axis) with map-side partial sums, however many
+    detections an object has. A small per-object solve (one row per axis)
+    picks the axis with the least squared error.
+
+    Columns ``name, n_points, spin_ra, spin_dec, phase_slope,
+    aspect_amplitude, h_o, h_c, rms`` (band terms null when the object has
+    no detection in that band). Objects need ``min_points`` detections with
+    both bands' letters known.
+    """
+    rows = (station_rows.where(F.col("m1AU").isNotNull() & F.col("SOE").isNotNull()
+                               & F.col("ra").isNotNull() & F.col("dec").isNotNull()
+                               & F.col("filt").isin("o", "c"))
+            .select("name", "filt", F.col("m1AU").alias("y"), F.col("SOE").alias("a"),
+                    F.radians("ra").alias("_ra"), F.radians("dec").alias("_dec")))
+    sizes = rows.groupBy("name").agg(F.count(F.lit(1)).alias("n_points"))
+    rows = rows.join(sizes.where(F.col("n_points") >= min_points), on="name", how="left_semi")
+    axes = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(math.radians(r)).alias("r"),
+                              F.lit(math.radians(d)).alias("d"))
+                     for k, (r, d) in enumerate(spin_axis_grid(n_axes))])
+    per_axis = rows.select("*", F.explode(axes).alias("_axis"))
+    cos_l = F.abs(F.cos(F.col("_dec")) * F.cos(F.col("_axis.d"))
+                  * F.cos(F.col("_ra") - F.col("_axis.r"))
+                  + F.sin(F.col("_dec")) * F.sin(F.col("_axis.d")))
+    o = (F.col("filt") == "o").cast("double")
+    c = (F.col("filt") == "c").cast("double")
+    regressors = {"o": o, "c": c, "p": F.col("a"), "s": cos_l}
+    names = list(regressors)
+    sums = [F.sum(F.col("y") * F.col("y")).alias("yy"), F.count(F.lit(1)).alias("n")]
+    for i, p in enumerate(names):
+        sums.append(F.sum(regressors[p] * F.col("y")).alias(f"{p}y"))
+        for q in names[i:]:
+            sums.append(F.sum(regressors[p] * regressors[q]).alias(f"{p}{q}"))
+    system = per_axis.groupBy("name", F.col("_axis.k").alias("k")).agg(*sums)
+
+    grid = spin_axis_grid(n_axes)
+    schema = T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("n_points", T.LongType()),
+        T.StructField("spin_ra", T.DoubleType()), T.StructField("spin_dec", T.DoubleType()),
+        T.StructField("phase_slope", T.DoubleType()),
+        T.StructField("aspect_amplitude", T.DoubleType()),
+        T.StructField("h_o", T.DoubleType()), T.StructField("h_c", T.DoubleType()),
+        T.StructField("rms", T.DoubleType())])
+
+    def best_axis(pdf):
+        import numpy as np
+        import pandas as pd
+
+        best = None
+        for r in pdf.to_dict("records"):
+            m = np.empty((4, 4))
+            for i, p in enumerate(names):
+                for j, q in enumerate(names):
+                    key = f"{p}{q}" if i <= j else f"{q}{p}"
+                    m[i, j] = r[key]
+            v = np.array([r[f"{p}y"] for p in names])
+            present = [i for i in range(4) if m[i, i] > 0]
+            sub = m[np.ix_(present, present)]
+            beta = np.zeros(4)
+            beta[present] = np.linalg.lstsq(sub, v[present], rcond=None)[0]
+            sse = r["yy"] - 2 * beta @ v + beta @ m @ beta
+            if best is None or sse < best[0] - 1e-12:
+                best = (sse, r["k"], beta, present, r["n"])
+        sse, k, beta, present, n = best
+        ra, dec = grid[int(k)]
+        return pd.DataFrame([{
+            "name": pdf["name"].iloc[0], "n_points": int(n), "spin_ra": ra, "spin_dec": dec,
+            "phase_slope": float(beta[2]), "aspect_amplitude": float(beta[3]),
+            "h_o": float(beta[0]) if 0 in present else None,
+            "h_c": float(beta[1]) if 1 in present else None,
+            "rms": float(math.sqrt(max(sse, 0.0) / n))}])
+
+    # The per-object solve is defined inside so it travels with the task by value.
+    return system.groupBy("name").applyInPandas(best_axis, schema)

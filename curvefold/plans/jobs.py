@@ -499,3 +499,10 @@ def primary_position_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return E.primary_position_offsets(
         Catalogue(spark, tables_dir).station_points_with_ephemerides)
+
+
+def spin_shape_phase_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joint spin-axis, aspect-amplitude and phase-slope fit per object."""
+    from curvefold.operators import photometry as P
+
+    return P.spin_shape_phase_fit(Catalogue(spark, tables_dir).station_rows)

@@ -177,3 +177,27 @@ def test_alias_components_match_union_find(cat):
     want = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
     got = {r.node: (r.component, r.size) for r in N.alias_graph_components(cat.designations).collect()}
     assert got == want
+
+
+def test_spin_shape_phase_fit_recovers_planted_parameters(spark):
+    rng = np.random.default_rng(3)
+    grid = P.spin_axis_grid(200)
+    true_k = 57
+    ar, ad = np.radians(grid[true_k])
+    rows = []
+    for i in range(400):
+        ra, dec = rng.uniform(0, 360), rng.uniform(-60, 60)
+        r, d = np.radians(ra), np.radians(dec)
+        cos_l = abs(np.cos(d) * np.cos(ad) * np.cos(r - ar) + np.sin(d) * np.sin(ad))
+        band = "o" if i % 3 else "c"
+        phase = rng.uniform(2, 30)
+        m = (12.0 if band == "o" else 12.4) + 0.03 * phase + 0.5 * cos_l + rng.normal(0, 0.01)
+        rows.append(("Planted", "T05", band, float(m), float(phase), float(ra), float(dec)))
+    df = spark.createDataFrame(rows, "name string, station string, filt string, m1AU double, "
+                                     "SOE double, ra double, dec double")
+    got = P.spin_shape_phase_fit(df).first()
+    assert (got.spin_ra, got.spin_dec) == pytest.approx(grid[true_k])
+    assert got.phase_slope == pytest.approx(0.03, abs=2e-3)
+    assert got.aspect_amplitude == pytest.approx(0.5, abs=0.03)
+    assert got.h_o == pytest.approx(12.0, abs=0.03) and got.h_c == pytest.approx(12.4, abs=0.03)
+    assert got.rms < 0.02
