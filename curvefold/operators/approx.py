@@ -26,13 +26,12 @@ def approx_heavy_designations(detections: DataFrame, share: float = 0.01) -> Dat
     """Designations holding at least ``share`` of all rows: ``kast, n_rows, n_share``.
 
     Rows per designation are counted with partial aggregation (the busiest
-    designation collapses map-side), the total comes from the same counts,
-    and the one-row total is joined back on a constant key.
+    designation collapses map-side); the total is one number taken from
+    the same counts, and the report is a filter against it.
     """
     rows = detections.where(F.col("kast").isNotNull())
     per_kast = rows.groupBy("kast").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = per_kast.agg(F.sum("n_rows").alias("_total")).withColumn("_one", F.lit(1))
-    joined = per_kast.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
-    heavy = joined.where(F.col("n_rows") >= F.lit(share) * F.col("_total"))
+    total = per_kast.agg(F.sum("n_rows")).collect()[0][0] or 0
+    heavy = per_kast.where(F.col("n_rows") >= F.lit(share * total))
     return heavy.select("kast", F.col("n_rows").cast("bigint"),
-                        (F.col("n_rows") / F.col("_total")).alias("n_share"))
+                        (F.col("n_rows") / F.lit(float(total))).alias("n_share"))

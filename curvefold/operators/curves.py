@@ -147,13 +147,13 @@ def hot_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
 
     At most ``1 / share`` keys can each hold that share, so the result has a
     proven size bound and may be broadcast. Counting is a partial
-    aggregation, so even the busiest key collapses map-side.
+    aggregation, so even the busiest key collapses map-side; the total is
+    one number read back from the counts.
     """
     sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
-    sized = sizes.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
-    limit = F.greatest(F.lit(min_points).cast("double"), F.lit(share) * F.col("_total"))
-    return sized.where(F.col("_n") >= limit).select(*keys)
+    total = sizes.agg(F.sum("_n")).collect()[0][0] or 0
+    limit = max(float(min_points), share * total)
+    return sizes.where(F.col("_n") >= F.lit(limit)).select(*keys)
 
 
 def _collect_sorted(points: DataFrame, keys: Sequence[str], point) -> DataFrame:
