@@ -364,6 +364,27 @@ def rotation_period_search(points: DataFrame, min_points: int = 20,
         (F.lit(48.0) / F.col("_b.frequency")).alias("rotation_period_hours"))
 
 
+def object_colours(named: DataFrame) -> DataFrame:
+    """Per object: median reduced magnitude in each band and the c - o colour.
+
+    Uses named detections with a reduced magnitude ``m1AU`` in band ``o`` or
+    ``c``; an object needs both bands. The colour index separates broad
+    composition classes. Exact medians whose buffers hold one count per
+    distinct value, so the busiest object aggregates map-side.
+    Columns ``name, n_o, n_c, median_o, median_c, colour_c_minus_o``.
+    """
+    rows = named.where(F.col("name").isNotNull() & F.col("m1AU").isNotNull()
+                       & F.col("filt").isin("o", "c"))
+    is_o, is_c = F.col("filt") == "o", F.col("filt") == "c"
+    agg = rows.groupBy("name").agg(
+        F.count_if(is_o).alias("n_o"), F.count_if(is_c).alias("n_c"),
+        F.median(F.when(is_o, F.col("m1AU"))).alias("median_o"),
+        F.median(F.when(is_c, F.col("m1AU"))).alias("median_c"))
+    return agg.where((F.col("n_o") > 0) & (F.col("n_c") > 0)).select(
+        "name", "n_o", "n_c", "median_o", "median_c",
+        (F.col("median_c") - F.col("median_o")).alias("colour_c_minus_o"))
+
+
 # SQL statements of what the photometric summaries return (see common.SQL_BASE).
 
 PER_BAND_MAGNITUDE_STATS_SQL = with_base("""
@@ -479,3 +500,15 @@ def spin_shape_phase_fit(station_rows: DataFrame, n_axes: int = 200,
 
     # The per-object solve is defined inside so it travels with the task by value.
     return system.groupBy("name").applyInPandas(best_axis, schema)
+
+OBJECT_COLOURS_SQL = with_base("""
+SELECT name, n_o, n_c, median_o, median_c, median_c - median_o AS colour_c_minus_o
+FROM (
+    SELECT name, count(*) FILTER (WHERE filt = 'o') AS n_o,
+           count(*) FILTER (WHERE filt = 'c') AS n_c,
+           median("m1AU") FILTER (WHERE filt = 'o') AS median_o,
+           median("m1AU") FILTER (WHERE filt = 'c') AS median_c
+    FROM named WHERE name IS NOT NULL AND "m1AU" IS NOT NULL AND filt IN ('o', 'c')
+    GROUP BY name
+) WHERE n_o > 0 AND n_c > 0
+""")

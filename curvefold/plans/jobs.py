@@ -506,3 +506,10 @@ def spin_shape_phase_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     from curvefold.operators import photometry as P
 
     return P.spin_shape_phase_fit(Catalogue(spark, tables_dir).station_rows)
+
+
+def object_colours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object: median reduced magnitude per band and the c - o colour."""
+    from curvefold.operators import photometry as P
+
+    return P.object_colours(Catalogue(spark, tables_dir).named)

@@ -98,6 +98,7 @@ CASES = {
     "per_band_magnitude_stats": (jobs.per_band_magnitude_stats,
                                  P.PER_BAND_MAGNITUDE_STATS_SQL),
     "phase_curve_bins": (jobs.phase_curve_bins, P.PHASE_CURVE_BINS_SQL),
+    "object_colours": (jobs.object_colours, P.OBJECT_COLOURS_SQL),
     "ingest_catalog": (jobs.ingest_catalog, T.INGEST_CATALOG_SQL),
     "catalog_parse_errors": (jobs.catalog_parse_errors, D.CATALOG_PARSE_ERRORS_SQL),
     "drop_ingest_summary": (jobs.drop_ingest_summary, D.DROP_INGEST_SUMMARY_SQL),
