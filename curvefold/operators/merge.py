@@ -120,3 +120,58 @@ def merged_objects(station_points: DataFrame, prepared_partner: DataFrame) -> Da
     return (station_points.select("name")
             .unionByName(prepared_partner.select("name"))
             .distinct())
+
+
+_FLAT_FIELDS = (
+    ("ciauobs", "station"), ("cjd_obs", "jd_obs"), ("cjd_lc", "jd_lc"), ("cmagpsf", "mag"),
+    ("csigmapsf", "sigma"), ("cfid", "fid"), ("cra", "ra"), ("cdec", "dec"), ("cdx", "dx"),
+    ("cdy", "dy"), ("RA", "ra_eph"), ("DEC", "dec_eph"),
+)
+
+
+def flatten_merged_points(station_points: DataFrame, prepared_partner: DataFrame,
+                          order: Sequence[str] = STATION_ORDER) -> DataFrame:
+    """The rows of :func:`flatten_merged_curves`, computed without building arrays.
+
+    ``station_points`` are crossmatched primary points with their ephemeris
+    columns; ``prepared_partner`` the prepared partner curves. A point's
+    position is the offset of its block (the points of earlier blocks of
+    its object, in station order) plus its rank inside the block. Ranks come
+    from a window sorted like the merged arrays (external, spillable sort),
+    block offsets from per-object counts, so even the busiest object is
+    never held as one row.
+    """
+    from pyspark.sql import Window
+
+    from curvefold.codebook import CURVE_COLUMNS, EPHEMERIS_COLUMNS
+
+    sort_cols = [F.col(c).asc_nulls_first() for c in list(CURVE_COLUMNS) + list(EPHEMERIS_COLUMNS)]
+    in_block = Window.partitionBy("name", "station").orderBy(*sort_cols)
+    primary = station_points.withColumn("_k", F.row_number().over(in_block) - 1)
+    sizes = primary.groupBy("name", "station").agg(F.count(F.lit(1)).alias("_n"))
+    rank = station_rank(F.col("station"), order)
+    before = Window.partitionBy("name").orderBy(rank).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("name", "station",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    primary_rows = primary.join(offsets, on=["name", "station"]).select(
+        "name", (F.col("_off") + F.col("_k")).alias("pos"),
+        *[F.col(src).alias(dst) for src, dst in _FLAT_FIELDS])
+
+    totals = sizes.groupBy("name").agg(F.sum("_n").alias("_primary"))
+    blocks = prepared_partner.withColumn("_size", F.array_size("ciauobs"))
+    partner_order = Window.partitionBy("name").orderBy(
+        F.col("cjd_obs").asc_nulls_first(),
+        F.struct(*[F.col(c) for c in prepared_partner.columns]).asc_nulls_first())
+    earlier = partner_order.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_off", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    blocks = blocks.join(totals, on="name", how="left").withColumn(
+        "_off", F.col("_off") + F.coalesce(F.col("_primary"), F.lit(0)))
+    exploded = blocks.select("*", F.posexplode("ciauobs").alias("_k", "_station"))
+    partner_rows = exploded.select(
+        "name", (F.col("_off") + F.col("_k")).alias("pos"),
+        *[(F.get(F.col(src), F.col("_k")) if src in prepared_partner.columns
+           else F.lit(None).cast("double")).alias(dst) for src, dst in _FLAT_FIELDS])
+    flat = primary_rows.unionByName(partner_rows)
+    return flat.select("name", F.col("pos").cast("int").alias("pos"),
+                       *[F.col(dst) for _, dst in _FLAT_FIELDS])

@@ -82,8 +82,9 @@ def merge_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged light curves as one flat row per point."""
-    return M.flatten_merged_curves(Catalogue(spark, tables_dir).merged)
+    """Merged light curves as one flat row per point (no arrays are built)."""
+    cat = Catalogue(spark, tables_dir)
+    return M.flatten_merged_points(cat.station_points_with_ephemerides, cat.prepared_partner)
 
 
 def partner_position_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

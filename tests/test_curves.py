@@ -146,3 +146,9 @@ def test_two_level_build_of_busy_curves_equals_one_sort(spark, cat):
                                           hot_options={"share": 0.0, "min_points": 1})
     assert sorted(map(tuple, forced.select(*cols).collect())) == \
         sorted(map(tuple, plain.select(*cols).collect()))
+
+
+def test_flat_positions_equal_exploded_arrays(cat):
+    flat = M.flatten_merged_points(cat.station_points_with_ephemerides, cat.prepared_partner)
+    exploded = M.flatten_merged_curves(cat.merged)
+    assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, exploded.collect()))
