@@ -218,7 +218,12 @@ def upsert_merged_curves(spark: SparkSession, merged: DataFrame, new_rows: DataF
     affected = (C.crossmatch_objects(C.station_detections(fresh_named), partner)
                 .select("name").distinct())
     all_rows = detections.select(*CATALOG_COLUMNS).unionByName(fresh_rows)
-    named = N.attach_names(all_rows, lookup).join(affected, on="name", how="left_semi")
+    # The designations of the affected objects select their detections before
+    # the name lookup, so only those rows pass through the lookup join.
+    affected_kasts = (lookup.join(affected, on="name", how="left_semi")
+                      .select(F.col("alias").alias("kast")))
+    candidates = all_rows.join(affected_kasts, on="kast", how="left_semi")
+    named = N.attach_names(candidates.select(*CATALOG_COLUMNS), lookup)
     eph = (ephemerides.join(affected, on="name", how="left_semi")
            if ephemerides is not None else None)
     curves = C.build_station_light_curves(named, partner, eph, on_conflict=on_conflict)
