@@ -85,3 +85,37 @@ def test_misaligned_and_station_helpers(spark):
         F.array_sort(fn.distinct_stations("c")).alias("d"),
         fn.filter_points_by_station("c", "T05").alias("t")).first()
     assert codes.d == ["I41", "T05"] and codes.t == ["T05", "T05"]
+
+
+def _offsets_by_projection(ra0, dec0, ra, dec):
+    """Offsets from projecting the target on the origin's local east/north/radial axes."""
+    import numpy as np
+
+    a0, d0, a, d = map(np.radians, (ra0, dec0, ra, dec))
+    target = np.array([np.cos(d) * np.cos(a), np.cos(d) * np.sin(a), np.sin(d)])
+    radial = np.array([np.cos(d0) * np.cos(a0), np.cos(d0) * np.sin(a0), np.sin(d0)])
+    east = np.array([-np.sin(a0), np.cos(a0), 0.0])
+    north = np.array([-np.sin(d0) * np.cos(a0), -np.sin(d0) * np.sin(a0), np.cos(d0)])
+    x, y, z = target @ radial, target @ east, target @ north
+    return (np.degrees(np.arctan2(y, x)) * 3600,
+            np.degrees(np.arctan2(z, np.hypot(x, y))) * 3600)
+
+
+def test_spherical_offsets_match_projection_on_random_positions(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    position = st.tuples(st.floats(0, 360, allow_nan=False), st.floats(-90, 90, allow_nan=False))
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(position, position), min_size=50, max_size=200))
+    def check(pairs):
+        rows = [(a, b, c, d) for (a, b), (c, d) in pairs]
+        df = spark.createDataFrame(rows, "ra0 double, dec0 double, ra double, dec double")
+        got = df.select(fn.spherical_offset("ra0", "dec0", "ra", "dec").alias("o")).collect()
+        for (ra0, dec0, ra, dec), r in zip(rows, got):
+            dx, dy = _offsets_by_projection(ra0, dec0, ra, dec)
+            assert r.o.dx == pytest.approx(dx, abs=1e-6)
+            assert r.o.dy == pytest.approx(dy, abs=1e-6)
+
+    check()
