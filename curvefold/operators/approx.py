@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from curvefold.operators.reports import PRIMARY_STATIONS, _with_all_stations
 
 
-def approx_distinct_objects_per_station(station_rows: DataFrame) -> DataFrame:
+def approx_distinct_objects_per_station(station_rows: DataFrame, rsd: float = 0.005,
+                                        exact_below: int = 1000) -> DataFrame:
     """Distinct objects per primary station: ``station, n_objects``.
 
-    Counted as distinct (station, name) pairs, which collapse map-side
-    before the shuffle. At catalogue scale there are only as many pairs as
-    objects times stations, so this costs the same single shuffle as a
-    cardinality sketch and is exact, including for small stations.
+    Each task ships one HyperLogLog sketch per station (kilobytes), however
+    many objects it saw, instead of its distinct (station, name) pairs; the
+    relative standard error is ``rsd``. Stations whose estimate is below
+    ``exact_below`` are then counted exactly over their own rows only, so
+    small counts are exact. The per-station estimates (one row per station
+    of the code book) are read back to decide which stations need that.
     """
-    pairs = station_rows.select("station", "name").distinct()
-    counts = pairs.groupBy("station").agg(F.count(F.lit(1)).alias("n_objects"))
-    return _with_all_stations(station_rows.sparkSession, counts, PRIMARY_STATIONS,
-                              ["n_objects"])
+    spark = station_rows.sparkSession
+    est = station_rows.groupBy("station").agg(
+        F.approx_count_distinct("name", rsd).alias("n_objects"))
+    small = [r.station for r in est.collect() if r.n_objects < exact_below]
+    if small:
+        exact = (station_rows.where(F.col("station").isin(*small))
+                 .select("station", "name").distinct()
+                 .groupBy("station").agg(F.count(F.lit(1)).alias("n_objects")))
+        est = est.where(~F.col("station").isin(*small)).unionByName(exact)
+    return _with_all_stations(spark, est, PRIMARY_STATIONS, ["n_objects"])
 
 
 def approx_heavy_designations(detections: DataFrame, share: float = 0.01) -> DataFrame:

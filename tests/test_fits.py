@@ -201,3 +201,13 @@ def test_spin_shape_phase_fit_recovers_planted_parameters(spark):
     assert got.aspect_amplitude == pytest.approx(0.5, abs=0.03)
     assert got.h_o == pytest.approx(12.0, abs=0.03) and got.h_c == pytest.approx(12.4, abs=0.03)
     assert got.rms < 0.02
+
+
+def test_distinct_objects_use_sketches_above_the_exact_limit(cat):
+    exact = defaultdict(set)
+    for r in cat.station_rows.select("station", "name").collect():
+        exact[r.station].add(r.name)
+    est = {r.station: r.n_objects
+           for r in X.approx_distinct_objects_per_station(cat.station_rows, exact_below=0).collect()}
+    for s in ("T05", "T08", "W68", "M22"):
+        assert abs(est[s] - len(exact[s])) <= max(0.02 * len(exact[s]), 2)
