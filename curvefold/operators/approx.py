@@ -31,16 +31,48 @@ def approx_distinct_objects_per_station(station_rows: DataFrame, rsd: float = 0.
     return _with_all_stations(spark, est, PRIMARY_STATIONS, ["n_objects"])
 
 
-def approx_heavy_designations(detections: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_heavy_designations(detections: DataFrame, share: float = 0.01,
+                              slack: float = 0.9) -> DataFrame:
     """Designations holding at least ``share`` of all rows: ``kast, n_rows, n_share``.
 
-    Rows per designation are counted with partial aggregation (the busiest
-    designation collapses map-side); the total is one number taken from
-    the same counts, and the report is a filter against it.
+    A two-pass heavy-hitter search that never shuffles one row per
+    designation. Pass one: every partition counts its own designations and
+    emits only those above ``slack * share`` of its rows. A designation above that share of all rows must be above it in
+    at least one partition, so no heavy one is missed. Pass two counts the
+    (few) candidates exactly with a semi-join and keeps those reaching
+    ``share`` of all rows, so the counts are exact. The total is a count
+    of non-null designations.
     """
+    import math
+
+    from pyspark.sql import types as T
+
+    threshold = slack * share
+    schema = T.StructType([T.StructField("kast", T.StringType()),
+                           T.StructField("_local", T.LongType())])
+
+    def local_heavy(batches):
+        import pandas as pd
+
+        counts: dict = {}
+        rows = 0
+        for batch in batches:
+            kasts = batch["kast"].dropna()
+            rows += len(kasts)
+            for k, v in kasts.value_counts().items():
+                counts[k] = counts.get(k, 0) + int(v)
+        limit = math.ceil(threshold * rows)
+        heavy = {k: v for k, v in counts.items() if v >= max(limit, 1)}
+        yield pd.DataFrame({"kast": list(heavy), "_local": list(heavy.values())},
+                           columns=["kast", "_local"])
+
+    # The per-partition counter is defined inside so it travels with the task.
     rows = detections.where(F.col("kast").isNotNull())
-    per_kast = rows.groupBy("kast").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = per_kast.agg(F.sum("n_rows")).collect()[0][0] or 0
-    heavy = per_kast.where(F.col("n_rows") >= F.lit(share * total))
+    total = rows.count()
+    summary = rows.select("kast").mapInPandas(local_heavy, schema)
+    candidates = summary.select("kast").distinct()
+    exact = (rows.join(candidates, on="kast", how="left_semi")
+             .groupBy("kast").agg(F.count(F.lit(1)).alias("n_rows")))
+    heavy = exact.where(F.col("n_rows") >= F.lit(share * total))
     return heavy.select("kast", F.col("n_rows").cast("bigint"),
                         (F.col("n_rows") / F.lit(float(total))).alias("n_share"))
