@@ -63,8 +63,8 @@ def approx_heavy_designations(detections: DataFrame, share: float = 0.01,
                 counts[k] = counts.get(k, 0) + int(v)
         limit = math.ceil(threshold * rows)
         heavy = {k: v for k, v in counts.items() if v >= max(limit, 1)}
-        yield pd.DataFrame({"kast": list(heavy), "_local": list(heavy.values())},
-                           columns=["kast", "_local"])
+        yield pd.DataFrame({"kast": pd.Series(list(heavy), dtype="object"),
+                            "_local": pd.Series(list(heavy.values()), dtype="int64")})
 
     # The per-partition counter is defined inside so it travels with the task.
     rows = detections.where(F.col("kast").isNotNull())

@@ -211,3 +211,10 @@ def test_distinct_objects_use_sketches_above_the_exact_limit(cat):
            for r in X.approx_distinct_objects_per_station(cat.station_rows, exact_below=0).collect()}
     for s in ("T05", "T08", "W68", "M22"):
         assert abs(est[s] - len(exact[s])) <= max(0.02 * len(exact[s]), 2)
+
+
+def test_heavy_designations_with_empty_partitions(spark):
+    rows = [("A",)] * 30 + [("B",)] * 3 + [(None,)] * 5 + [(f"x{i}",) for i in range(60)]
+    df = spark.createDataFrame(rows, "kast string").repartition(40)
+    got = {r.kast: r.n_rows for r in X.approx_heavy_designations(df, share=0.1).collect()}
+    assert got == {"A": 30}
