@@ -217,3 +217,19 @@ FROM (SELECT name, count(DISTINCT alias) AS n_aliases FROM designations
 LEFT JOIN (SELECT name, count(DISTINCT kast) AS n_kast_used, count(*) AS n_detections
            FROM named WHERE name IS NOT NULL GROUP BY name) u ON a.name = u.name
 """)
+
+ALIAS_GRAPH_COMPONENTS_SQL = with_base(""",
+edges AS (
+    SELECT alias AS src, name AS dst FROM designations WHERE name IS NOT NULL
+    UNION SELECT name, alias FROM designations WHERE name IS NOT NULL
+), nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges)
+SELECT * FROM (
+    WITH RECURSIVE reach(node, other) AS (
+        SELECT node, node FROM nodes
+        UNION
+        SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src
+    )
+    SELECT node, min(other) AS component, count(DISTINCT other) AS size
+    FROM reach GROUP BY node
+)
+""")

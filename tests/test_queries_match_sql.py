@@ -32,6 +32,7 @@ CASES = {
     "unresolved_designations": (jobs.unresolved_designations, N.UNRESOLVED_DESIGNATIONS_SQL),
     "alias_conflicts": (jobs.alias_conflicts, N.ALIAS_CONFLICTS_SQL),
     "designations_per_object": (jobs.designations_per_object, N.DESIGNATIONS_PER_OBJECT_SQL),
+    "alias_graph_components": (jobs.alias_graph_components, N.ALIAS_GRAPH_COMPONENTS_SQL),
     "build_station_light_curves": (jobs.build_station_light_curves,
                                    C.BUILD_STATION_LIGHT_CURVES_SQL),
     "attach_ephemerides": (jobs.attach_ephemerides, C.ATTACH_EPHEMERIDES_SQL),
@@ -111,7 +112,7 @@ ORDERED = {"station_multiplicity_histogram", "top_observed_objects"}
 # Queries that never look a designation up. The odd tables map one alias to
 # two names, which must stop every query that resolves names.
 WITHOUT_NAMES = {
-    "distinct_designations", "alias_conflicts", "prepare_partner_curves",
+    "distinct_designations", "alias_conflicts", "alias_graph_components", "prepare_partner_curves",
     "partner_position_offsets", "misaligned_partner_curves", "partner_without_ephemerides",
     "validate_detections", "unknown_station_detections", "duplicate_detections",
     "exposure_object_counts", "near_duplicate_detections", "nightly_station_counts",
