@@ -235,25 +235,3 @@ def upsert_merged_curves(spark: SparkSession, merged: DataFrame, new_rows: DataF
     (fresh.select("file_name").distinct()
      .write.mode("append").parquet(ledger_path))
     return spark.read.parquet(out_path)
-
-
-def judged_lines(lines: DataFrame) -> DataFrame:
-    """Every delivered line with its kind, token count, reason and parsed values."""
-    return classify_lines(lines)
-
-
-__all__ = [
-    "EPHEMERIS_COLUMNS",
-    "PipelineOutputs",
-    "attach_ephemerides_stage",
-    "build_merged_light_curves",
-    "build_station_light_curves",
-    "first_good_deliveries",
-    "ingest_catalog",
-    "judged_lines",
-    "merge_surveys",
-    "prepare_partner_curves",
-    "resolve_names",
-    "upsert_merged_curves",
-    "validate_detections",
-]

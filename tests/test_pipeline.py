@@ -11,6 +11,7 @@ from conftest import tables
 from curvefold.codebook import MERGED_COLUMNS
 from curvefold.plans import pipeline as P
 from curvefold.plans.catalogue import Catalogue
+from curvefold.sources.catalog_text import classify_lines
 
 
 def _rows(df):
@@ -69,7 +70,7 @@ def test_ingest_writes_detections_and_quarantine(spark, cat, scratch):
     out, bad = os.path.join(scratch, "det"), os.path.join(scratch, "bad")
     got = P.ingest_catalog(spark, cat.catalog_lines, out, bad)
     quarantined = spark.read.parquet(bad)
-    judged = P.judged_lines(cat.catalog_lines)
+    judged = classify_lines(cat.catalog_lines)
     assert got.count() == judged.where(F.col("kind") == "good").count()
     assert quarantined.count() == judged.where(F.col("kind") == "bad").count()
     with pytest.raises(Exception):
