@@ -142,18 +142,17 @@ HOT_CURVE_MIN_POINTS = 1_000_000
 
 
 def hot_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
-               share: float = 0.001, min_points: int = HOT_CURVE_MIN_POINTS) -> DataFrame:
-    """Keys whose curve holds at least ``share`` of all points and ``min_points``.
+               min_points: int = HOT_CURVE_MIN_POINTS) -> DataFrame | None:
+    """Keys whose curve holds at least ``min_points`` points, or None if none does.
 
-    At most ``1 / share`` keys can each hold that share, so the result has a
-    proven size bound and may be broadcast. Counting is a partial
-    aggregation, so even the busiest key collapses map-side; the total is
-    one number read back from the counts.
+    Counting is a partial aggregation, so even the busiest key collapses
+    map-side. There are at most (all points / ``min_points``) such keys; the
+    list is joined plainly, and adaptive execution broadcasts it only after
+    measuring it.
     """
     sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).collect()[0][0] or 0
-    limit = max(float(min_points), share * total)
-    return sizes.where(F.col("_n") >= F.lit(limit)).select(*keys)
+    hot = sizes.where(F.col("_n") >= F.lit(min_points)).select(*keys)
+    return hot if hot.limit(1).count() else None
 
 
 def _collect_sorted(points: DataFrame, keys: Sequence[str], point) -> DataFrame:
@@ -169,8 +168,8 @@ def collect_light_curves(points: DataFrame, keys: Sequence[str] = ("name", "stat
     sorted (by the columns in order, nulls first), and each array is a field
     of the sorted structs, so arrays stay aligned and nulls stay in place.
 
-    Keys listed in ``hot`` (see :func:`hot_curves`; its size must be
-    bounded) are built in two levels so no single task sorts a huge curve:
+    Keys listed in ``hot`` (see :func:`hot_curves`) are built in two levels
+    so no single task sorts a huge curve:
     points are first collected and sorted per ``chunk_days``-long slice of
     ``cjd_obs`` in parallel, then the sorted slices are concatenated in time
     order. Because the slice index rises with ``cjd_obs``, the result is the
@@ -180,7 +179,7 @@ def collect_light_curves(points: DataFrame, keys: Sequence[str] = ("name", "stat
     if hot is None:
         grouped = _collect_sorted(points, keys, point)
     else:
-        marked = F.broadcast(hot.select(*keys).distinct())
+        marked = hot.select(*keys).distinct()
         cold = _collect_sorted(points.join(marked, on=list(keys), how="left_anti"), keys, point)
         slices = (points.join(marked, on=list(keys), how="left_semi")
                   .withColumn("_slice", F.floor(F.col("cjd_obs") / F.lit(chunk_days))))
@@ -203,7 +202,7 @@ def build_station_light_curves(named: DataFrame, partner: DataFrame,
     Flat plan: named detections at the primary stations, semi-joined with
     the partner's names, optionally left-joined to ephemerides on the exact
     JD of each point, then one grouping (two levels for the few curves that
-    hold a large share of all points; ``hot_options`` are passed to
+    hold a million points or more; ``hot_options`` are passed to
     :func:`hot_curves`). ``named`` is counted first, which is a metadata read
     when it comes straight from Parquet. Columns: ``name, station``, the 12 curve arrays, and
     the 10 ephemeris arrays when ``ephemerides`` is given.
@@ -216,11 +215,31 @@ def build_station_light_curves(named: DataFrame, partner: DataFrame,
     hot = None
     if named.count() >= options.get("min_points", HOT_CURVE_MIN_POINTS):
         hot = hot_curves(points, **options)
-    columns = list(CURVE_COLUMNS)
-    if ephemerides is not None:
-        points = join_point_ephemerides(points, ephemerides, on_conflict)
-        columns += list(EPHEMERIS_COLUMNS)
-    return collect_light_curves(points, ("name", "station"), columns, hot=hot)
+    if ephemerides is None:
+        return collect_light_curves(points, ("name", "station"), CURVE_COLUMNS, hot=hot)
+    return curves_with_ephemerides(points, ephemerides, on_conflict, hot)
+
+
+def curves_with_ephemerides(points: DataFrame, ephemerides: DataFrame,
+                            on_conflict: str = "fail", hot: DataFrame | None = None
+                            ) -> DataFrame:
+    """Light curves with ephemeris arrays from flat points, joined before grouping.
+
+    When no curve is busy and the session lets a join reuse a partitioning
+    on a subset of its keys (``spark.sql.requireAllClusterKeysForCoPartition``
+    false), both sides are hash-partitioned on (name, station) once: the
+    exact-JD join and the grouping then need no further exchange, so the
+    points are shuffled once instead of twice. Otherwise the join spreads
+    points on (name, station, JD), which also spreads a busy curve.
+    """
+    conf = points.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition",
+                                        "true")
+    if hot is None and conf.lower() == "false":
+        points = points.repartition("name", "station")
+        ephemerides = ephemerides.repartition("name", "station")
+    joined = join_point_ephemerides(points, ephemerides, on_conflict)
+    return collect_light_curves(joined, ("name", "station"),
+                                list(CURVE_COLUMNS) + list(EPHEMERIS_COLUMNS), hot=hot)
 
 
 def prepare_partner_curves(partner: DataFrame, station: str = PARTNER_STATION,

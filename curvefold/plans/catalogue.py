@@ -92,11 +92,11 @@ class Catalogue:
 
     @cached_property
     def hot_curves(self) -> DataFrame | None:
-        """The few (name, station) curves holding a large share of all points.
+        """The (name, station) curves with at least a million points, or None.
 
-        None when the catalogue has fewer rows than a busy curve needs (its
-        row count comes from Parquet metadata), so small catalogues keep the
-        plain single grouping.
+        None also when the catalogue has fewer rows than a busy curve needs
+        (its row count comes from Parquet metadata), so small catalogues keep
+        the plain single grouping.
         """
         if self.detections.count() < C.HOT_CURVE_MIN_POINTS:
             return None
@@ -109,11 +109,8 @@ class Catalogue:
 
     @cached_property
     def station_curves_with_ephemerides(self) -> DataFrame:
-        from curvefold.codebook import CURVE_COLUMNS, EPHEMERIS_COLUMNS
-
-        return C.collect_light_curves(self.station_points_with_ephemerides,
-                                      columns=list(CURVE_COLUMNS) + list(EPHEMERIS_COLUMNS),
-                                      hot=self.hot_curves)
+        return C.curves_with_ephemerides(self.station_points, self.ephemerides,
+                                         self.on_conflict, self.hot_curves)
 
     @cached_property
     def prepared_partner(self) -> DataFrame:

@@ -134,16 +134,17 @@ def test_two_level_build_of_busy_curves_equals_one_sort(spark, cat):
     points = cat.station_points_with_ephemerides
     columns = list(MERGED_COLUMNS)
     plain = C.collect_light_curves(points, columns=columns)
-    every_key_hot = C.hot_curves(points, share=0.0, min_points=1)
+    every_key_hot = C.hot_curves(points, min_points=1)
     chunked = C.collect_light_curves(points, columns=columns, hot=every_key_hot, chunk_days=7.0)
     cols = ["name", "station", *columns]
     assert sorted(map(tuple, chunked.select(*cols).collect())) == \
         sorted(map(tuple, plain.select(*cols).collect()))
-    busiest = C.hot_curves(points, share=0.05, min_points=1).collect()
-    assert 0 < len(busiest) <= 20
+    busiest = C.hot_curves(points, min_points=100).collect()
+    assert 0 < len(busiest) < len(plain.collect())
+    assert C.hot_curves(points, min_points=10 ** 9) is None
     forced = C.build_station_light_curves(cat.named, cat.partner, cat.ephemerides,
                                           on_conflict="null",
-                                          hot_options={"share": 0.0, "min_points": 1})
+                                          hot_options={"min_points": 1})
     assert sorted(map(tuple, forced.select(*cols).collect())) == \
         sorted(map(tuple, plain.select(*cols).collect()))
 
@@ -152,3 +153,13 @@ def test_flat_positions_equal_exploded_arrays(cat):
     flat = M.flatten_merged_points(cat.station_points_with_ephemerides, cat.prepared_partner)
     exploded = M.flatten_merged_curves(cat.merged)
     assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, exploded.collect()))
+
+
+def test_curves_with_ephemerides_shuffle_points_once(spark, cat):
+    import re
+
+    curves = C.curves_with_ephemerides(cat.station_points, cat.ephemerides, "null")
+    plan = curves._jdf.queryExecution().executedPlan().toString()
+    on_name_station = re.findall(r"Exchange hashpartitioning\(name#\d+, station#\d+, \d+\)", plan)
+    with_jd = re.findall(r"Exchange hashpartitioning\(name#\d+, station#\d+, c?jd_obs#\d+", plan)
+    assert len(on_name_station) == 2 and not any("cjd_obs" in x for x in with_jd)
