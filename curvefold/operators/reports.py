@@ -89,16 +89,19 @@ def merged_observations_per_station(points: DataFrame) -> DataFrame:
 
 
 def coverage_report(points: DataFrame, objects: DataFrame) -> DataFrame:
-    """Objects and points per station, plus an ``ALL`` row: ``station, objects, points``."""
+    """Objects and points per station, plus an ``ALL`` row: ``station, objects, points``.
+
+    One grouping by (object, station) of the points and object markers feeds
+    both the per-station rows and the overall row.
+    """
     spark = points.sparkSession
-    per_obj_station = points.groupBy("name", "station").agg(F.count(F.lit(1)).alias("_n"))
-    per_station = per_obj_station.groupBy("station").agg(
-        F.count(F.lit(1)).alias("objects"), F.sum("_n").alias("points"))
-    stations = _with_all_stations(spark, per_station.where(F.col("station").isNotNull()),
-                                  STATION_ORDER, ["objects", "points"])
-    per_name = (per_obj_station.groupBy("name").agg(F.sum("_n").alias("_p"))
-                .unionByName(objects.select("name", F.lit(0).cast("bigint").alias("_p")))
-                .groupBy("name").agg(F.sum("_p").alias("_p")))
+    per_obj_station = _with_objects(points, objects).groupBy("name", "station").agg(
+        F.count_if("_pt").alias("_n"))
+    per_station = (per_obj_station.where(F.col("station").isNotNull())
+                   .groupBy("station").agg(F.count(F.lit(1)).alias("objects"),
+                                           F.sum("_n").alias("points")))
+    stations = _with_all_stations(spark, per_station, STATION_ORDER, ["objects", "points"])
+    per_name = per_obj_station.groupBy("name").agg(F.sum("_n").alias("_p"))
     totals = per_name.agg(
         F.count(F.lit(1)).cast("bigint").alias("objects"),
         F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("points"),
