@@ -84,3 +84,16 @@ def test_validation_splits_clean_and_quarantined_rows(spark, cat, scratch):
     assert spark.read.parquet(bad).where("reason is null").count() == 0
     assert spark.read.parquet(clean).count() + spark.read.parquet(bad).count() == \
         cat.detections.count()
+
+
+def test_station_datasets_are_read_by_partition_pruning(spark, cat, scratch):
+    from curvefold.sources import read_station_datasets, write_per_station
+
+    root = os.path.join(scratch, "curves")
+    write_per_station(cat.station_curves, root)
+    datasets = read_station_datasets(spark, root, ["T05", "M22"])
+    plan = datasets["T05"]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(station" in plan and "T05" in plan
+    got = {r.station for r in datasets["T05"].select("station").distinct().collect()}
+    assert got == {"T05"}
+    assert datasets["M22"].count() == cat.station_curves.where("station = 'M22'").count()
