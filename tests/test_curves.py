@@ -163,3 +163,29 @@ def test_curves_with_ephemerides_shuffle_points_once(spark, cat):
     on_name_station = re.findall(r"Exchange hashpartitioning\(name#\d+, station#\d+, \d+\)", plan)
     with_jd = re.findall(r"Exchange hashpartitioning\(name#\d+, station#\d+, c?jd_obs#\d+", plan)
     assert len(on_name_station) == 2 and not any("cjd_obs" in x for x in with_jd)
+
+
+def test_merge_conserves_points_on_random_curves(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    curve = st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from(["T05", "W68", "I41"]),
+                      st.lists(st.floats(0, 10, allow_nan=False), min_size=0, max_size=4))
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(curve, min_size=1, max_size=12))
+    def check(curves):
+        rows = [(n, s, jd, [s] * len(jd)) for n, s, jd in curves]
+        df = spark.createDataFrame(
+            rows, "name string, station string, cjd_obs array<double>, ciauobs array<string>")
+        merged = M.merge_light_curves([df], ["cjd_obs", "ciauobs"]).collect()
+        assert sorted(r.name for r in merged) == sorted({n for n, _, _ in curves})
+        for r in merged:
+            assert len(r.cjd_obs) == len(r.ciauobs)
+            want = sorted(x for n, _, jd in curves if n == r.name for x in jd)
+            assert sorted(r.cjd_obs) == want
+            order = ["T05", "W68", "I41"]
+            ranks = [order.index(s) for s in r.ciauobs]
+            assert ranks == sorted(ranks)
+
+    check()
