@@ -25,6 +25,7 @@ TEXT = "page_id bigint, url string, text string, n_chars bigint"
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMED = re.compile(r"""(?:class|id|role|aria-hidden|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+_CLASS = re.compile(r"""\sclass\s*=\s*["']?([^"'>]*)""", re.I)
 _SPACE = re.compile(r"\s+")
 
 # Their text is never shown or is no prose.
@@ -63,7 +64,7 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
     never closed end with the element around them.
     """
     out: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, bool]] = []  # tag, and whether it is left out
+    stack: list[tuple[str, str, bool]] = []  # tag, label in the path, and whether it is left out
     words: list[str] = []
     at, off, article = 0, 0, 0
 
@@ -71,11 +72,11 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
         text = _SPACE.sub(" ", unescape("".join(words))).strip()
         words.clear()
         if text:
-            out.append(("/".join(t for t, _ in stack if t in BLOCKS), text, article > 0))
+            out.append(("/".join(label for _, label, _ in stack if label), text, article > 0))
 
     def close(depth: int) -> None:
         nonlocal off, article
-        for tag, skipped in stack[depth:]:
+        for tag, _, skipped in stack[depth:]:
             off -= skipped
             article -= tag in ("article", "main")
         del stack[depth:]
@@ -109,7 +110,9 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
                 if stack[i][0] in BLOCKS:
                     break
             skipped = _surrounds(tag, m[3], article > 0)
-            stack.append((tag, skipped))
+            name = _CLASS.search(m[3]) if tag not in ("article", "main") else None
+            label = "" if tag not in BLOCKS else f"{tag}.{name[1].replace('/', ' ')}" if name else tag
+            stack.append((tag, label, skipped))
             off += skipped
             article += tag in ("article", "main")
     end_block()
@@ -130,20 +133,28 @@ def path_scores(found: list[tuple[str, str, bool]]) -> np.ndarray:
     return smooth[0] * smooth[1]
 
 
+def _container(path: str) -> str:
+    """What holds a content path's neighbours: its article, or else its parent."""
+    labels = path.split("/")
+    named = [i for i, x in enumerate(labels) if x in ("article", "main")]
+    return "/".join(labels[:named[-1] + 1] if named else labels[:-1] or labels)
+
+
 def main_text(html: str) -> str:
     """The article of a page, blocks joined by an empty line.
 
-    An element that calls itself the article is trusted: its blocks are the
-    content. Elsewhere blocks count whose path scores above the page's spread.
+    The paths that score above the page's spread are content, and so is what
+    stands beside them in the same element, such as titles and short lines.
     """
     found = blocks(html)
     if not found:
         return ""
-    content = np.array([inside for _, _, inside in found])
-    if not content.any():
-        scores = path_scores(found)
-        content = scores >= min(scores.std(), scores.max())
-    return "\n\n".join(text for (_, text, _), keep in zip(found, content) if keep)
+    scores = path_scores(found)
+    level = min(scores.std(), scores.max())
+    chosen = [b for b, score in zip(found, scores) if score >= level]
+    inside = any(article for _, _, article in chosen)
+    holders = tuple(_container(p) + "/" for p, _, article in chosen if article == inside)
+    return "\n\n".join(text for path, text, _ in found if f"{path}/".startswith(holders))
 
 
 def extract(pages: DataFrame) -> DataFrame:

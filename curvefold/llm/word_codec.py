@@ -38,9 +38,9 @@ class WordMemory:
 
     @classmethod
     @lru_cache(4)
-    def at(cls, path: str) -> WordMemory:
-        """The worker's codec for ``path``, with the words it already knows."""
-        return cls(path)
+    def at(cls, *settings: str) -> WordMemory:
+        """The worker's own instance, with the words it already knows."""
+        return cls(*settings)
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
         raise NotImplementedError
