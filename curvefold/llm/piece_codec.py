@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -206,10 +206,9 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def encoding_summary(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Per chunk of a document: its place among the document's ids, their
-    number and checksum, and length and checksum of the text they decode to."""
-    short = decode_documents(encoded, model_path).select(
+    """Per chunk of a document: number and checksum of its ids, and length and
+    checksum of the text they decode to."""
+    return decode_documents(encoded, model_path).select(
         "doc_id", "chunk", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"), F.char_length("text").cast("bigint").alias("n_chars"),
-        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
-    return short
+        F.crc32("text").alias("text_crc32"))

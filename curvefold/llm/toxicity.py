@@ -155,3 +155,14 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
             yield batch.drop_columns(["text"]).append_column("score", pa.array(scores))
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, score double")
+
+
+def drop_toxic(documents: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The documents, in the same columns, whose texts score below ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordFeatures.at()
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(model.score(*memory.encode(batch.column("text"))) < least))
+
+    return documents.mapInArrow(run, documents.schema)
