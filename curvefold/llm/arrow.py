@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 # Text handled at once inside a task. Bounds a task's memory whatever the
 # number of rows in an Arrow batch; a single longer text is taken whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
