@@ -13,6 +13,7 @@ no comparison, so a large group of copies costs little more than its size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -105,6 +106,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "fingerprint", "signature", "bands"])
 
 
+@lru_cache
 def least_agreement(compared: int, threshold: float = THRESHOLD / 100, miss: float = MISS) -> int:
     """Fewest equal values among ``compared`` that leave a chance of ``miss``.
 
