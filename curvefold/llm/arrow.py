@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 # Text handled at once inside a task. Bounds a task's memory whatever the
 # number of rows in an Arrow batch; a single longer text is taken whole.
 SLICE_BYTES = 4 << 20
+# For encoding word by word, which gains from seeing words again.
+WORD_SLICE_BYTES = 16 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -39,6 +41,11 @@ def string_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The strings of an array; much faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, one range after another."""
     ends = np.cumsum(lengths)

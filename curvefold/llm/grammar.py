@@ -44,14 +44,13 @@ def _frequent_pairs(codes: np.ndarray, most: int) -> np.ndarray:
 def _replace(symbols: np.ndarray, codes: np.ndarray, pairs: np.ndarray,
              first: int) -> np.ndarray:
     """Replace the chosen pairs; ``pairs[k]`` becomes symbol ``first + k``."""
-    slot = np.zeros(1 << 20, bool)
-    slot[(pairs * np.uint32(2654435761)) >> np.uint32(12)] = True
-    at = np.flatnonzero(slot[(codes * np.uint32(2654435761)) >> np.uint32(12)])
-    order = np.argsort(pairs)
-    place = np.minimum(np.searchsorted(pairs[order], codes[at]), len(pairs) - 1)
-    rank = order[place]
-    hit = pairs[rank] == codes[at]
-    at, rank = at[hit], rank[hit]
+    # A table by hash; of pairs that share a slot only the best is found.
+    slot = np.full(1 << 18, -1, np.int16)
+    slot[((pairs * np.uint32(2654435761)) >> np.uint32(14))[::-1]] = np.arange(len(pairs))[::-1]
+    rank = slot[(codes * np.uint32(2654435761)) >> np.uint32(14)]
+    at = np.flatnonzero(rank >= 0)
+    at = at[pairs[rank[at]] == codes[at]]
+    rank = rank[at].astype(np.int32)
     # Of overlapping pairs the better rank stays; in a run of one pair, every other.
     while len(at):
         close = at[1:] - at[:-1] == 1

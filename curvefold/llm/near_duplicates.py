@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.llm.arrow import ranges, text_slices
+from curvefold.llm.arrow import ranges, strings, text_slices
 from curvefold.llm.components import connected_components
 from curvefold.llm.id_filter import id_filter, may_hold
 from curvefold.session import scratch_path
@@ -60,7 +60,7 @@ def shingle_sets(texts: pa.Array, words_each: int = SHINGLE_WORDS) -> list[np.nd
     filled = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     bounds = np.concatenate([[0], np.cumsum(filled)])[bounds]
     coded = pc.dictionary_encode(flat.filter(pa.array(filled)))
-    known = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    known = np.array([xxhash.xxh3_64_intdigest(w) for w in strings(coded.dictionary)], np.uint64)
     words = known[coded.indices.to_numpy()] if len(known) else known
     rolled = words.copy()
     for k in range(1, words_each):

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.llm.arrow import text_slices
+from curvefold.llm.arrow import WORD_SLICE_BYTES, text_slices
 from curvefold.llm.word_codec import WordCodec
 from curvefold.session import scratch_path
 
@@ -46,7 +46,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = WordCodec.at(tokenizer_path)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=WORD_SLICE_BYTES):
             ids, bounds = codec.encode(batch.column("text"))
             rows = []
             for row in range(batch.num_rows):

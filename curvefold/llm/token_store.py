@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curvefold.llm.arrow import text_slices
+from curvefold.llm.arrow import WORD_SLICE_BYTES, text_slices
 from curvefold.llm.grammar import Grammar, compress, expand
 from curvefold.llm.word_codec import WordCodec
 
@@ -66,7 +66,7 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: i
         vocabulary = codec.tokenizer.get_vocab_size(with_added_tokens=True)
         shard, block, held = TaskContext.get().partitionId(), 0, 0
         docs, lengths, ids = [], [], []
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=WORD_SLICE_BYTES):
             own, bounds = codec.encode(batch.column("text"))
             sizes = np.diff(bounds) + 1
             spaced = np.full(int(sizes.sum()), end_id, np.int32)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.llm.arrow import text_slices
+from curvefold.llm.arrow import WORD_SLICE_BYTES, text_slices
 from curvefold.llm.word_codec import WordMemory
 
 # Most texts that training looks at.
@@ -117,7 +117,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     memory = WordFeatures.at()
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=WORD_SLICE_BYTES):
         found, bounds = memory.encode(batch.column("text"))
         own = [np.unique(found[a:b]).astype("<i4").tobytes() for a, b in zip(bounds, bounds[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(own, pa.binary())], ["toxic", "features"])
@@ -150,7 +150,7 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordFeatures.at()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=WORD_SLICE_BYTES):
             scores = model.score(*memory.encode(batch.column("text")))
             yield batch.drop_columns(["text"]).append_column("score", pa.array(scores))
 
@@ -162,7 +162,7 @@ def drop_toxic(documents: DataFrame, model: Model, least: float = 0.5) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordFeatures.at()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=WORD_SLICE_BYTES):
             yield batch.filter(pa.array(model.score(*memory.encode(batch.column("text"))) < least))
 
     return documents.mapInArrow(run, documents.schema)

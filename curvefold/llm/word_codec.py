@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curvefold.llm.arrow import ranges
+from curvefold.llm.arrow import ranges, strings
 
 # Distinct words kept per worker; beyond it the memory starts afresh.
 KEPT_WORDS = 1_000_000
@@ -72,13 +72,14 @@ class WordMemory:
         split = self._split(pc.fill_null(texts, ""))
         bounds = split.offsets.to_numpy().astype(np.int64)
         coded = pc.dictionary_encode(split.flatten())
-        words = coded.dictionary.to_pylist()
+        words = strings(coded.dictionary)
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.known]
-        if new:
-            self._learn(new)
-        row_of = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        row_of = list(map(self.known.get, words))
+        if None in row_of:
+            self._learn([w for w, row in zip(words, row_of) if row is None])
+            row_of = list(map(self.known.get, words))
+        row_of = np.array(row_of, np.int64)
         rows = row_of[coded.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
         lengths = self.lengths[rows]
         ids = self.pool[ranges(self.starts[rows], lengths)]
