@@ -7,18 +7,20 @@ asking what a rule alone removes, never reads the texts again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
 
-# Rules by name, in the order of their bits; each says when a document fails.
+# Rules by name, in the order of their bits; each says when measurements fail.
 RULES = {
-    "few_words": "n_words < 20",
-    "repeated_windows": "100 * n_repeat_words > 30 * n_words",
-    "many_symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "2 * n_dup_lines > n_lines",
-    "shouting": "10 * n_marks > 3 * n_words",
+    "few_words": lambda m: m["n_words"] < 20,
+    "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "many_symbols": lambda m: 10 * m["n_symbols"] > 3 * m["n_words"],
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+    "shouting": lambda m: 10 * m["n_marks"] > 3 * m["n_words"],
 }
 BASE = ("few_words", "repeated_windows")
 # What each version of the policy rejects.
@@ -35,7 +37,7 @@ def mask(version: int) -> int:
 
 
 def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
+    """``body(value)`` with ``value`` computed once, wherever Spark moves it."""
     return F.transform(F.array(value), body)[0]
 
 
@@ -57,43 +59,43 @@ def _repeated_words(words: Column) -> Column:
         F.size(F.array_distinct(h)) < F.size(h), covered(h))), F.lit(0))
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """What the rules need to know of every whole text (null: no words).
-
-    Words are runs of anything but ASCII white space. Keeps the columns of
-    ``documents`` and adds ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_lines``, ``n_dup_lines``, ``n_marks`` and ``n_repeat_words``.
-    """
-    text = F.coalesce("text", F.lit(""))
+def _measured(text: Column) -> Column:
+    """What the rules need to know of a text. Words are runs of anything but
+    ASCII white space."""
     words = F.array_remove(F.split(text, r"[ \t-\r]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    return (documents.withColumn("_words", words).withColumn("_lines", lines)
-            .withColumns({
-                "n_words": F.size("_words"), "word_chars": F.char_length(F.array_join("_words", "")),
-                "n_symbols": F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", F.lit(""))),
-                "n_lines": F.size("_lines"), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-                "n_marks": F.char_length(F.regexp_replace(text, r"[^!]+", F.lit(""))),
-                "n_repeat_words": _repeated_words(F.col("_words")),
-            }).drop("_words", "_lines"))
+    return _let(words, lambda w: _let(lines, lambda x: F.struct(
+        F.size(w).alias("n_words"), F.char_length(F.array_join(w, "")).alias("word_chars"),
+        F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", F.lit(""))).alias("n_symbols"),
+        F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
+        F.char_length(F.regexp_replace(text, r"[^!]+", F.lit(""))).alias("n_marks"),
+        _repeated_words(w).alias("n_repeat_words"))))
+
+
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_marks", "n_repeat_words")
 
 
 def ledger(documents: DataFrame) -> DataFrame:
-    """Measurements and ``failures``, the bits of the rules a document fails."""
-    failed = [F.when(F.expr(test), F.lit(bit(rule))).otherwise(F.lit(0)) for rule, test in RULES.items()]
-    total = failed[0]
-    for f in failed[1:]:
-        total = total.bitwiseOR(f)
-    return measure(documents).withColumn("failures", total)
+    """Every document with its measurements and failure bits.
+
+    Adds ``ledger``, a struct of ``MEASURES`` and ``failures``, the bits of the
+    rules that the whole text fails. A null text has no words.
+    """
+    def entry(m: Column) -> Column:
+        failed = [F.when(test(m), F.lit(bit(rule))).otherwise(F.lit(0)) for rule, test in RULES.items()]
+        return F.struct(*(m[c].alias(c) for c in MEASURES), reduce(Column.bitwiseOR, failed).alias("failures"))
+
+    return documents.withColumn("ledger", _let(_measured(F.coalesce("text", F.lit(""))), entry))
 
 
 def apply_policy(marked: DataFrame, version: int) -> DataFrame:
     """Adds ``kept``: whether the policy finds no failure in the ledger."""
-    return marked.withColumn("kept", F.col("failures").bitwiseAND(F.lit(mask(version))) == 0)
+    return marked.withColumn("kept", F.col("ledger.failures").bitwiseAND(F.lit(mask(version))) == 0)
 
 
 def ablation(marked: DataFrame, version: int) -> DataFrame:
     """Per rule of a policy: documents that fail it, and those only it removes."""
-    seen = F.col("failures").bitwiseAND(F.lit(mask(version)))
+    seen = F.col("ledger.failures").bitwiseAND(F.lit(mask(version)))
     counts = marked.groupBy(seen.alias("bits")).agg(F.count("*").alias("n"))
     rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(bit(r)).alias("bit")) for r in POLICIES[version]])
     return (counts.select("bits", "n", F.inline(rules)).groupBy("rule").agg(

@@ -41,8 +41,8 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "documents").select("doc_id", "text")), QUALITY_POLICY)
     base = sum(map(quality.bit, quality.BASE))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return marked.select("doc_id", *(F.col(c).cast("bigint").alias(c) for c in counts),
-                         (F.col("failures").bitwiseAND(F.lit(base)) != 0).alias("base_failed"), "kept", "failures")
+    return marked.select("doc_id", *(F.col(f"ledger.{c}").cast("bigint").alias(c) for c in counts),
+                         (F.col("ledger.failures").bitwiseAND(F.lit(base)) != 0).alias("base_failed"), "kept", "ledger.failures")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
