@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 # number of rows in an Arrow batch; a single longer text is taken whole.
 SLICE_BYTES = 4 << 20
 # For encoding word by word, which gains from seeing words again.
-WORD_SLICE_BYTES = 16 << 20
+WORD_SLICE_BYTES = 8 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",

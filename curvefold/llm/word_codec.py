@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from curvefold.llm.arrow import ranges, strings
 
 # Distinct words kept per worker; beyond it the memory starts afresh.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 600_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -37,7 +37,7 @@ class WordMemory:
         self._forget()
 
     @classmethod
-    @lru_cache(4)
+    @lru_cache(1)
     def at(cls, *settings: str) -> WordMemory:
         """The worker's own instance, with the words it already knows."""
         return cls(*settings)
