@@ -65,9 +65,11 @@ class PieceCodec(WordMemory):
         return pc.split_pattern(pc.replace_substring_regex(texts, "([^▁])▁", rf"\1{mark}▁"), mark)
 
     def _word_ids(self, words: list[str]) -> list[list[int]]:
-        # The model puts a space before every text; after a line end it can be cut off again.
-        ids = self.model.encode([w[1:] if w[:1] == "▁" else "\n" + w for w in words])
-        return [i if w[:1] == "▁" else i[2:] for w, i in zip(words, ids)]
+        # The model puts a space before every text that isn't empty; with a line
+        # end after it, both can be cut off again.
+        spaced = [w[:1] == "▁" and len(w) > 1 for w in words]
+        ids = self.model.encode([w[1:] if s else "\n" + w for w, s in zip(words, spaced)])
+        return [i if s else i[2:] for i, s in zip(ids, spaced)]
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts and where each text's ids start (and the last end)."""
