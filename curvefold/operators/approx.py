@@ -8,71 +8,26 @@ from pyspark.sql import functions as F
 from curvefold.operators.reports import PRIMARY_STATIONS, _with_all_stations
 
 
-def approx_distinct_objects_per_station(station_rows: DataFrame, rsd: float = 0.005,
-                                        exact_below: int = 1000) -> DataFrame:
+def approx_distinct_objects_per_station(station_rows: DataFrame, log_entries: int = 16) -> DataFrame:
     """Distinct objects per primary station: ``station, n_objects``.
 
-    Each task ships one HyperLogLog sketch per station (kilobytes), however
-    many objects it saw, instead of its distinct (station, name) pairs; the
-    relative standard error is ``rsd``. Stations whose estimate is below
-    ``exact_below`` are then counted exactly over their own rows only, so
-    small counts are exact. The per-station estimates (one row per station
-    of the code book) are read back to decide which stations need that.
+    Each task ships one theta sketch per station, however many objects it saw.
+    Counts are exact while a station has fewer objects than the sketch has
+    entries (2 to the power ``log_entries``), and within about half a percent
+    beyond.
     """
-    spark = station_rows.sparkSession
-    est = station_rows.groupBy("station").agg(
-        F.approx_count_distinct("name", rsd).alias("n_objects"))
-    small = [r.station for r in est.collect() if r.n_objects < exact_below]
-    if small:
-        exact = (station_rows.where(F.col("station").isin(*small))
-                 .select("station", "name").distinct()
-                 .groupBy("station").agg(F.count(F.lit(1)).alias("n_objects")))
-        est = est.where(~F.col("station").isin(*small)).unionByName(exact)
-    return _with_all_stations(spark, est, PRIMARY_STATIONS, ["n_objects"])
+    counts = station_rows.groupBy("station").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("name", log_entries)).alias("n_objects"))
+    return _with_all_stations(station_rows.sparkSession, counts, PRIMARY_STATIONS, ["n_objects"])
 
 
-def approx_heavy_designations(detections: DataFrame, share: float = 0.01,
-                              slack: float = 0.9) -> DataFrame:
+def approx_heavy_designations(detections: DataFrame, share: float = 0.01) -> DataFrame:
     """Designations holding at least ``share`` of all rows: ``kast, n_rows, n_share``.
 
-    A two-pass heavy-hitter search that never shuffles one row per
-    designation. Pass one: every partition counts its own designations and
-    emits only those above ``slack * share`` of its rows. A designation above that share of all rows must be above it in
-    at least one partition, so no heavy one is missed. Pass two counts the
-    (few) candidates exactly with a semi-join and keeps those reaching
-    ``share`` of all rows, so the counts are exact. The total is a count
-    of non-null designations.
+    Counts are exact; null designations count neither here nor in the total.
     """
-    import math
-
-    from pyspark.sql import types as T
-
-    threshold = slack * share
-    schema = T.StructType([T.StructField("kast", T.StringType()),
-                           T.StructField("_local", T.LongType())])
-
-    def local_heavy(batches):
-        import pandas as pd
-
-        counts: dict = {}
-        rows = 0
-        for batch in batches:
-            kasts = batch["kast"].dropna()
-            rows += len(kasts)
-            for k, v in kasts.value_counts().items():
-                counts[k] = counts.get(k, 0) + int(v)
-        limit = math.ceil(threshold * rows)
-        heavy = {k: v for k, v in counts.items() if v >= max(limit, 1)}
-        yield pd.DataFrame({"kast": pd.Series(list(heavy), dtype="object"),
-                            "_local": pd.Series(list(heavy.values()), dtype="int64")})
-
-    # The per-partition counter is defined inside so it travels with the task.
-    rows = detections.where(F.col("kast").isNotNull())
-    total = rows.count()
-    summary = rows.select("kast").mapInPandas(local_heavy, schema)
-    candidates = summary.select("kast").distinct()
-    exact = (rows.join(candidates, on="kast", how="left_semi")
-             .groupBy("kast").agg(F.count(F.lit(1)).alias("n_rows")))
-    heavy = exact.where(F.col("n_rows") >= F.lit(share * total))
-    return heavy.select("kast", F.col("n_rows").cast("bigint"),
-                        (F.col("n_rows") / F.lit(float(total))).alias("n_share"))
+    counts = (detections.where(F.col("kast").isNotNull()).groupBy("kast")
+              .agg(F.count(F.lit(1)).alias("n_rows")))
+    total = detections.agg(F.count("kast")).first()[0]
+    return (counts.where(F.col("n_rows") >= F.lit(share * total))
+            .select("kast", "n_rows", (F.col("n_rows") / F.lit(float(total))).alias("n_share")))

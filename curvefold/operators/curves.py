@@ -102,7 +102,7 @@ def unique_ephemerides(ephemerides: DataFrame, on_conflict: str = "fail") -> Dat
     ``on_conflict`` decides: ``"fail"`` fails the job (checked inside the
     aggregation, not as a separate job), ``"null"`` leaves that point without
     a prediction (an ambiguous prediction is never attached), ``"first"``
-    keeps the smallest row. A key has one or two rows, so collecting its
+    keeps the smallest row (by the columns in order, nulls last). A key has one or two rows, so collecting its
     distinct rows keeps this one partial-then-final hash aggregation (a
     min/max of structs would force a sort of the whole table).
     """
@@ -121,7 +121,9 @@ def unique_ephemerides(ephemerides: DataFrame, on_conflict: str = "fail") -> Dat
     elif on_conflict == "null":
         chosen = F.when(~conflict, chosen)
     else:
-        chosen = F.array_min("_rows")
+        # A missing value comes after any other.
+        chosen = F.array_min(F.transform("_rows", lambda r: F.struct(*[
+            x for c in EPHEMERIS_COLUMNS for x in (r[c].isNull().alias(f"_no_{c}"), r[c].alias(c))])))
     return agg.select("name", "station", "jd_obs", chosen.alias("_e")).select(
         "name", "station", "jd_obs", *[F.col("_e")[c].alias(c) for c in EPHEMERIS_COLUMNS])
 
@@ -137,109 +139,54 @@ def join_point_ephemerides(points: DataFrame, ephemerides: DataFrame,
     return points.join(eph, on=["name", "station", "cjd_obs"], how="left")
 
 
-# A curve below this many points is sorted comfortably by one task.
-HOT_CURVE_MIN_POINTS = 1_000_000
-
-
-def hot_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
-               min_points: int = HOT_CURVE_MIN_POINTS) -> DataFrame | None:
-    """Keys whose curve holds at least ``min_points`` points, or None if none does.
-
-    Counting is a partial aggregation, so even the busiest key collapses
-    map-side. There are at most (all points / ``min_points``) such keys; the
-    list is joined plainly, and adaptive execution broadcasts it only after
-    measuring it.
-    """
-    sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") >= F.lit(min_points)).select(*keys)
-    return hot if hot.limit(1).count() else None
-
-
-def _collect_sorted(points: DataFrame, keys: Sequence[str], point) -> DataFrame:
-    return points.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_pts"))
-
-
 def collect_light_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
                          columns: Sequence[str] = CURVE_COLUMNS,
-                         hot: DataFrame | None = None, chunk_days: float = 30.0) -> DataFrame:
+                         slice_days: float = 180.0) -> DataFrame:
     """Group flat points into one row per key with one array per column.
 
     All columns go into one struct per point, the structs are collected and
     sorted (by the columns in order, nulls first), and each array is a field
     of the sorted structs, so arrays stay aligned and nulls stay in place.
 
-    Keys listed in ``hot`` (see :func:`hot_curves`) are built in two levels
-    so no single task sorts a huge curve:
-    points are first collected and sorted per ``chunk_days``-long slice of
-    ``cjd_obs`` in parallel, then the sorted slices are concatenated in time
-    order. Because the slice index rises with ``cjd_obs``, the result is the
-    same as one global sort. Other keys take the single grouping.
+    Points are sorted per slice of ``slice_days`` of ``cjd_obs``, and the
+    slices of a key are then put one after another. The slice rises with the
+    time, so this equals one sort of the curve, but no task sorts all points
+    of a busy object.
     """
     point = F.struct(*[F.col(c) for c in columns])
-    if hot is None:
-        grouped = _collect_sorted(points, keys, point)
-    else:
-        marked = hot.select(*keys).distinct()
-        cold = _collect_sorted(points.join(marked, on=list(keys), how="left_anti"), keys, point)
-        slices = (points.join(marked, on=list(keys), how="left_semi")
-                  .withColumn("_slice", F.floor(F.col("cjd_obs") / F.lit(chunk_days))))
-        sorted_slices = _collect_sorted(slices, [*keys, "_slice"], point)
-        whole = sorted_slices.groupBy(*keys).agg(
-            F.sort_array(F.collect_list(F.struct("_slice", "_pts"))).alias("_s"))
-        grouped = cold.unionByName(
-            whole.select(*keys, F.flatten(F.col("_s")["_pts"]).alias("_pts")))
-    return grouped.select(*keys, *[F.col("_pts")[c].alias(c) for c in columns])
+    slices = (points.groupBy(*keys, F.floor(F.col("cjd_obs") / F.lit(slice_days)).alias("_slice"))
+              .agg(F.sort_array(F.collect_list(point)).alias("_part")))
+    whole = (slices.groupBy(*keys)
+             .agg(F.sort_array(F.collect_list(F.struct("_slice", "_part"))).alias("_parts"))
+             .select(*keys, F.flatten(F.col("_parts")["_part"]).alias("_pts")))
+    return whole.select(*keys, *[F.col("_pts")[c].alias(c) for c in columns])
 
 
 def build_station_light_curves(named: DataFrame, partner: DataFrame,
                                ephemerides: DataFrame | None = None,
                                prefixes=STATION_PREFIXES,
                                strict_bands: bool = True,
-                               on_conflict: str = "fail",
-                               hot_options: dict | None = None) -> DataFrame:
+                               on_conflict: str = "fail") -> DataFrame:
     """Per-(name, station) light curves of objects the partner also has.
 
     Flat plan: named detections at the primary stations, semi-joined with
     the partner's names, optionally left-joined to ephemerides on the exact
-    JD of each point, then one grouping (two levels for the few curves that
-    hold a million points or more; ``hot_options`` are passed to
-    :func:`hot_curves`). ``named`` is counted first, which is a metadata read
-    when it comes straight from Parquet. Columns: ``name, station``, the 12 curve arrays, and
-    the 10 ephemeris arrays when ``ephemerides`` is given.
+    JD of each point, then grouped. Columns: ``name, station``, the 12 curve
+    arrays, and the 10 ephemeris arrays when ``ephemerides`` is given.
     """
     points = curve_points(crossmatch_objects(station_detections(named, prefixes), partner),
                           strict_bands)
-    options = dict(hot_options or {})
-    # No curve can hold more points than there are detections, so the search
-    # for busy curves only runs when the input could contain one.
-    hot = None
-    if named.count() >= options.get("min_points", HOT_CURVE_MIN_POINTS):
-        hot = hot_curves(points, **options)
     if ephemerides is None:
-        return collect_light_curves(points, ("name", "station"), CURVE_COLUMNS, hot=hot)
-    return curves_with_ephemerides(points, ephemerides, on_conflict, hot)
+        return collect_light_curves(points, ("name", "station"), CURVE_COLUMNS)
+    return curves_with_ephemerides(points, ephemerides, on_conflict)
 
 
 def curves_with_ephemerides(points: DataFrame, ephemerides: DataFrame,
-                            on_conflict: str = "fail", hot: DataFrame | None = None
-                            ) -> DataFrame:
-    """Light curves with ephemeris arrays from flat points, joined before grouping.
-
-    When no curve is busy and the session lets a join reuse a partitioning
-    on a subset of its keys (``spark.sql.requireAllClusterKeysForCoPartition``
-    false), both sides are hash-partitioned on (name, station) once: the
-    exact-JD join and the grouping then need no further exchange, so the
-    points are shuffled once instead of twice. Otherwise the join spreads
-    points on (name, station, JD), which also spreads a busy curve.
-    """
-    conf = points.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition",
-                                        "true")
-    if hot is None and conf.lower() == "false":
-        points = points.repartition("name", "station")
-        ephemerides = ephemerides.repartition("name", "station")
+                            on_conflict: str = "fail") -> DataFrame:
+    """Light curves with ephemeris arrays from flat points, joined before grouping."""
     joined = join_point_ephemerides(points, ephemerides, on_conflict)
     return collect_light_curves(joined, ("name", "station"),
-                                list(CURVE_COLUMNS) + list(EPHEMERIS_COLUMNS), hot=hot)
+                                list(CURVE_COLUMNS) + list(EPHEMERIS_COLUMNS))
 
 
 def prepare_partner_curves(partner: DataFrame, station: str = PARTNER_STATION,
@@ -344,12 +291,11 @@ FROM station_points GROUP BY name, station
 
 _EPHEMERIS_FIELDS = ('"RA"', '"DEC"', '"Phase"', '"Elong"', "px", "py", "pz", "vx", "vy", "vz")
 
-# One ephemeris per key; a key with two different rows gives no prediction.
-_UNIQUE_EPHEMERIDES = ("unique_eph AS (SELECT name, station, jd_obs, "
-                       + ", ".join(f"CASE WHEN count(DISTINCT ({', '.join(_EPHEMERIS_FIELDS)}))"
-                                   f" = 1 THEN any_value({f}) END AS {f}"
-                                   for f in _EPHEMERIS_FIELDS)
-                       + " FROM ephemerides GROUP BY name, station, jd_obs)")
+# One ephemeris per key: the first by its values, missing ones last.
+_UNIQUE_EPHEMERIDES = ("unique_eph AS (SELECT * FROM (SELECT *, row_number() OVER ("
+                       "PARTITION BY name, station, jd_obs ORDER BY "
+                       + ", ".join(f"{f} NULLS LAST" for f in _EPHEMERIS_FIELDS)
+                       + ") AS nth FROM ephemerides) WHERE nth = 1)")
 
 ATTACH_EPHEMERIDES_SQL = with_base(f""", {_UNIQUE_EPHEMERIDES},
 pts AS (

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.codebook import MERGED_COLUMNS, STATION_ORDER
+from curvefold.codebook import MERGED_COLUMNS, PARTNER_STATION, STATION_ORDER
 from curvefold.functions import null_array
 from curvefold.schemas import curve_element_type
 
@@ -71,6 +71,26 @@ def merge_light_curves(curves: Sequence[DataFrame],
         "name", *[F.flatten(F.col("_blocks")["_b"][c]).alias(c) for c in columns])
 
 
+def add_points(merged: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows of the objects that gain ``points``, with old and new points in order.
+
+    ``points`` are flat primary-station points with ``name`` and the merged
+    columns. Stored points, ephemerides included, are kept as they are; those of
+    the partner station stay behind all others in their own order. Objects that
+    ``merged`` lacks get a row.
+    """
+    columns = [F.col(c) for c in MERGED_COLUMNS]
+    new = points.groupBy("name").agg(F.collect_list(F.struct(*columns)).alias("_new"))
+    old = merged.select("name", F.arrays_zip(*columns).alias("_old"))
+    both = old.join(new, on="name", how="right").select(
+        "name", F.concat(F.coalesce("_old", F.slice("_new", 1, 0)), "_new").alias("_all"))
+    ranked = F.transform(F.filter("_all", lambda p: p["ciauobs"] != PARTNER_STATION),
+                         lambda p: F.struct(station_rank(p["ciauobs"]).alias("_rank"), p.alias("_p")))
+    partner = F.filter("_all", lambda p: p["ciauobs"] == PARTNER_STATION)
+    ordered = both.select("name", F.concat(F.sort_array(ranked)["_p"], partner).alias("_pts"))
+    return ordered.select("name", *[F.col("_pts")[c].alias(c) for c in MERGED_COLUMNS])
+
+
 def flatten_merged_curves(merged: DataFrame) -> DataFrame:
     """One row per point of merged light curves, for tools without arrays.
 

@@ -471,8 +471,7 @@ FROM lengths GROUP BY station
 
 EPHEMERIS_COVERAGE_SQL = with_base("""
 WITH eph AS (
-    SELECT name, station, jd_obs, CASE WHEN count(DISTINCT ("RA", "DEC", "Phase", "Elong",
-           px, py, pz, vx, vy, vz)) = 1 THEN min("RA") END AS ra_e
+    SELECT name, station, jd_obs, min("RA") AS ra_e
     FROM ephemerides GROUP BY name, station, jd_obs
 ), pts AS (
     SELECT p.name, p.station, e.ra_e

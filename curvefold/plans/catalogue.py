@@ -25,7 +25,7 @@ from curvefold.sources import read_table
 class Catalogue:
     """The tables of one catalogue release and the plans derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, on_conflict: str = "null",
+    def __init__(self, spark: SparkSession, root: str, on_conflict: str = "first",
                  strict_names: bool = True):
         self.spark = spark
         self.root = root
@@ -90,27 +90,15 @@ class Catalogue:
         return C.join_point_ephemerides(self.station_points, self.ephemerides,
                                         self.on_conflict)
 
-    @cached_property
-    def hot_curves(self) -> DataFrame | None:
-        """The (name, station) curves with at least a million points, or None.
-
-        None also when the catalogue has fewer rows than a busy curve needs
-        (its row count comes from Parquet metadata), so small catalogues keep
-        the plain single grouping.
-        """
-        if self.detections.count() < C.HOT_CURVE_MIN_POINTS:
-            return None
-        return C.hot_curves(self.station_points)
-
     @cached_property
     def station_curves(self) -> DataFrame:
         """Per-(name, station) light curves, without ephemerides."""
-        return C.collect_light_curves(self.station_points, hot=self.hot_curves)
+        return C.collect_light_curves(self.station_points)
 
     @cached_property
     def station_curves_with_ephemerides(self) -> DataFrame:
         return C.curves_with_ephemerides(self.station_points, self.ephemerides,
-                                         self.on_conflict, self.hot_curves)
+                                         self.on_conflict)
 
     @cached_property
     def prepared_partner(self) -> DataFrame:

@@ -11,18 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curvefold.codebook import CURVE_COLUMNS, MERGED_COLUMNS
 from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
 from curvefold.operators import reports as R
+from curvefold.plans import pipeline as P
 from curvefold.plans.catalogue import Catalogue
+from curvefold.session import scratch_path
 
 # ------------------------------------------------------------ names
 
 
 def resolve_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detections with their canonical object name."""
-    return Catalogue(spark, tables_dir).named
+    """Write the detections with their canonical object name."""
+    cat = Catalogue(spark, tables_dir)
+    return P.resolve_names(spark, cat.detections, cat.designations, scratch_path(spark, "named"))
 
 
 def distinct_designations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,23 +66,31 @@ def alias_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_station_light_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-(name, station) light curves of crossmatched objects."""
-    return Catalogue(spark, tables_dir).station_curves
+    """Write per-(name, station) light curves of crossmatched objects by station."""
+    cat = Catalogue(spark, tables_dir)
+    stored = P.build_station_light_curves(spark, cat.named, cat.partner, scratch_path(spark, "curves"))
+    return stored.select("name", "station", *CURVE_COLUMNS)
 
 
 def attach_ephemerides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station light curves with the ten predicted-geometry arrays."""
-    return Catalogue(spark, tables_dir).station_curves_with_ephemerides
+    """Write station light curves with the ten predicted-geometry arrays by station."""
+    stored = P.build_curves_with_ephemerides(spark, Catalogue(spark, tables_dir),
+                                             scratch_path(spark, "curves"))
+    return stored.select("name", "station", *MERGED_COLUMNS)
 
 
 def prepare_partner_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partner curves cleaned, renamed and given offsets, as station I41."""
-    return Catalogue(spark, tables_dir).prepared_partner
+    """Write the partner curves cleaned, renamed and given offsets, as station I41."""
+    return P.prepare_partner_curves(spark, Catalogue(spark, tables_dir).partner,
+                                    scratch_path(spark, "partner"))
 
 
 def merge_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One merged light curve per object over all five stations."""
-    return Catalogue(spark, tables_dir).merged
+    """Write one merged light curve per object from five stored station datasets."""
+    cat, root = Catalogue(spark, tables_dir), scratch_path(spark, "merge")
+    P.build_curves_with_ephemerides(spark, cat, f"{root}/stations")
+    P.prepare_partner_curves(spark, cat.partner, f"{root}/partner")
+    return P.merge_surveys(spark, f"{root}/stations", f"{root}/partner", f"{root}/merged")
 
 
 def flatten_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,51 +342,51 @@ def sky_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_band_magnitude_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Magnitude statistics per object, station and band."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.per_band_magnitude_stats(Catalogue(spark, tables_dir).station_rows)
+    return Ph.per_band_magnitude_stats(Catalogue(spark, tables_dir).station_rows)
 
 
 def phase_curve_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduced magnitudes binned by phase angle per object and band."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.phase_curve_bins(Catalogue(spark, tables_dir).named)
+    return Ph.phase_curve_bins(Catalogue(spark, tables_dir).named)
 
 
 def sigma_clipped_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust mean magnitudes after iterative three-sigma clipping."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.sigma_clipped_magnitudes(Catalogue(spark, tables_dir).station_rows)
+    return Ph.sigma_clipped_magnitudes(Catalogue(spark, tables_dir).station_rows)
 
 
 def hg_phase_curve_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """H and G of the two-parameter phase curve per object and band."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.hg_phase_curve_fit(Catalogue(spark, tables_dir).named)
+    return Ph.hg_phase_curve_fit(Catalogue(spark, tables_dir).named)
 
 
 def station_zero_point_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Photometric zero-point offset of each station per band."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.station_zero_point_offsets(Catalogue(spark, tables_dir).station_rows)
+    return Ph.station_zero_point_offsets(Catalogue(spark, tables_dir).station_rows)
 
 
 def rotation_period_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most likely rotation period of each merged light curve."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.rotation_period_search(Catalogue(spark, tables_dir).merged_points)
+    return Ph.rotation_period_search(Catalogue(spark, tables_dir).merged_points)
 
 
 def approx_magnitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Magnitude percentiles per station and band, from quantile sketches."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.approx_magnitude_quantiles(Catalogue(spark, tables_dir).station_rows)
+    return Ph.approx_magnitude_quantiles(Catalogue(spark, tables_dir).station_rows)
 
 
 def approx_distinct_objects_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,8 +460,6 @@ def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_catalog_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the delivered lines, writing typed detections and a quarantine."""
-    from curvefold.plans import pipeline as P
-    from curvefold.session import scratch_path
 
     root = scratch_path(spark, "ingest")
     lines = Catalogue(spark, tables_dir).catalog_lines
@@ -458,8 +468,6 @@ def ingest_catalog_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def validate_detections_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every detection, writing clean rows and a quarantine with reasons."""
-    from curvefold.plans import pipeline as P
-    from curvefold.session import scratch_path
 
     cat = Catalogue(spark, tables_dir)
     root = scratch_path(spark, "validate")
@@ -469,8 +477,6 @@ def validate_detections_to_parquet(spark: SparkSession, tables_dir: str) -> Data
 
 def build_merged_light_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every stage to the merged table, writing each stage's output."""
-    from curvefold.plans import pipeline as P
-    from curvefold.session import scratch_path
 
     cat = Catalogue(spark, tables_dir)
     return P.build_merged_light_curves(spark, cat.detections, cat.designations, cat.partner,
@@ -480,8 +486,6 @@ def build_merged_light_curves(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def upsert_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the merged table, then fold in the newly delivered detections."""
-    from curvefold.plans import pipeline as P
-    from curvefold.session import scratch_path
 
     cat = Catalogue(spark, tables_dir)
     root = scratch_path(spark, "upsert")
@@ -489,8 +493,8 @@ def upsert_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          cat.ephemerides, f"{root}/build",
                                          on_conflict=cat.on_conflict)
     new_rows = P.first_good_deliveries(cat.catalog_lines)
-    return P.upsert_merged_curves(spark, merged, new_rows, cat.detections, cat.designations,
-                                  cat.partner, cat.ephemerides, f"{root}/merged_v2",
+    return P.upsert_merged_curves(spark, merged, new_rows, cat.designations, cat.partner,
+                                  cat.ephemerides, f"{root}/merged_v2",
                                   f"{root}/applied_files", on_conflict=cat.on_conflict)
 
 
@@ -504,13 +508,13 @@ def primary_position_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spin_shape_phase_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joint spin-axis, aspect-amplitude and phase-slope fit per object."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.spin_shape_phase_fit(Catalogue(spark, tables_dir).station_rows)
+    return Ph.spin_shape_phase_fit(Catalogue(spark, tables_dir).station_rows)
 
 
 def object_colours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per object: median reduced magnitude per band and the c - o colour."""
-    from curvefold.operators import photometry as P
+    from curvefold.operators import photometry as Ph
 
-    return P.object_colours(Catalogue(spark, tables_dir).named)
+    return Ph.object_colours(Catalogue(spark, tables_dir).named)

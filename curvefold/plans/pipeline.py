@@ -27,6 +27,7 @@ from curvefold.operators import names as N
 from curvefold.operators import quality as Q
 from curvefold.operators import reports as R
 from curvefold.operators.ephemerides import attach_ephemerides
+from curvefold.plans.catalogue import Catalogue
 from curvefold.sources import (
     read_station_datasets,
     write_parquet,
@@ -88,6 +89,17 @@ def attach_ephemerides_stage(spark: SparkSession, curves: DataFrame, ephemerides
     return spark.read.parquet(out_root)
 
 
+def build_curves_with_ephemerides(spark: SparkSession, cat: Catalogue, out_root: str) -> DataFrame:
+    """Write station curves with ephemerides, joined before any grouping.
+
+    Logs how many ephemeris keys hold more than one different row.
+    """
+    keys = cat.ephemerides.distinct().groupBy("name", "station", "jd_obs").count()
+    LOG.warning("%d ephemeris keys have differing rows", keys.where("count > 1").count())
+    write_per_station(cat.station_curves_with_ephemerides, out_root)
+    return spark.read.parquet(out_root)
+
+
 def prepare_partner_curves(spark: SparkSession, partner: DataFrame, out_path: str) -> DataFrame:
     """Write the cleaned partner curves (station I41) with their offsets."""
     write_parquet(C.prepare_partner_curves(partner), out_path)
@@ -196,42 +208,32 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def upsert_merged_curves(spark: SparkSession, merged: DataFrame, new_rows: DataFrame,
-                         detections: DataFrame, designations: DataFrame, partner: DataFrame,
+                         designations: DataFrame, partner: DataFrame,
                          ephemerides: DataFrame | None, out_path: str, ledger_path: str,
                          on_conflict: str = "fail") -> DataFrame:
     """Fold newly delivered detections into a merged light-curve table.
 
     ``new_rows`` carry ``file_name`` and the 22 catalogue columns. Drop files
     already listed in the ledger are skipped, so repeating an update adds
-    nothing. Objects that gain points are rebuilt whole from all their
-    detections (old and new) and replace their rows; newly crossmatched
-    objects are inserted; every other row is kept unchanged. The result is
-    written to ``out_path`` and the applied files are appended to the ledger.
-    Only the affected objects are recomputed: their names select detections,
-    partner curves and ephemerides by semi-joins before any grouping.
+    nothing. Objects that gain points get a new row made of their stored points
+    and the new ones; newly crossmatched objects are inserted; every other row
+    is kept unchanged. The catalogue of earlier detections is not read, so
+    updates applied one by one add up. The result is written to ``out_path``
+    and the applied files are appended to the ledger.
     """
     applied = _read_or_empty(spark, ledger_path, "file_name string")
     fresh = new_rows.join(applied, on="file_name", how="left_anti")
-    fresh_rows = fresh.select(*CATALOG_COLUMNS)
-    lookup = N.alias_lookup(designations)
-    fresh_named = N.attach_names(fresh_rows, lookup)
-    affected = (C.crossmatch_objects(C.station_detections(fresh_named), partner)
-                .select("name").distinct())
-    all_rows = detections.select(*CATALOG_COLUMNS).unionByName(fresh_rows)
-    # The designations of the affected objects select their detections before
-    # the name lookup, so only those rows pass through the lookup join.
-    affected_kasts = (lookup.join(affected, on="name", how="left_semi")
-                      .select(F.col("alias").alias("kast")))
-    candidates = all_rows.join(affected_kasts, on="kast", how="left_semi")
-    named = N.attach_names(candidates.select(*CATALOG_COLUMNS), lookup)
-    eph = (ephemerides.join(affected, on="name", how="left_semi")
-           if ephemerides is not None else None)
-    curves = C.build_station_light_curves(named, partner, eph, on_conflict=on_conflict)
-    partner_rows = C.prepare_partner_curves(partner).join(affected, on="name", how="left_semi")
-    rebuilt = M.merge_light_curves([curves, partner_rows])
+    named = N.resolve_names(fresh.select(*CATALOG_COLUMNS), designations)
+    points = C.curve_points(C.crossmatch_objects(C.station_detections(named), partner))
+    affected = points.select("name").distinct()
+    if ephemerides is None:
+        points = points.withColumns({c: F.lit(None).cast("double") for c in EPHEMERIS_COLUMNS})
+    else:
+        points = C.join_point_ephemerides(
+            points, ephemerides.join(affected, on="name", how="left_semi"), on_conflict)
     kept = merged.join(affected, on="name", how="left_anti")
-    result = kept.select(*rebuilt.columns).unionByName(rebuilt)
-    write_parquet(result, out_path)
+    changed = M.add_points(merged, points)
+    write_parquet(kept.select(*changed.columns).unionByName(changed), out_path)
     (fresh.select("file_name").distinct()
      .write.mode("append").parquet(ledger_path))
     return spark.read.parquet(out_path)

@@ -22,9 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    # Lets the exact-JD ephemeris join reuse a (name, station) partitioning,
-    # so light curves with ephemerides shuffle their points once.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

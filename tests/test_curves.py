@@ -87,7 +87,7 @@ def cat(spark):
 
 def test_attaching_to_stored_curves_equals_joining_before_grouping(cat):
     stored = cat.station_curves
-    late = attach_ephemerides(stored, cat.ephemerides, on_conflict="null")
+    late = attach_ephemerides(stored, cat.ephemerides, on_conflict="first")
     early = cat.station_curves_with_ephemerides
     cols = ["name", "station", *MERGED_COLUMNS]
     assert sorted(map(tuple, late.select(*cols).collect())) == \
@@ -130,23 +130,18 @@ def test_results_ignore_input_partitioning(spark, cat):
     assert a == b
 
 
-def test_two_level_build_of_busy_curves_equals_one_sort(spark, cat):
+def test_slices_of_a_dominant_object_equal_one_sort(spark, cat):
     points = cat.station_points_with_ephemerides
     columns = list(MERGED_COLUMNS)
-    plain = C.collect_light_curves(points, columns=columns)
-    every_key_hot = C.hot_curves(points, min_points=1)
-    chunked = C.collect_light_curves(points, columns=columns, hot=every_key_hot, chunk_days=7.0)
-    cols = ["name", "station", *columns]
-    assert sorted(map(tuple, chunked.select(*cols).collect())) == \
-        sorted(map(tuple, plain.select(*cols).collect()))
-    busiest = C.hot_curves(points, min_points=100).collect()
-    assert 0 < len(busiest) < len(plain.collect())
-    assert C.hot_curves(points, min_points=10 ** 9) is None
-    forced = C.build_station_light_curves(cat.named, cat.partner, cat.ephemerides,
-                                          on_conflict="null",
-                                          hot_options={"min_points": 1})
-    assert sorted(map(tuple, forced.select(*cols).collect())) == \
-        sorted(map(tuple, plain.select(*cols).collect()))
+    busiest = points.groupBy("name").count().orderBy(F.desc("count")).first().name
+    rows = [tuple(r) for r in points.where(F.col("name") == busiest)
+            .select("station", *columns).collect()]
+    in_order = lambda r: tuple((v is not None, v) for v in r)
+    for days in (7.0, 180.0):
+        for r in C.collect_light_curves(points, columns=columns, slice_days=days).where(
+                F.col("name") == busiest).collect():
+            want = sorted((x[1:] for x in rows if x[0] == r.station), key=in_order)
+            assert list(zip(*[r[c] for c in columns])) == want
 
 
 def test_flat_positions_equal_exploded_arrays(cat):
@@ -155,16 +150,6 @@ def test_flat_positions_equal_exploded_arrays(cat):
     assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, exploded.collect()))
 
 
-def test_curves_with_ephemerides_shuffle_points_once(spark, cat):
-    import re
-
-    curves = C.curves_with_ephemerides(cat.station_points, cat.ephemerides, "null")
-    plan = curves._jdf.queryExecution().executedPlan().toString()
-    on_name_station = re.findall(r"Exchange hashpartitioning\(name#\d+, station#\d+, \d+\)", plan)
-    with_jd = re.findall(r"Exchange hashpartitioning\(name#\d+, station#\d+, c?jd_obs#\d+", plan)
-    assert len(on_name_station) == 2 and not any("cjd_obs" in x for x in with_jd)
-
-
 def test_merge_conserves_points_on_random_curves(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st

@@ -208,7 +208,7 @@ def test_distinct_objects_use_sketches_above_the_exact_limit(cat):
     for r in cat.station_rows.select("station", "name").collect():
         exact[r.station].add(r.name)
     est = {r.station: r.n_objects
-           for r in X.approx_distinct_objects_per_station(cat.station_rows, exact_below=0).collect()}
+           for r in X.approx_distinct_objects_per_station(cat.station_rows, log_entries=12).collect()}
     for s in ("T05", "T08", "W68", "M22"):
         assert abs(est[s] - len(exact[s])) <= max(0.02 * len(exact[s]), 2)
 
