@@ -133,12 +133,10 @@ def primary_position_offsets(points_with_ephemerides: DataFrame) -> DataFrame:
 
 PRIMARY_POSITION_OFFSETS_SQL = with_base(""",
 unique_eph AS (
-    SELECT name, station, jd_obs,
-           CASE WHEN count(DISTINCT ("RA", "DEC", "Phase", "Elong", px, py, pz, vx, vy, vz)) = 1
-                THEN any_value("RA") END AS ra_t,
-           CASE WHEN count(DISTINCT ("RA", "DEC", "Phase", "Elong", px, py, pz, vx, vy, vz)) = 1
-                THEN any_value("DEC") END AS dec_t
-    FROM ephemerides GROUP BY name, station, jd_obs
+    SELECT name, station, jd_obs, "RA" AS ra_t, "DEC" AS dec_t
+    FROM (SELECT *, row_number() OVER (PARTITION BY name, station, jd_obs ORDER BY
+                 "RA" NULLS LAST, "DEC" NULLS LAST) AS nth FROM ephemerides)
+    WHERE nth = 1
 ), pts AS (
     SELECT p.name, p.station, p."MJD_obs" + 2400000.5 AS jd_obs, p.ra, p.dec, e.ra_t, e.dec_t
     FROM station_points p JOIN unique_eph e
