@@ -12,9 +12,7 @@ into one task:
   grid around the best coarse G refines it;
 * station zero points eliminate the per-object magnitudes exactly
   (absorbed fixed effects): the normal equations are sums over objects of
-  small per-object terms, leaving one tiny linear system per band;
-* the rotation-period search evaluates a floating-mean Lomb-Scargle
-  periodogram whose terms are all sums over points.
+  small per-object terms, leaving one tiny linear system per band.
 """
 
 from __future__ import annotations
@@ -179,31 +177,30 @@ def hg_phase_curve_fit(named: DataFrame, min_rows: int = 10, coarse_points: int
                     F.exp(F.lit(-3.33) * F.pow(t, F.lit(0.63))).alias("_p1"),
                     F.exp(F.lit(-1.87) * F.pow(t, F.lit(1.22))).alias("_p2")))
 
-    def evaluate(with_g: DataFrame) -> DataFrame:
-        # Per group: the evaluated G values sorted, each with n, H and variance.
-        r = _hg_residual(F.col("G"))
-        per_g = with_g.groupBy(*keys, "G").agg(
-            F.count(F.lit(1)).alias("n"), F.avg(r).alias("H"), F.var_pop(r).alias("v"))
-        return per_g.groupBy(*keys).agg(
-            F.array_sort(F.collect_list(F.struct("G", "H", "v", "n"))).alias("_pts"))
+    def evaluate(of: DataFrame, groups: list[str], grid: list[Column]) -> DataFrame:
+        # Per group: the G values sorted, each with n, H and variance. Every G
+        # is a pair of aggregates, so no row is copied.
+        sums = [x for k, g in enumerate(grid) for x in (
+            F.avg(_hg_residual(g)).alias(f"h{k}"), F.var_pop(_hg_residual(g)).alias(f"v{k}"))]
+        points = [F.struct(g.alias("G"), F.col(f"h{k}").alias("H"), F.col(f"v{k}").alias("v"), "n")
+                  for k, g in enumerate(grid)]
+        return of.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), *sums).select(
+            *keys, F.array_sort(F.array_distinct(F.array(*points))).alias("_pts"))
 
     def best_index(pts: Column) -> Column:
         variances = F.transform(pts, lambda p: p["v"])
         return F.array_position(variances, F.array_min(variances)).cast("int")
 
     coarse_step = 1.0 / (coarse_points - 1)
-    coarse_grid = F.array(*[F.lit(k * coarse_step) for k in range(coarse_points)])
-    coarse = evaluate(rows.withColumn("G", F.explode(coarse_grid)))
+    coarse = evaluate(rows, keys, [F.lit(k * coarse_step) for k in range(coarse_points)])
     coarse = coarse.where(F.get(F.col("_pts"), 0)["n"] >= min_rows).select(
         *keys, F.get(F.col("_pts"), best_index(F.col("_pts")) - 1)["G"].alias("_g0"))
 
     fine_step = 2.0 * coarse_step / (fine_points - 1)
     half = (fine_points - 1) // 2
-    offsets = F.array(*[F.lit(j * fine_step) for j in range(-half, half + 1)])
-    fine_grid = F.array_distinct(F.transform(
-        offsets, lambda d: F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_g0") + d))))
-    near = null_safe_join(rows, coarse, keys).withColumn("G", F.explode(fine_grid))
-    fine = evaluate(near.drop("_g0"))
+    fine_grid = [F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_g0") + F.lit(j * fine_step)))
+                 for j in range(-half, half + 1)]
+    fine = evaluate(null_safe_join(rows, coarse, keys), [*keys, "_g0"], fine_grid)
 
     i = best_index(F.col("_pts"))
     size = F.array_size("_pts")
@@ -305,65 +302,6 @@ def station_zero_point_offsets(station_rows: DataFrame) -> DataFrame:
     return system.groupBy("filt").applyInPandas(_solve_zero_points, schema)
 
 
-# ---------------------------------------------------- period search
-
-
-def rotation_period_search(points: DataFrame, min_points: int = 20,
-                           min_period_hours: float = 2.0, max_period_hours: float = 48.0,
-                           n_frequencies: int = 400, epoch_jd: float = 2460000.5
-                           ) -> DataFrame:
-    """Most likely rotation period of each object from its merged light curve.
-
-    Magnitudes are centred per (object, station, band) to remove zero
-    points and colours, then a floating-mean Lomb-Scargle periodogram is
-    evaluated on a uniform frequency grid between the two periods. Its terms
-    are sums over points, so each (object, frequency) is one grouped
-    aggregation with map-side partial sums. The strongest frequency is the
-    brightness period; an asteroid's rotation usually shows two maxima per
-    turn, so the rotation period is twice it. Columns ``name, n_points,
-    frequency, power, period_hours, rotation_period_hours``.
-    """
-    pts = points.where(F.col("mag").isNotNull() & F.col("jd_obs").isNotNull())
-    means = pts.groupBy("name", "station", "fid").agg(F.avg("mag").alias("_mean"))
-    centred = null_safe_join(pts, means, ["name", "station", "fid"]).select(
-        "name", (F.col("jd_obs") - F.lit(epoch_jd)).alias("_t"),
-        (F.col("mag") - F.col("_mean")).alias("_y"))
-    sizes = centred.groupBy("name").agg(F.count(F.lit(1)).alias("n_points"))
-    kept = centred.join(sizes.where(F.col("n_points") >= min_points), on="name")
-    f_lo, f_hi = 24.0 / max_period_hours, 24.0 / min_period_hours
-    step = (f_hi - f_lo) / max(n_frequencies - 1, 1)
-    grid = F.sequence(F.lit(0), F.lit(n_frequencies - 1))
-    freq = F.lit(f_lo) + F.col("_k").cast("double") * F.lit(step)
-    expanded = kept.select("name", "n_points", "_t", "_y", F.explode(grid).alias("_k"))
-    wt = F.lit(2 * math.pi) * freq * F.col("_t")
-    c, s, y = F.cos(wt), F.sin(wt), F.col("_y")
-    sums = expanded.groupBy("name", "_k").agg(
-        F.first("n_points").alias("n_points"),
-        F.avg(y).alias("Y"), F.avg(c).alias("C"), F.avg(s).alias("S"),
-        F.avg(y * y).alias("YY_"), F.avg(y * c).alias("YC_"), F.avg(y * s).alias("YS_"),
-        F.avg(c * c).alias("CC_"), F.avg(s * s).alias("SS_"), F.avg(c * s).alias("CS_"))
-    col = F.col
-    yy = col("YY_") - col("Y") * col("Y")
-    yc = col("YC_") - col("Y") * col("C")
-    ys = col("YS_") - col("Y") * col("S")
-    cc = col("CC_") - col("C") * col("C")
-    ss = col("SS_") - col("S") * col("S")
-    cs = col("CS_") - col("C") * col("S")
-    d = cc * ss - cs * cs
-    power = (ss * yc * yc + cc * ys * ys - F.lit(2.0) * cs * yc * ys) / (yy * d)
-    scored = sums.select("name", "n_points", freq.alias("frequency"),
-                         F.when((yy > 0) & (d > 0), power).alias("power"))
-    best = scored.where(F.col("power").isNotNull()).groupBy("name").agg(
-        F.first("n_points").alias("n_points"),
-        F.max_by(F.struct("frequency", "power"),
-                 F.struct(F.col("power"), -F.col("frequency"))).alias("_b"))
-    return best.select(
-        "name", F.col("n_points").cast("bigint"), F.col("_b.frequency").alias("frequency"),
-        F.col("_b.power").alias("power"),
-        (F.lit(24.0) / F.col("_b.frequency")).alias("period_hours"),
-        (F.lit(48.0) / F.col("_b.frequency")).alias("rotation_period_hours"))
-
-
 def object_colours(named: DataFrame) -> DataFrame:
     """Per object: median reduced magnitude in each band and the c - o colour.
 
@@ -401,106 +339,6 @@ GROUP BY 1, 2, 3
 """)
 
 
-# ----------------------------------------------- spin, shape and phase
-
-
-def spin_axis_grid(n_axes: int = 200) -> list[tuple[float, float]]:
-    """Nearly uniform spin-axis directions (RA, Dec in degrees) over the
-    northern hemisphere; an axis and its opposite give the same aspect."""
-    golden = math.pi * (3.0 - math.sqrt(5.0))
-    axes = []
-    for k in range(n_axes):
-        z = (k + 0.5) / n_axes
-        lon = (k * golden) % (2 * math.pi)
-        axes.append((math.degrees(lon), math.degrees(math.asin(z))))
-    return axes
-
-
-def spin_shape_phase_fit(station_rows: DataFrame, n_axes: int = 200,
-                         min_points: int = 20) -> DataFrame:
-    """Jointly fit spin axis, aspect (shape) amplitude and phase slope per object.
-
-    Model, per detection of an object with reduced magnitude ``m1AU``:
-    ``m1AU = H[band] + slope * phase + amplitude * |cos L|`` where ``phase``
-    is the Sun-object-observer angle (degrees) and ``L`` the angle between
-    the spin axis and the observed direction (ra, dec): an elongated or
-    oblate body looks brighter or fainter as its pole turns to the observer.
-    For each trial axis of :func:`spin_axis_grid` the model is linear, so
-    its normal equations are sums over the object's detections: one grouped
-    aggregation over (object, axis) with map-side partial sums, however many
-    detections an object has. A small per-object solve (one row per axis)
-    picks the axis with the least squared error.
-
-    Columns ``name, n_points, spin_ra, spin_dec, phase_slope,
-    aspect_amplitude, h_o, h_c, rms`` (band terms null when the object has
-    no detection in that band). Objects need ``min_points`` detections with
-    both bands' letters known.
-    """
-    rows = (station_rows.where(F.col("m1AU").isNotNull() & F.col("SOE").isNotNull()
-                               & F.col("ra").isNotNull() & F.col("dec").isNotNull()
-                               & F.col("filt").isin("o", "c"))
-            .select("name", "filt", F.col("m1AU").alias("y"), F.col("SOE").alias("a"),
-                    F.radians("ra").alias("_ra"), F.radians("dec").alias("_dec")))
-    sizes = rows.groupBy("name").agg(F.count(F.lit(1)).alias("n_points"))
-    rows = rows.join(sizes.where(F.col("n_points") >= min_points), on="name", how="left_semi")
-    axes = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(math.radians(r)).alias("r"),
-                              F.lit(math.radians(d)).alias("d"))
-                     for k, (r, d) in enumerate(spin_axis_grid(n_axes))])
-    per_axis = rows.select("*", F.explode(axes).alias("_axis"))
-    cos_l = F.abs(F.cos(F.col("_dec")) * F.cos(F.col("_axis.d"))
-                  * F.cos(F.col("_ra") - F.col("_axis.r"))
-                  + F.sin(F.col("_dec")) * F.sin(F.col("_axis.d")))
-    o = (F.col("filt") == "o").cast("double")
-    c = (F.col("filt") == "c").cast("double")
-    regressors = {"o": o, "c": c, "p": F.col("a"), "s": cos_l}
-    names = list(regressors)
-    sums = [F.sum(F.col("y") * F.col("y")).alias("yy"), F.count(F.lit(1)).alias("n")]
-    for i, p in enumerate(names):
-        sums.append(F.sum(regressors[p] * F.col("y")).alias(f"{p}y"))
-        for q in names[i:]:
-            sums.append(F.sum(regressors[p] * regressors[q]).alias(f"{p}{q}"))
-    system = per_axis.groupBy("name", F.col("_axis.k").alias("k")).agg(*sums)
-
-    grid = spin_axis_grid(n_axes)
-    schema = T.StructType([
-        T.StructField("name", T.StringType()), T.StructField("n_points", T.LongType()),
-        T.StructField("spin_ra", T.DoubleType()), T.StructField("spin_dec", T.DoubleType()),
-        T.StructField("phase_slope", T.DoubleType()),
-        T.StructField("aspect_amplitude", T.DoubleType()),
-        T.StructField("h_o", T.DoubleType()), T.StructField("h_c", T.DoubleType()),
-        T.StructField("rms", T.DoubleType())])
-
-    def best_axis(pdf):
-        import numpy as np
-        import pandas as pd
-
-        best = None
-        for r in pdf.to_dict("records"):
-            m = np.empty((4, 4))
-            for i, p in enumerate(names):
-                for j, q in enumerate(names):
-                    key = f"{p}{q}" if i <= j else f"{q}{p}"
-                    m[i, j] = r[key]
-            v = np.array([r[f"{p}y"] for p in names])
-            present = [i for i in range(4) if m[i, i] > 0]
-            sub = m[np.ix_(present, present)]
-            beta = np.zeros(4)
-            beta[present] = np.linalg.lstsq(sub, v[present], rcond=None)[0]
-            sse = r["yy"] - 2 * beta @ v + beta @ m @ beta
-            if best is None or sse < best[0] - 1e-12:
-                best = (sse, r["k"], beta, present, r["n"])
-        sse, k, beta, present, n = best
-        ra, dec = grid[int(k)]
-        return pd.DataFrame([{
-            "name": pdf["name"].iloc[0], "n_points": int(n), "spin_ra": ra, "spin_dec": dec,
-            "phase_slope": float(beta[2]), "aspect_amplitude": float(beta[3]),
-            "h_o": float(beta[0]) if 0 in present else None,
-            "h_c": float(beta[1]) if 1 in present else None,
-            "rms": float(math.sqrt(max(sse, 0.0) / n))}])
-
-    # The per-object solve is defined inside so it travels with the task by value.
-    return system.groupBy("name").applyInPandas(best_axis, schema)
-
 OBJECT_COLOURS_SQL = with_base("""
 SELECT name, n_o, n_c, median_o, median_c, median_c - median_o AS colour_c_minus_o
 FROM (

@@ -375,11 +375,18 @@ def station_zero_point_offsets(spark: SparkSession, tables_dir: str) -> DataFram
     return Ph.station_zero_point_offsets(Catalogue(spark, tables_dir).station_rows)
 
 
+def _reduced_merged_points(cat: Catalogue) -> DataFrame:
+    from curvefold.operators import rotation
+
+    return rotation.reduced_points(cat.merged_points, cat.table("viewing_geometry"))
+
+
 def rotation_period_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most likely rotation period of each merged light curve."""
-    from curvefold.operators import photometry as Ph
+    from curvefold.operators import rotation
 
-    return Ph.rotation_period_search(Catalogue(spark, tables_dir).merged_points)
+    cat = Catalogue(spark, tables_dir)
+    return rotation.with_all_objects(rotation.rotation_period_search(_reduced_merged_points(cat)), cat.merged_objects)
 
 
 def approx_magnitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -507,10 +514,11 @@ def primary_position_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spin_shape_phase_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joint spin-axis, aspect-amplitude and phase-slope fit per object."""
-    from curvefold.operators import photometry as Ph
+    """Joint fit of spin axis, shape and phase slope to each merged light curve."""
+    from curvefold.operators import rotation
 
-    return Ph.spin_shape_phase_fit(Catalogue(spark, tables_dir).station_rows)
+    cat = Catalogue(spark, tables_dir)
+    return rotation.with_all_objects(rotation.spin_shape_phase_fit(_reduced_merged_points(cat)), cat.merged_objects)
 
 
 def object_colours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,21 +108,6 @@ def test_zero_points_match_full_least_squares(cat):
             assert got[(band, s)].n == sum(1 for r in band_rows if r.station == s)
 
 
-def test_rotation_period_finds_a_planted_period(spark):
-    rng = np.random.default_rng(7)
-    rows = []
-    for name, period_h in (("alpha", 6.0), ("beta", 11.0)):
-        t = np.sort(rng.uniform(0, 60, 300))
-        f = 24.0 / period_h
-        mag = 15 + 0.3 * np.sin(2 * np.pi * f * t) + rng.normal(0, 0.02, t.size)
-        rows += [(name, "T05", 2460000.5 + float(x), float(m), 3) for x, m in zip(t, mag)]
-    df = spark.createDataFrame(rows, "name string, station string, jd_obs double, mag double, fid int")
-    got = {r.name: r for r in P.rotation_period_search(df, n_frequencies=2000).collect()}
-    assert got["alpha"].period_hours == pytest.approx(6.0, rel=0.01)
-    assert got["beta"].period_hours == pytest.approx(11.0, rel=0.01)
-    assert got["alpha"].rotation_period_hours == pytest.approx(12.0, rel=0.01)
-
-
 def test_heavy_designations_and_distinct_objects(cat):
     rows = cat.detections.where("kast is not null").select("kast").collect()
     counts = defaultdict(int)
@@ -179,30 +164,6 @@ def test_alias_components_match_union_find(cat):
     assert got == want
 
 
-def test_spin_shape_phase_fit_recovers_planted_parameters(spark):
-    rng = np.random.default_rng(3)
-    grid = P.spin_axis_grid(200)
-    true_k = 57
-    ar, ad = np.radians(grid[true_k])
-    rows = []
-    for i in range(400):
-        ra, dec = rng.uniform(0, 360), rng.uniform(-60, 60)
-        r, d = np.radians(ra), np.radians(dec)
-        cos_l = abs(np.cos(d) * np.cos(ad) * np.cos(r - ar) + np.sin(d) * np.sin(ad))
-        band = "o" if i % 3 else "c"
-        phase = rng.uniform(2, 30)
-        m = (12.0 if band == "o" else 12.4) + 0.03 * phase + 0.5 * cos_l + rng.normal(0, 0.01)
-        rows.append(("Planted", "T05", band, float(m), float(phase), float(ra), float(dec)))
-    df = spark.createDataFrame(rows, "name string, station string, filt string, m1AU double, "
-                                     "SOE double, ra double, dec double")
-    got = P.spin_shape_phase_fit(df).first()
-    assert (got.spin_ra, got.spin_dec) == pytest.approx(grid[true_k])
-    assert got.phase_slope == pytest.approx(0.03, abs=2e-3)
-    assert got.aspect_amplitude == pytest.approx(0.5, abs=0.03)
-    assert got.h_o == pytest.approx(12.0, abs=0.03) and got.h_c == pytest.approx(12.4, abs=0.03)
-    assert got.rms < 0.02
-
-
 def test_distinct_objects_use_sketches_above_the_exact_limit(cat):
     exact = defaultdict(set)
     for r in cat.station_rows.select("station", "name").collect():
