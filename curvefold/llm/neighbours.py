@@ -4,8 +4,8 @@ Each vector is turned by one random rotation and keeps only the signs of its
 coordinates, packed into bits, and two scalars: its length and how well the
 signs agree with it. From these the inner product with any query can be
 estimated without bias, with a known spread. Queries meet the codes block by
-block; only vectors whose upper bound reaches the k-th best lower bound are
-compared exactly.
+block: the k best estimates are compared exactly, and then every other vector
+whose upper bound reaches the k-th of them.
 """
 
 from __future__ import annotations
@@ -53,24 +53,45 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
     error = (norms * SPREAD * np.sqrt(np.maximum(1 - agreement**2, 0) / max(dimension - 1, 1)) / agreement
              + 1e-6 * norms).astype(np.float32)
     scale = (norms / agreement).astype(np.float32)
+    by_id = np.argsort(ids, kind="stable")
+    first, last = (np.searchsorted(ids[by_id], query_ids, side=side) for side in ("left", "right"))
+
+    def exact(q: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *(
+            np.einsum("ij,ij->i", q[row[i:i + 500_000]], vectors[column[i:i + 500_000]].astype(np.float64))
+            for i in range(0, len(row), 500_000))])
+
     parts = []
-    for at in range(0, len(queries), max(1, CELLS // len(ids))):
-        q = queries[at:at + max(1, CELLS // len(ids))].astype(np.float64)
+    step = max(1, CELLS // len(ids))
+    for at in range(0, len(queries), step):
+        q = queries[at:at + step].astype(np.float64)
         lengths = np.linalg.norm(q, axis=1).astype(np.float32)[:, None]
         estimate = ((q @ turn).astype(np.float32) @ signs.T) * scale
-        margin = lengths * error
-        own = query_ids[at:at + len(q), None] == ids
-        low = np.where(own, -np.inf, estimate - margin)
-        kth = np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k, None] if len(ids) > k else -np.inf
-        row, column = np.nonzero((estimate + margin >= kth) & ~own)
-        for part in np.array_split(np.arange(len(row)), max(1, len(row) // 500_000)):
-            score = np.einsum("ij,ij->i", q[row[part]], vectors[column[part]].astype(np.float64))
-            parts.append((row[part] + at, column[part], score))
+        for i, (start, stop) in enumerate(zip(first[at:at + step], last[at:at + step])):
+            estimate[i, by_id[start:stop]] = -np.inf  # a query's own rows
+        wanted = estimate > -np.inf
+        if len(ids) > k:
+            # The k best estimates, scored exactly, set what others must be able to reach.
+            top = np.argpartition(estimate, len(ids) - k, axis=1)[:, len(ids) - k:]
+            rows = np.repeat(np.arange(len(q)), k)
+            known = np.where(wanted[rows, top.ravel()], exact(q, rows, top.ravel()), -np.inf).reshape(-1, k)
+            near = estimate + lengths * error >= known.min(axis=1)[:, None]
+            near[rows, top.ravel()] = True
+            wanted &= near
+        # One product scores all that is left; its last digits depend on the
+        # place in it, so the best are scored again, alike for equal vectors.
+        columns = np.flatnonzero(wanted.any(axis=0))
+        score = np.where(wanted[:, columns], q @ vectors[columns].astype(np.float64).T, -np.inf)
+        if len(columns) > k:
+            kth = np.partition(score, len(columns) - k, axis=1)[:, len(columns) - k, None]
+            score[score < kth - 1e-9 * lengths * norms.max()] = -np.inf
+        row, column = np.nonzero(score > -np.inf)
+        column = columns[column]
+        parts.append((row + at, column, exact(q, row, column)))
     row, column, score = map(np.concatenate, zip(*parts))
     order = np.lexsort((ids[column], -score, row))
     row, column, score = row[order], column[order], score[order]
-    first = np.searchsorted(row, row)
-    best = np.arange(len(row)) - first < k
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
     return row[best], column[best], score[best]
 
 
