@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from curvefold.llm.arrow import WORD_SLICE_BYTES, ranges, text_slices
+from curvefold.llm.arrow import ranges, text_slices
 from curvefold.llm.piece_lattice import START, PieceLattice, multiply
 from curvefold.llm.word_codec import WordMemory
 from curvefold.session import scratch_path
@@ -68,7 +68,7 @@ class PieceCodec(WordMemory):
         # The model puts a space before every text that isn't empty; with a line
         # end after it, both can be cut off again.
         spaced = [w[:1] == "▁" and len(w) > 1 for w in words]
-        ids = self.model.encode([w[1:] if s else "\n" + w for w, s in zip(words, spaced)])
+        ids = self.model.encode([w[1:] if s else "\n" + w for w, s in zip(words, spaced)], num_threads=1)
         return [i if s else i[2:] for i, s in zip(ids, spaced)]
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +110,7 @@ def _cut(limit: int, reach: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in text_slices(batches, limit=WORD_SLICE_BYTES):
+        for batch in text_slices(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 full, row = "▁" + text.replace(" ", "▁"), row + 1
                 for chunk, at in enumerate(range(0, len(full), limit)):
@@ -151,7 +151,7 @@ def encode_documents(documents: DataFrame, model_path: str, chunk_chars: int = C
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec.at(model_path)
-        for batch in text_slices(batches, limit=WORD_SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, bounds = codec.encode_texts(batch.column("text"))
             offsets = pa.py_buffer((bounds * 4).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
