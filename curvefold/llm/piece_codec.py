@@ -44,6 +44,9 @@ STATES = f"row bigint, chunk int, begin {_STATE}, end {_STATE}"
 class PieceCodec(WordMemory):
     """Encodes and decodes with the merge model stored at ``path``."""
 
+    # Chunks and their lattice need room beside the words.
+    kept_words = 200_000
+
     def __init__(self, path: str):
         super().__init__()
         self.model = m = SentencePieceProcessor(model_file=path)

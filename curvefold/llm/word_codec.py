@@ -18,9 +18,6 @@ from tokenizers import Tokenizer
 
 from curvefold.llm.arrow import ranges, strings
 
-# Distinct words kept per worker; beyond it the memory starts afresh.
-KEPT_WORDS = 600_000
-
 
 def _byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
@@ -33,6 +30,9 @@ class WordMemory:
     """Ids of the distinct words met so far. Subclasses split texts into words
     whose ids don't depend on their neighbours, and encode single words."""
 
+    # Distinct words kept per worker; beyond it the memory starts afresh.
+    kept_words = 600_000
+
     def __init__(self) -> None:
         self._forget()
 
@@ -73,7 +73,7 @@ class WordMemory:
         bounds = split.offsets.to_numpy().astype(np.int64)
         coded = pc.dictionary_encode(split.flatten())
         words = strings(coded.dictionary)
-        if len(self.known) > KEPT_WORDS:
+        if len(self.known) > self.kept_words:
             self._forget()
         row_of = list(map(self.known.get, words))
         if None in row_of:
