@@ -35,6 +35,15 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
+def passage_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of the passage that starts at each of the places ``at``."""
+    grams = gram_hashes(data)
+    out = grams[at]
+    for k in range(GRAM, PASSAGE, GRAM):
+        out = _join(out, grams[at + min(k, PASSAGE - GRAM)])
+    return out
+
+
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest value among ``width`` neighbours from each position on."""
     size = 1

@@ -110,10 +110,10 @@ def test_near_duplicates_equal_all_pairs(documents, no_documents):
     assert near_duplicates.near_duplicate_groups(no_documents).count() == 0
 
 
-def test_repeated_passages_equal_a_scan(documents, no_documents):
+def repeats_by_scan(rows: list[tuple]) -> dict[int, tuple]:
     first: dict[bytes, tuple] = {}
     want = {}
-    for doc, text in sorted(documents.select("doc_id", "text").collect()):
+    for doc, text in sorted(rows):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for i in range(len(data) - 99):
@@ -121,6 +121,11 @@ def test_repeated_passages_equal_a_scan(documents, no_documents):
                 gone[i:i + 100] = b"\1" * 100
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[doc] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+    return want
+
+
+def test_repeated_passages_equal_a_scan(documents, no_documents):
+    want = repeats_by_scan(documents.select("doc_id", "text").collect())
     got = {r[0]: tuple(r)[1:] for r in repeated_passages.repeat_summary(documents).collect()}
     assert got == want and sum(x[1] for x in want.values())
     cleaned = repeated_passages.without_repeats(documents)
@@ -128,6 +133,20 @@ def test_repeated_passages_equal_a_scan(documents, no_documents):
     assert repeated_passages.repeat_summary(no_documents).count() == 0
 
 
+def test_a_passage_in_many_texts_is_spread_over_tasks(spark):
+    rng = np.random.default_rng(4)
+    own = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    quote = own(260)
+    rows = [(i, own(150) + quote + own(150)) for i in range(2500)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    checked = repeated_passages._checked(documents)
+    matched = repeated_passages._matched(checked)
+    most = lambda rows: rows.where("key is not null").groupBy("key").count().agg(F.max("count")).first()[0]
+    assert most(matched) > repeated_passages.COMMON >= most(repeated_passages._compared(checked, matched))
+    got = {r[0]: tuple(r)[1:] for r in repeated_passages.repeat_summary(documents).collect()}
+    assert got == repeats_by_scan(rows)
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(1)
     for n in range(1, 80):
