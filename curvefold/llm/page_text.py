@@ -4,7 +4,8 @@ A page is a list of text blocks, each with the path of tags above it. Content
 shares few paths, and these carry long, punctuated text: for every path the
 text length and the punctuation are averaged over its blocks, smoothed along
 the page, fused, and compared with the page's own spread. What the markup
-itself names as menu, form, advert, comment and the like is left out before.
+itself names as menu, form, advert, comment and the like is left out before,
+unless it is a wrapper that holds the article.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"
 _NAMED = re.compile(r"""(?:class|id|role|aria-hidden|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 _CLASS = re.compile(r"""\sclass\s*=\s*["']?([^"'>]*)""", re.I)
 _SPACE = re.compile(r"\s+")
+_PROSE = re.compile(r"[.,;:!?](?:\s|$)")
 
 # Their text is never shown or is no prose.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "button"}
@@ -40,21 +42,49 @@ SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|hidden|masthead|menu|"
     r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Those of them whose text is as long and punctuated as an article's. Names such
+# as comments-open say that a page has replies, not that these are replies.
+REPLIES = re.compile(r"(?:^|[\s_-])(?<!has-)(?<!no-)(?<!with-)(?:comments?|disqus|replies|respond)"
+                     r"(?!-(?:open|closed|enabled|disabled))(?:$|[\s_-])", re.I)
+# What an element's markup says of it.
+SHOWN, DROPPED, SURROUNDING, REPLY = range(4)
 # Elements that an opening tag closes if they are open.
 CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _surrounds(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in SKIPPED or tag == "header" and not inside:
-        return True
+def _kind(tag: str, attributes: str, inside: bool) -> int:
+    """``SURROUNDING`` and ``REPLY`` go by names, or a form, and may wrap the article."""
+    if tag in SKIPPED and tag != "form" or tag == "header" and not inside:
+        return DROPPED
+    kind = SURROUNDING if tag == "form" else SHOWN
     if attributes and ("=" in attributes or "hidden" in attributes):
         for m in _NAMED.finditer(attributes):
             value = m[1] or m[2] or m[3] or ""
-            if m[0].lower() == "hidden" or m[0].lower().startswith("aria-hidden") and value == "true" or \
-                    tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(value):
-                return True
-    return False
+            if m[0].lower() == "hidden" or m[0].lower().startswith("aria-hidden") and value == "true":
+                return DROPPED
+            if tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(value):
+                kind = max(kind, REPLY if REPLIES.search(value) else SURROUNDING)
+    return kind
+
+
+def _wrappers(kinds: list[int], mains: set[int], articles: set[int], free: bool,
+              pieces: list[tuple[str, tuple[int, ...]]]) -> set[int]:
+    """Which of the elements named as surroundings hold the article.
+
+    They hold the ``main`` element, an article or most of the page's prose. If
+    an article stands ``free`` of them all, others need both an article and most
+    of the prose. Replies count as prose only on a page that has no other.
+    """
+    prose = [(len(text), above) for text, above in pieces if _PROSE.search(text)]
+    own = [(n, above) for n, above in prose if all(kinds[i] != REPLY for i in above)] or prose
+    held = [0] * len(kinds)
+    for n, above in own:
+        for i in above:
+            held[i] += n
+    half = sum(n for n, _ in own) / 2
+    most = {i for i, n in enumerate(held) if n > half}
+    return mains | (articles & most if free else articles | most)
 
 
 def blocks(html: str) -> list[tuple[str, str, bool]]:
@@ -63,28 +93,35 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
     Blocks that the markup marks as surroundings are left out. Tags that were
     never closed end with the element around them.
     """
-    out: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, label in the path, and whether it is left out
-    words: list[str] = []
-    at, off, article = 0, 0, 0
+    found: list[tuple[str, list[tuple[str, tuple[int, ...]]], bool]] = []
+    stack: list[tuple[str, str, int]] = []  # tag, label in the path, and kind
+    words: list[tuple[str, tuple[int, ...]]] = []
+    kinds: list[int] = []  # of the elements named as surroundings
+    above: tuple[int, ...] = ()  # those that are open
+    mains: set[int] = set()
+    articles: set[int] = set()
+    at, off, article, free = 0, 0, 0, False
 
     def end_block() -> None:
-        text = _SPACE.sub(" ", unescape("".join(words))).strip()
-        words.clear()
-        if text:
-            out.append(("/".join(label for _, label, _ in stack if label), text, article > 0))
+        nonlocal words
+        if words:
+            found.append(("/".join(label for _, label, _ in stack if label), words, article > 0))
+            words = []
 
     def close(depth: int) -> None:
-        nonlocal off, article
-        for tag, _, skipped in stack[depth:]:
-            off -= skipped
+        nonlocal off, article, above
+        for tag, _, kind in stack[depth:]:
+            off -= kind == DROPPED
             article -= tag in ("article", "main")
+            if kind > DROPPED:
+                above = above[:-1]
         del stack[depth:]
 
     while True:
         m = _TOKEN.search(html, at)
-        if not off:
-            words.append(html[at:m.start() if m else len(html)])
+        end = m.start() if m else len(html)
+        if not off and end > at:
+            words.append((html[at:end], above))
         if not m:
             break
         at, tag = m.end(), (m[2] or "").lower()
@@ -92,7 +129,7 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
             continue
         if tag in BLOCKS or tag == "br":
             if tag == "br":
-                words.append(" ")
+                words.append((" ", above))
                 continue
             end_block()
         if m[1]:
@@ -109,13 +146,30 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
                     break
                 if stack[i][0] in BLOCKS:
                     break
-            skipped = _surrounds(tag, m[3], article > 0)
+            kind = _kind(tag, m[3], article > 0)
             name = _CLASS.search(m[3]) if tag not in ("article", "main") else None
             label = "" if tag not in BLOCKS else f"{tag}.{name[1].replace('/', ' ')}" if name else tag
-            stack.append((tag, label, skipped))
-            off += skipped
+            if tag == "main" and not off:
+                mains.update(above)
+            elif tag == "article" and not off and all(t != "article" for t, _, _ in stack) and not any(
+                    SURROUNDINGS.search(n[1] or n[2] or n[3] or "") for n in _NAMED.finditer(m[3])):
+                articles.update(above)
+                free = free or not above
+            stack.append((tag, label, kind))
+            off += kind == DROPPED
             article += tag in ("article", "main")
+            if kind > DROPPED:
+                above += (len(kinds),)
+                kinds.append(kind)
     end_block()
+    left_out = set(range(len(kinds)))
+    if kinds:
+        left_out -= _wrappers(kinds, mains, articles, free, [w for _, ws, _ in found for w in ws])
+    out = []
+    for path, parts, inside in found:
+        text = _SPACE.sub(" ", unescape("".join(w for w, i in parts if left_out.isdisjoint(i)))).strip()
+        if text:
+            out.append((path, text, inside))
     return out
 
 

@@ -218,3 +218,16 @@ def test_page_text_keeps_the_article(spark):
         spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert got == {1: "A & B\n\nFirst line, with text; and more, of it.\n\nSecond one, it goes on.\n\nx",
                    2: "", 3: "", 4: "plain text"}
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', "form id=page",
+                                     'div class="comments-open"', 'x-page class="overflow-hidden"'])
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_a_wrapper_named_like_surroundings_keeps_its_article(wrapper, holder):
+    # An invented page, with replies longer than the article.
+    page = f"""<body><div class="menu"><a>Home</a></div><{wrapper}><{holder}><p>First line, of it.</p>
+      <p>Second one, it goes on.</p></{holder}><div class="sidebar"><p>Buy, now.</p></div>
+      <div id="comments"><article class="comment"><p>{"Nice, very nice, thanks. " * 9}</p></article></div>
+      </{wrapper.split()[0]}><div class="ad">Buy this.</div><footer>(c)</footer>"""
+    got = page_text.main_text(page)
+    assert got == "First line, of it.\n\nSecond one, it goes on."
