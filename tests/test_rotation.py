@@ -45,6 +45,16 @@ def test_periods_are_found_over_ten_years(spark):
     assert got["few"].n_points == 2 and got["few"].period_hours is None
 
 
+@pytest.mark.parametrize("n", [10, 13, 16])
+def test_periods_of_short_curves_are_found(n):
+    rng = np.random.default_rng(n)
+    for hours in rng.uniform(2.1, 20, 5):
+        t = np.sort(rng.uniform(0, 3650, n))
+        y = 0.2 * np.sin(48 * np.pi * t / hours + rng.uniform(0, 6))
+        f, power = R.best_frequency(t, y, np.ones(n), 0.5, 12.0)
+        assert 24 / f == pytest.approx(hours, rel=1e-4) and power > 0.999
+
+
 def test_spin_axis_between_grid_points_is_found(spark):
     lon, lat = np.radians((77.7, 41.3))
     axis = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
