@@ -30,7 +30,7 @@ def _survey(name, rng, n, brightness):
 
 def test_periods_are_found_over_ten_years(spark):
     rng = np.random.default_rng(7)
-    planted = {"a": 2.3, "b": 6.0, "c": 11.13, "d": 31.7}
+    planted = {"fast": 1.25, "a": 2.3, "b": 6.0, "c": 11.13, "d": 31.7}
     points, geometry = [], []
     for name, hours in planted.items():
         p, g = _survey(name, rng, 300, lambda t, *_: 0.15 * np.sin(48 * np.pi * t / hours) + 0.2 * np.sin(t / 400))
