@@ -95,20 +95,27 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
     return row[best], column[best], score[best]
 
 
-def _valid(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _valid(batch: pa.RecordBatch, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of the usable rows of a batch."""
     column = batch.column("vector")
     sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-    if not sizes.any():
-        return np.zeros(0, np.int64), np.zeros((0, 0), np.float32)
-    full = sizes == sizes.max()
+    full = sizes == dimension
     ids = batch.column("vec_id").filter(pa.array(full)).to_numpy(zero_copy_only=False)
     flat = column.filter(pa.array(full)).flatten().to_numpy(zero_copy_only=False)
-    vectors = flat.reshape(len(ids), -1)
+    vectors = flat.reshape(len(ids), dimension)
     good = np.isfinite(vectors).all(axis=1) & (vectors != 0).any(axis=1)
     return ids[good].astype(np.int64), vectors[good]
 
 
+def usual_length(vectors: DataFrame) -> int:
+    """The most frequent length of usable vectors, the larger of equally frequent ones."""
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    usable = F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
+    most = (vectors.where(usable).groupBy(F.size("vector").alias("length")).count()
+            .orderBy(F.desc("count"), F.desc("length")).first())
+    return most["length"] if most else 1
+
+
 def _blocks(rows: DataFrame, dimension: int, size: int, seed: int) -> DataFrame:
     """Blocks of at most ``size`` coded vectors."""
 
@@ -122,8 +129,8 @@ def _blocks(rows: DataFrame, dimension: int, size: int, seed: int) -> DataFrame:
 
         ids, vectors = np.zeros(0, np.int64), np.zeros((0, dimension), np.float32)
         for batch in batches:
-            more, found = _valid(batch)
-            if len(more) and found.shape[1] == dimension:
+            more, found = _valid(batch, dimension)
+            if len(more):
                 ids, vectors = np.concatenate([ids, more]), np.concatenate([vectors, found.astype(np.float32)])
             while len(ids) >= size:
                 yield coded(ids[:size], vectors[:size])
@@ -141,11 +148,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, seed: int =
     picks the queries among them. Returns ``query_id, rank, vec_id, score``;
     ties go to the smaller id, and a query never finds its own id. Rows whose
     id or vector is null, or whose vector is zero, holds a null or non-finite
-    number or has another length than the longest, take no part. Identical rows
-    count once.
+    number or has another length than most usable ones, take no part. Identical
+    rows count once.
     """
     vectors = vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
-    dimension = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    dimension = usual_length(vectors)
     rows = _blocks(vectors, dimension, BLOCK_ROWS, seed)
     queries = (_blocks(vectors.where(is_query), dimension, QUERY_ROWS, seed)
                .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))

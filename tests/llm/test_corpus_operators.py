@@ -172,7 +172,8 @@ def test_neighbours_equal_brute_force(spark):
     vectors = rng.standard_normal((300, 16)).round(2).astype(np.float32)
     vectors[50:90] = vectors[7]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (None, [1.0] * 16)]
+    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (None, [1.0] * 16),
+           (904, [1.0] * 17), *((i, [float("nan")] * 40) for i in range(1000, 1400))]
     table = spark.createDataFrame(rows + odd, "vec_id bigint, vector array<float>")
     got = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, 5).toPandas()
     assert sorted(got.query_id.unique()) == list(range(0, 300, 20))
