@@ -184,7 +184,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                .select("fingerprint", F.col("x.doc_id").alias("rep"), "x.signature", "x.bands"))
     entries = classes.select("rep", F.explode("bands").alias("band"))
     leaders = entries.groupBy("band").agg(F.min("rep").alias("leader"), F.max("rep").alias("last")).where("leader < last")
-    chains = entries.join(leaders, "band").where("rep <> leader").select(F.col("rep").alias("a"), F.col("leader").alias("b"))
+    # One link from a text to its smallest leader, and from its other leaders to
+    # that one, connects the same texts as a link to each leader. Texts of a large
+    # family share their leaders, so few distinct links are left.
+    led = (entries.join(leaders, "band").groupBy("rep")
+           .agg(F.min("leader").alias("b"), F.collect_set("leader").alias("all")))
+    chains = (led.select(F.explode(F.array_append("all", F.col("rep"))).alias("a"), "b")
+              .where("a <> b").distinct())
     families = connected_components(chains)
 
     wanted = id_filter(families, "node")

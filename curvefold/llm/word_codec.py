@@ -8,6 +8,7 @@ often than texts.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -26,6 +27,14 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+@lru_cache
+def _letters_ending_in_marks() -> str:
+    """Letters that the tokenizer turns into a letter and a combining mark, which
+    it then keeps together with the punctuation behind it."""
+    return "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1))
+                   if c.isalpha() and not unicodedata.normalize("NFC", c).lower()[-1].isalpha())
+
+
 class WordMemory:
     """Ids of the distinct words met so far. Subclasses split texts into words
     whose ids don't depend on their neighbours, and encode single words."""
@@ -94,11 +103,12 @@ class WordCodec(WordMemory):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
+        self.word_end = rf"([^\PL{_letters_ending_in_marks()}])([.,;:!?*#$%&)\"])"
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
         if not pc.any(pc.match_substring(texts, "<|")).as_py():
             texts = pc.ascii_lower(texts)  # but special tokens are told apart by case
-        spaced = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?*#$%&)\"])", r"\1 \2")
+        spaced = pc.replace_substring_regex(texts, self.word_end, r"\1 \2")
         return pc.ascii_split_whitespace(spaced)
 
     def _word_ids(self, words: list[str]) -> list[list[int]]:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from curvefold.llm import (near_duplicates, neighbours, packing, page_text, piece_codec, quality,
                            repeated_passages, sharding, suffix_array, token_store, toxicity)
+from curvefold.llm.word_codec import WordCodec
 from curvefold.session import scratch_path
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -48,6 +50,16 @@ def test_packing_places_every_piece_once(documents, no_documents):
     assert packing.pack_documents(no_documents, WORDS).count() == 0
 
 
+def test_ids_of_words_equal_the_library():
+    # Made-up texts; the first letters turn into a letter and a mark when lower-cased or composed.
+    pool = [*"İक़שׂabcßéñŉǰ日¼.,;:!?*'\"$%&()#<>|-0123 \t\n\u0301\u0307\u00a0", "क़", "<|endoftext|>", "'ll"]
+    rng = np.random.default_rng(6)
+    texts = ["İYİ.", None, "", *("".join(rng.choice(pool, n)) for n in rng.integers(0, 30, 4000))]
+    ids, bounds = WordCodec(WORDS).encode(pa.array(texts))
+    for k, want in enumerate(ids_of(texts, 0)):
+        assert ids[bounds[k]:bounds[k + 1]].tolist() == want[:-1].tolist(), ascii(texts[k])
+
+
 def test_token_store_round_trip(spark, documents, no_documents):
     path = scratch_path(spark, "store")
     token_store.write_tokens(documents, WORDS, path)
