@@ -95,14 +95,14 @@ def curve_points(station_rows: DataFrame, strict_bands: bool = True) -> DataFram
     return station_rows.select("name", "station", *curve_point_fields(strict_bands))
 
 
-def unique_ephemerides(ephemerides: DataFrame, on_conflict: str = "fail") -> DataFrame:
+def unique_ephemerides(ephemerides: DataFrame, on_conflict: str = "first") -> DataFrame:
     """One ephemeris row per ``(name, station, jd_obs)``.
 
     Identical rows collapse. When one key still has two different rows,
-    ``on_conflict`` decides: ``"fail"`` fails the job (checked inside the
+    ``on_conflict`` decides: ``"first"`` keeps the smallest row (by the columns
+    in order, nulls last), ``"fail"`` fails the job (checked inside the
     aggregation, not as a separate job), ``"null"`` leaves that point without
-    a prediction (an ambiguous prediction is never attached), ``"first"``
-    keeps the smallest row (by the columns in order, nulls last). A key has one or two rows, so collecting its
+    a prediction (an ambiguous prediction is never attached). A key has one or two rows, so collecting its
     distinct rows keeps this one partial-then-final hash aggregation (a
     min/max of structs would force a sort of the whole table).
     """
@@ -129,7 +129,7 @@ def unique_ephemerides(ephemerides: DataFrame, on_conflict: str = "fail") -> Dat
 
 
 def join_point_ephemerides(points: DataFrame, ephemerides: DataFrame,
-                           on_conflict: str = "fail") -> DataFrame:
+                           on_conflict: str = "first") -> DataFrame:
     """Left-join flat points to their ephemeris on name, station and exact JD.
 
     Unmatched points keep null geometry; the ephemeris side has one row per
@@ -166,7 +166,7 @@ def build_station_light_curves(named: DataFrame, partner: DataFrame,
                                ephemerides: DataFrame | None = None,
                                prefixes=STATION_PREFIXES,
                                strict_bands: bool = True,
-                               on_conflict: str = "fail") -> DataFrame:
+                               on_conflict: str = "first") -> DataFrame:
     """Per-(name, station) light curves of objects the partner also has.
 
     Flat plan: named detections at the primary stations, semi-joined with
@@ -182,7 +182,7 @@ def build_station_light_curves(named: DataFrame, partner: DataFrame,
 
 
 def curves_with_ephemerides(points: DataFrame, ephemerides: DataFrame,
-                            on_conflict: str = "fail") -> DataFrame:
+                            on_conflict: str = "first") -> DataFrame:
     """Light curves with ephemeris arrays from flat points, joined before grouping."""
     joined = join_point_ephemerides(points, ephemerides, on_conflict)
     return collect_light_curves(joined, ("name", "station"),

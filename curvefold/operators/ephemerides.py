@@ -61,7 +61,7 @@ def asof_ephemeris_match(station_rows: DataFrame, ephemerides: DataFrame,
 
 
 def attach_ephemerides(curves: DataFrame, ephemerides: DataFrame,
-                       on_conflict: str = "fail") -> DataFrame:
+                       on_conflict: str = "first") -> DataFrame:
     """Add the ten ephemeris arrays to existing light curves, aligned by index.
 
     For curves already stored as arrays: the JDs are exploded with their

@@ -39,7 +39,10 @@ def _as_block(curves: DataFrame, columns: Sequence[str]) -> DataFrame:
         etype = curve_element_type(c)
         filler = null_array(n, etype.simpleString())
         if c in curves.columns:
-            cols.append(F.coalesce(F.col(c), filler).alias(c))
+            # An array that is too short or long for its block is cut or padded,
+            # so that it can't shift the points of the blocks behind it.
+            cols.append(F.when(F.array_size(c) == n, F.col(c))
+                        .otherwise(F.slice(F.concat(F.coalesce(F.col(c), filler), filler), F.lit(1), n)).alias(c))
         else:
             cols.append(filler.alias(c))
     station = (F.col("station") if "station" in curves.columns

@@ -83,7 +83,7 @@ def _log_station_counts(named: DataFrame) -> None:
 
 
 def attach_ephemerides_stage(spark: SparkSession, curves: DataFrame, ephemerides: DataFrame,
-                             out_root: str, on_conflict: str = "fail") -> DataFrame:
+                             out_root: str, on_conflict: str = "first") -> DataFrame:
     """Write station curves with ephemeris arrays, one dataset per station."""
     write_per_station(attach_ephemerides(curves, ephemerides, on_conflict), out_root)
     return spark.read.parquet(out_root)
@@ -148,7 +148,7 @@ class PipelineOutputs:
 def build_merged_light_curves(spark: SparkSession, detections: DataFrame,
                               designations: DataFrame, partner: DataFrame,
                               ephemerides: DataFrame | None, out_root: str,
-                              on_conflict: str = "fail") -> DataFrame:
+                              on_conflict: str = "first") -> DataFrame:
     """Run every stage from typed detections to the merged table.
 
     Writes named detections, per-station curves, curves with ephemerides
@@ -210,7 +210,7 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 def upsert_merged_curves(spark: SparkSession, merged: DataFrame, new_rows: DataFrame,
                          designations: DataFrame, partner: DataFrame,
                          ephemerides: DataFrame | None, out_path: str, ledger_path: str,
-                         on_conflict: str = "fail") -> DataFrame:
+                         on_conflict: str = "first") -> DataFrame:
     """Fold newly delivered detections into a merged light-curve table.
 
     ``new_rows`` carry ``file_name`` and the 22 catalogue columns. Drop files

@@ -1,12 +1,7 @@
-"""Shared fixtures: one local Spark session and the test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 table folders comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -15,17 +10,6 @@ from pyspark.sql import SparkSession
 from curvefold.session import RECOMMENDED_CONF
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding the sf* table folders")
-    return root
-
-
-def tables(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[8]").appName("curvefold-tests")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
-from curvefold.codebook import CATALOG_COLUMNS, MERGED_COLUMNS
+from tables import tables
+from curvefold.codebook import CATALOG_COLUMNS, EPHEMERIS_COLUMNS, MERGED_COLUMNS
 from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
@@ -80,6 +80,13 @@ def test_merge_concatenates_in_station_order_and_pads(spark):
     assert sorted(r.name for r in single) == ["a", "b"]
 
 
+def test_an_array_of_another_length_shifts_no_later_point(spark):
+    blocks = _curve(spark, [("a", "T05", [1.0, 2.0], ["T05"] * 2, [5.0]),
+                            ("a", "T08", [3.0], ["T08"], [6.0, 7.0]), ("a", "W68", [4.0], ["W68"], [8.0])])
+    merged = M.merge_light_curves([blocks], ["cjd_obs", "ciauobs", "ctol"]).first()
+    assert merged.ctol == [5.0, None, 6.0, 8.0]
+
+
 @pytest.fixture(scope="module")
 def cat(spark):
     return Catalogue(spark, tables("sf0.01"))
@@ -94,9 +101,18 @@ def test_attaching_to_stored_curves_equals_joining_before_grouping(cat):
         sorted(map(tuple, early.select(*cols).collect()))
 
 
-def test_ephemeris_conflicts_fail_by_default(cat):
+def test_ephemeris_conflicts_can_stop_the_job(cat):
     with pytest.raises(Exception, match="two ephemerides"):
-        attach_ephemerides(cat.station_curves, cat.ephemerides).collect()
+        attach_ephemerides(cat.station_curves, cat.ephemerides, on_conflict="fail").collect()
+
+
+def test_first_of_two_ephemerides_is_attached_by_default(spark):
+    """Made-up predictions: the smaller RA wins, a missing one comes last."""
+    eph = spark.createDataFrame(
+        [("A", "T05", 1.5, None, 1.0), ("A", "T05", 1.5, 9.0, 1.0), ("A", "T05", 1.5, 8.0, 2.0)],
+        "name string, station string, jd_obs double, RA double, DEC double")
+    eph = eph.withColumns({c: F.lit(0.0) for c in EPHEMERIS_COLUMNS if c not in ("RA", "DEC")})
+    assert [(r.RA, r.DEC) for r in C.unique_ephemerides(eph).collect()] == [(8.0, 2.0)]
 
 
 def test_merged_arrays_are_aligned_and_conserve_points(cat):

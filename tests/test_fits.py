@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import tables
+from tables import tables
 from curvefold.operators import approx as X
 from curvefold.operators import names as N
 from curvefold.operators import photometry as P

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from tables import tables
 from curvefold.codebook import MERGED_COLUMNS
 from curvefold.plans import pipeline as P
 from curvefold.plans.catalogue import Catalogue

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from conftest import tables
+from tables import tables
 from compare import assert_same_rows, duckdb_views, spark_rows, sql_rows
 from curvefold.operators import activity as A
 from curvefold.operators import curves as C

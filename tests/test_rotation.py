@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import tables
+from tables import tables
 from curvefold.operators import rotation as R
 from curvefold.plans import jobs
 from curvefold.plans.catalogue import Catalogue
