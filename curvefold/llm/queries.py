@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvefold.llm import (near_duplicates, neighbours, packing, page_text, piece_codec, quality,
+from curvefold.llm import (language_id, near_duplicates, neighbours, packing, page_text, piece_codec, quality,
                            repeated_passages, sharding, token_store, toxicity)
 from curvefold.session import scratch_path
 from curvefold.sources import read_table
@@ -65,6 +65,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned without the held-out ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    filters = language_id.fit(documents, f"not {HELD_OUT}")
+    return language_id.identify(documents, filters).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
 def piece_encodings(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again."""
     model = model or vocabulary("piece_bpe_32k.model")
