@@ -139,27 +139,42 @@ def join_point_ephemerides(points: DataFrame, ephemerides: DataFrame,
     return points.join(eph, on=["name", "station", "cjd_obs"], how="left")
 
 
-def collect_light_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
-                         columns: Sequence[str] = CURVE_COLUMNS,
-                         slice_days: float = 180.0) -> DataFrame:
-    """Group flat points into one row per key with one array per column.
+# Length of the slices that long light curves are sorted and stored in.
+SLICE_DAYS = 180.0
+
+
+def time_slice(jd: Column, slice_days: float = SLICE_DAYS) -> Column:
+    """Number of the slice that holds a time; -1 for a missing time."""
+    return F.coalesce(F.floor(jd / F.lit(slice_days)), F.lit(-1)).cast("bigint")
+
+
+def light_curve_slices(points: DataFrame, keys: Sequence[str] = ("name", "station"),
+                       columns: Sequence[str] = CURVE_COLUMNS, slice_days: float = SLICE_DAYS) -> DataFrame:
+    """Group flat points into one row per key and ``slice``, with one array per column.
 
     All columns go into one struct per point, the structs are collected and
     sorted (by the columns in order, nulls first), and each array is a field
-    of the sorted structs, so arrays stay aligned and nulls stay in place.
-
-    Points are sorted per slice of ``slice_days`` of ``cjd_obs``, and the
-    slices of a key are then put one after another. The slice rises with the
-    time, so this equals one sort of the curve, but no task sorts all points
-    of a busy object.
+    of the sorted structs, so arrays stay aligned and nulls stay in place. A
+    busy object has many slices, but none is longer than ``slice_days``.
     """
     point = F.struct(*[F.col(c) for c in columns])
-    slices = (points.groupBy(*keys, F.floor(F.col("cjd_obs") / F.lit(slice_days)).alias("_slice"))
-              .agg(F.sort_array(F.collect_list(point)).alias("_part")))
-    whole = (slices.groupBy(*keys)
-             .agg(F.sort_array(F.collect_list(F.struct("_slice", "_part"))).alias("_parts"))
-             .select(*keys, F.flatten(F.col("_parts")["_part"]).alias("_pts")))
-    return whole.select(*keys, *[F.col("_pts")[c].alias(c) for c in columns])
+    slices = (points.groupBy(*keys, time_slice(F.col("cjd_obs"), slice_days).alias("slice"))
+              .agg(F.sort_array(F.collect_list(point)).alias("_pts")))
+    return slices.select(*keys, "slice", *[F.col("_pts")[c].alias(c) for c in columns])
+
+
+def collect_light_curves(points: DataFrame, keys: Sequence[str] = ("name", "station"),
+                         columns: Sequence[str] = CURVE_COLUMNS, slice_days: float = SLICE_DAYS) -> DataFrame:
+    """Group flat points into one row per key with one array per column.
+
+    The slices of a key (see :func:`light_curve_slices`) are put one after
+    another. They rise with the time, so this equals one sort of the curve, but
+    no task sorts all points of a busy object.
+    """
+    part = F.struct("slice", F.struct(*[F.col(c) for c in columns]).alias("part"))
+    whole = light_curve_slices(points, keys, columns, slice_days).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(part))["part"].alias("_parts"))
+    return whole.select(*keys, *[F.flatten(F.col("_parts")[c]).alias(c) for c in columns])
 
 
 def build_station_light_curves(named: DataFrame, partner: DataFrame,
@@ -423,3 +438,21 @@ SELECT name, CAST(pos AS INTEGER) AS pos, ciauobs AS station, cjd_obs AS jd_obs,
        cdec AS dec, cdx AS dx, cdy AS dy, "e_RA" AS ra_eph, "e_DEC" AS dec_eph
 FROM merged_ordered
 """)
+
+# Merged points that a fit may use, per name in order of time, then station.
+CLEAN_MERGED_CURVES_SQL = with_base(MERGED_POINT_ROWS + f""", judged AS (
+    SELECT * FROM merged_rows
+    WHERE cjd_obs IS NOT NULL AND cmagpsf IS NOT NULL AND cfid IS NOT NULL
+      AND NOT coalesce(sqrt(cdx * cdx + cdy * cdy) > ctol, false)
+), spaced AS (
+    SELECT *, cjd_obs - lag(cjd_obs) OVER (
+        PARTITION BY name, ciauobs ORDER BY cjd_obs, csigmapsf NULLS LAST, cmagpsf, cjd_lc NULLS LAST,
+        cra NULLS LAST, cdec NULLS LAST, ctol NULLS LAST, "cSOE" NULLS LAST, cdx NULLS LAST, cdy NULLS LAST,
+        cfid) AS gap
+    FROM judged
+), merged_ordered_clean AS (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY cjd_obs, ciauobs) AS pos
+    FROM spaced WHERE gap IS NULL OR gap > 1.0 / 86400
+)
+SELECT name, {_MERGED_LISTS} FROM merged_ordered_clean GROUP BY name
+""")

@@ -31,7 +31,7 @@ def station_rank(station, order: Sequence[str] = STATION_ORDER):
     return F.array_position(F.array(*[F.lit(s) for s in order]), station)
 
 
-def _as_block(curves: DataFrame, columns: Sequence[str]) -> DataFrame:
+def as_block(curves: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project a curve dataset onto the merged columns, padding missing ones."""
     n = F.array_size("ciauobs")
     cols = []
@@ -63,7 +63,7 @@ def merge_light_curves(curves: Sequence[DataFrame],
     if not curves:
         raise ValueError("merge_light_curves needs at least one input")
     blocks = reduce(lambda a, b: a.unionByName(b),
-                    [_as_block(c, columns) for c in curves])
+                    [as_block(c, columns) for c in curves])
     block = F.struct(
         station_rank(F.col("station"), order).alias("_rank"),
         F.col("cjd_obs").alias("_tie"),
@@ -74,24 +74,9 @@ def merge_light_curves(curves: Sequence[DataFrame],
         "name", *[F.flatten(F.col("_blocks")["_b"][c]).alias(c) for c in columns])
 
 
-def add_points(merged: DataFrame, points: DataFrame) -> DataFrame:
-    """Rows of the objects that gain ``points``, with old and new points in order.
-
-    ``points`` are flat primary-station points with ``name`` and the merged
-    columns. Stored points, ephemerides included, are kept as they are; those of
-    the partner station stay behind all others in their own order. Objects that
-    ``merged`` lacks get a row.
-    """
-    columns = [F.col(c) for c in MERGED_COLUMNS]
-    new = points.groupBy("name").agg(F.collect_list(F.struct(*columns)).alias("_new"))
-    old = merged.select("name", F.arrays_zip(*columns).alias("_old"))
-    both = old.join(new, on="name", how="right").select(
-        "name", F.concat(F.coalesce("_old", F.slice("_new", 1, 0)), "_new").alias("_all"))
-    ranked = F.transform(F.filter("_all", lambda p: p["ciauobs"] != PARTNER_STATION),
-                         lambda p: F.struct(station_rank(p["ciauobs"]).alias("_rank"), p.alias("_p")))
-    partner = F.filter("_all", lambda p: p["ciauobs"] == PARTNER_STATION)
-    ordered = both.select("name", F.concat(F.sort_array(ranked)["_p"], partner).alias("_pts"))
-    return ordered.select("name", *[F.col("_pts")[c].alias(c) for c in MERGED_COLUMNS])
+def curve_elements(curves: DataFrame, columns: Sequence[str] = MERGED_COLUMNS) -> DataFrame:
+    """Light curves, whole or in slices, as one row per point with all columns."""
+    return curves.select("name", F.inline(F.arrays_zip(*columns)))
 
 
 def flatten_merged_curves(merged: DataFrame) -> DataFrame:

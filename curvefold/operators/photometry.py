@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curvefold.functions import night_of_mjd
 from curvefold.operators.common import null_safe_join, with_base
 
 # ----------------------------------------------------------- summaries
@@ -323,6 +324,31 @@ def object_colours(named: DataFrame) -> DataFrame:
         (F.col("median_c") - F.col("median_o")).alias("colour_c_minus_o"))
 
 
+def brightness_outbursts(named: DataFrame, rise: float = 0.3, nights: int = 2) -> DataFrame:
+    """Runs of observed nights on which an object stayed brighter than predicted.
+
+    A detection's excess is V - m less the median of V - m of its object and band,
+    which takes out a wrong absolute magnitude. The gain of a night is the median
+    excess, in mag. Successive observed nights that all gain more than ``rise``
+    form an outburst if there are at least ``nights`` of them; nights without
+    detections don't end it. Returns ``name, first_night, last_night, n_nights,
+    n_points, peak_gain``. Identical rows count once.
+    """
+    rows = (named.where("name is not null and m is not null and V is not null").distinct()
+            .select("name", "filt", night_of_mjd("MJD_obs").alias("night"), (F.col("V") - F.col("m")).alias("above")))
+    usual = rows.groupBy("name", "filt").agg(F.median("above").alias("usual"))
+    nightly = (null_safe_join(rows, usual, ["name", "filt"])
+               .groupBy("name", "night").agg(F.round(F.median(F.col("above") - F.col("usual")), 6).alias("gain"),
+                                             F.count("*").alias("n")))
+    # Quiet nights before a bright one number its run: they don't change inside it.
+    so_far = Window.partitionBy("name").orderBy("night")
+    quiet = F.sum(F.when(F.col("gain") > rise, 0).otherwise(1)).over(so_far)
+    runs = nightly.withColumn("run", quiet).where(F.col("gain") > rise)
+    return (runs.groupBy("name", "run").agg(
+        F.min("night").alias("first_night"), F.max("night").alias("last_night"), F.count("*").alias("n_nights"),
+        F.sum("n").alias("n_points"), F.max("gain").alias("peak_gain")).where(F.col("n_nights") >= nights).drop("run"))
+
+
 # SQL statements of what the photometric summaries return (see common.SQL_BASE).
 
 PER_BAND_MAGNITUDE_STATS_SQL = with_base("""
@@ -350,3 +376,22 @@ FROM (
     GROUP BY name
 ) WHERE n_o > 0 AND n_c > 0
 """)
+
+BRIGHTNESS_OUTBURSTS_SQL = with_base("""
+WITH rows_once AS (
+    SELECT DISTINCT * FROM named WHERE name IS NOT NULL AND m IS NOT NULL AND "V" IS NOT NULL
+), excess AS (
+    SELECT name, CAST(floor("MJD_obs") AS BIGINT) AS night,
+           "V" - m - median("V" - m) OVER (PARTITION BY name, filt) AS e
+    FROM rows_once
+), nightly AS (
+    SELECT name, night, round(median(e), 6) AS gain, count(*) AS n FROM excess GROUP BY name, night
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY night)
+              - row_number() OVER (PARTITION BY name, gain > 0.3 ORDER BY night) AS run
+    FROM nightly
+)
+SELECT name, min(night) AS first_night, max(night) AS last_night, count(*) AS n_nights,
+       CAST(sum(n) AS BIGINT) AS n_points, max(gain) AS peak_gain
+FROM numbered WHERE gain > 0.3 GROUP BY name, run HAVING count(*) >= 2
+""")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvefold.codebook import PARTNER_STATION, STATION_ORDER, STATION_PREFIXES
-from curvefold.functions import night_of_jd
+from curvefold.functions import night_of_jd, normalise_name, station_prefix
 from curvefold.operators.common import with_base
+from curvefold.operators.names import alias_lookup
 
 PRIMARY_STATIONS = tuple(STATION_PREFIXES.values())
 ALL_STATIONS_SORTED = tuple(sorted(STATION_ORDER))
@@ -133,6 +134,31 @@ def _stations_per_object(points: DataFrame, objects: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("station")).alias("stations"))
 
 
+def trace_detection_fate(detections: DataFrame, designations: DataFrame, partner: DataFrame,
+                         strict_names: bool = True) -> DataFrame:
+    """How many detections reach the merged light curves, and where the others are lost.
+
+    Per exposure-id ``prefix`` and ``fate``: ``n_detections``, ``n_designations``
+    and the ``share`` of the prefix's detections. A detection's fate is the first
+    step that drops it: 'no_designation', 'unresolved', 'unknown_station',
+    'not_in_partner', 'no_predictions'; otherwise 'merged'. All detections of a
+    designation at a station share their fate, so they are counted first and the
+    joins see one row for each.
+    """
+    used = detections.groupBy(station_prefix("obs").alias("prefix"), "kast").agg(F.count("*").alias("n"))
+    names = alias_lookup(designations, strict_names).withColumnRenamed("alias", "kast")
+    listed = (partner.groupBy(normalise_name("name").alias("name"))
+              .agg(F.max(F.col("RA").isNotNull()).alias("predicted")))
+    fate = (F.when(F.col("kast").isNull(), "no_designation").when(F.col("name").isNull(), "unresolved")
+            .when(~F.col("prefix").isin(*STATION_PREFIXES), "unknown_station")
+            .when(F.col("predicted").isNull(), "not_in_partner").when(~F.col("predicted"), "no_predictions")
+            .otherwise("merged"))
+    counts = (used.join(names, "kast", "left").join(listed, "name", "left").groupBy("prefix", fate.alias("fate"))
+              .agg(F.sum("n").alias("n_detections"), F.count("kast").alias("n_designations")))
+    whole = F.sum("n_detections").over(Window.partitionBy("prefix"))
+    return counts.withColumn("share", F.col("n_detections") / whole)
+
+
 def station_multiplicity_histogram(points: DataFrame, objects: DataFrame) -> DataFrame:
     """Objects by number of distinct stations: ``nstations, count``, ascending."""
     per_obj = _stations_per_object(points, objects)
@@ -485,3 +511,19 @@ SELECT c.station, coalesce(sum(v.n), 0) AS n_points, coalesce(sum(v.m), 0) AS n_
        count(v.name) FILTER (WHERE v.m < v.n) AS n_objects_incomplete
 FROM primary_codes c LEFT JOIN curves v ON v.station = c.station GROUP BY c.station
 """)
+
+TRACE_DETECTION_FATE_SQL = with_base("""
+WITH all_partner AS (
+    SELECT replace(name, ' ', '_') AS name, count("RA") AS predicted FROM partner_curves GROUP BY 1
+), fates AS (
+    SELECT substr(d.obs, 1, 2) AS prefix, d.kast,
+           CASE WHEN d.kast IS NULL THEN 'no_designation' WHEN l.name IS NULL THEN 'unresolved'
+                WHEN substr(d.obs, 1, 2) NOT IN ('01', '02', '03', '04') THEN 'unknown_station'
+                WHEN p.name IS NULL THEN 'not_in_partner' WHEN p.predicted = 0 THEN 'no_predictions'
+                ELSE 'merged' END AS fate
+    FROM detections d LEFT JOIN lookup l ON d.kast = l.alias LEFT JOIN all_partner p ON l.name = p.name
+)
+SELECT prefix, fate, count(*) AS n_detections, count(DISTINCT kast) AS n_designations,
+       count(*) / sum(count(*)) OVER (PARTITION BY prefix) AS share
+FROM fates GROUP BY prefix, fate
+""")

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvefold.codebook import PARTNER_STATION
+from curvefold.codebook import MERGED_COLUMNS, PARTNER_STATION
 from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
@@ -110,6 +110,12 @@ class Catalogue:
         return M.merge_light_curves([self.station_curves_with_ephemerides,
                                      self.prepared_partner])
 
+    @cached_property
+    def merged_elements(self) -> DataFrame:
+        """Every point of the merged light curves with all columns (no arrays built)."""
+        partner = M.curve_elements(M.as_block(self.prepared_partner, MERGED_COLUMNS))
+        return self.station_points_with_ephemerides.select("name", *MERGED_COLUMNS).unionByName(partner)
+
     @cached_property
     def merged_points(self) -> DataFrame:
         """Flat points of the merged light curves (no arrays built)."""

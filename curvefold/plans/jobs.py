@@ -16,6 +16,7 @@ from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
 from curvefold.operators import reports as R
+from curvefold.plans import merged_table as T
 from curvefold.plans import pipeline as P
 from curvefold.plans.catalogue import Catalogue
 from curvefold.session import scratch_path
@@ -88,7 +89,7 @@ def prepare_partner_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_surveys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one merged light curve per object from five stored station datasets."""
     cat, root = Catalogue(spark, tables_dir), scratch_path(spark, "merge")
-    P.build_curves_with_ephemerides(spark, cat, f"{root}/stations")
+    P.build_slices_with_ephemerides(spark, cat, f"{root}/stations")
     P.prepare_partner_curves(spark, cat.partner, f"{root}/partner")
     return P.merge_surveys(spark, f"{root}/stations", f"{root}/partner", f"{root}/merged")
 
@@ -494,15 +495,53 @@ def build_merged_light_curves(spark: SparkSession, tables_dir: str) -> DataFrame
 def upsert_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the merged table, then fold in the newly delivered detections."""
 
+    return _updated_table(spark, Catalogue(spark, tables_dir)).curves()
+
+
+def _stored_table(spark: SparkSession, cat: Catalogue) -> T.MergedTable:
+    """The merged light curves of the catalogue as a new stored table."""
+    table = T.MergedTable(spark, scratch_path(spark, "merged-table"))
+    T.create_merged_table(table, cat.detections, cat.designations, cat.partner, cat.ephemerides)
+    return table
+
+
+def _updated_table(spark: SparkSession, cat: Catalogue) -> T.MergedTable:
+    """The same after all delivered drop files were folded in."""
+    table = _stored_table(spark, cat)
+    T.add_detections(table, P.first_good_deliveries(cat.catalog_lines), cat.designations, cat.partner, cat.ephemerides)
+    return table
+
+
+def objects_to_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose light curve grew when the delivered detections were folded in."""
+    return T.grown_objects(_updated_table(spark, Catalogue(spark, tables_dir)), 0, 1)
+
+
+def request_missing_ephemerides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the times of light-curve points that still lack a predicted position."""
+    table = _updated_table(spark, Catalogue(spark, tables_dir))
+    return T.request_missing_ephemerides(table, scratch_path(spark, "requests"))
+
+
+def clean_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged light curves without repeated, re-reported and mismatched points."""
+    from curvefold.operators import cleaning
+
+    root = scratch_path(spark, "clean")
+    return cleaning.write_clean_curves(Catalogue(spark, tables_dir).merged_elements, f"{root}/points", f"{root}/curves")
+
+
+def trace_detection_fate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every detection ends: in the merged light curves, or lost at which step."""
     cat = Catalogue(spark, tables_dir)
-    root = scratch_path(spark, "upsert")
-    merged = P.build_merged_light_curves(spark, cat.detections, cat.designations, cat.partner,
-                                         cat.ephemerides, f"{root}/build",
-                                         on_conflict=cat.on_conflict)
-    new_rows = P.first_good_deliveries(cat.catalog_lines)
-    return P.upsert_merged_curves(spark, merged, new_rows, cat.designations, cat.partner,
-                                  cat.ephemerides, f"{root}/merged_v2",
-                                  f"{root}/applied_files", on_conflict=cat.on_conflict)
+    return R.trace_detection_fate(cat.detections, cat.designations, cat.partner, cat.strict_names)
+
+
+def brightness_outbursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of observed nights on which an object was clearly brighter than predicted."""
+    from curvefold.operators import photometry as Ph
+
+    return Ph.brightness_outbursts(Catalogue(spark, tables_dir).named)
 
 
 def primary_position_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

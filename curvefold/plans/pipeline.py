@@ -7,8 +7,8 @@ long lineage, and a lost executor never forces a recomputation across
 stages. :func:`build_merged_light_curves` chains them all.
 
 Stages: ingest catalogue text, attach names, build per-station curves,
-attach ephemerides, prepare partner curves, merge all stations, and the
-incremental update of a merged table with newly delivered detections.
+attach ephemerides, prepare partner curves, and merge all stations. Updates of
+a stored merged table are in :mod:`curvefold.plans.merged_table`.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvefold.codebook import CATALOG_COLUMNS, EPHEMERIS_COLUMNS, STATION_ORDER
+from curvefold.codebook import CATALOG_COLUMNS, CURVE_COLUMNS, MERGED_COLUMNS, STATION_ORDER
 from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
@@ -100,6 +99,12 @@ def build_curves_with_ephemerides(spark: SparkSession, cat: Catalogue, out_root:
     return spark.read.parquet(out_root)
 
 
+def build_slices_with_ephemerides(spark: SparkSession, cat: Catalogue, out_root: str) -> DataFrame:
+    """Write the same light curves in half-year slices, so that no row holds a busy curve."""
+    write_per_station(C.light_curve_slices(cat.station_points_with_ephemerides, columns=MERGED_COLUMNS), out_root)
+    return spark.read.parquet(out_root)
+
+
 def prepare_partner_curves(spark: SparkSession, partner: DataFrame, out_path: str) -> DataFrame:
     """Write the cleaned partner curves (station I41) with their offsets."""
     write_parquet(C.prepare_partner_curves(partner), out_path)
@@ -108,7 +113,7 @@ def prepare_partner_curves(spark: SparkSession, partner: DataFrame, out_path: st
 
 def merge_surveys(spark: SparkSession, station_root: str, partner_path: str,
                   out_path: str) -> DataFrame:
-    """Read the station datasets and the partner curves, merge and write them."""
+    """Read the station datasets (whole curves or slices) and the partner curves, merge and write them."""
     stations = read_station_datasets(spark, station_root, STATION_ORDER[:-1])
     blocks = list(stations.values()) + [spark.read.parquet(partner_path)]
     write_parquet(M.merge_light_curves(blocks), out_path)
@@ -129,12 +134,8 @@ class PipelineOutputs:
         return self.path("named_detections")
 
     @property
-    def station_curves(self) -> str:
-        return self.path("station_curves")
-
-    @property
-    def station_curves_with_ephemerides(self) -> str:
-        return self.path("station_curves_with_ephemerides")
+    def station_slices(self) -> str:
+        return self.path("station_slices")
 
     @property
     def partner(self) -> str:
@@ -151,28 +152,22 @@ def build_merged_light_curves(spark: SparkSession, detections: DataFrame,
                               on_conflict: str = "first") -> DataFrame:
     """Run every stage from typed detections to the merged table.
 
-    Writes named detections, per-station curves, curves with ephemerides
-    (when given), prepared partner curves and the merged table under
+    Writes named detections, per-station light curves in half-year slices (with
+    ephemerides, when given), prepared partner curves and the merged table under
     ``out_root``; an existing output stops the run. Without ephemerides the
-    ten ephemeris arrays are nulls of the right length.
+    ten ephemeris arrays are nulls of the right length. A busy object's points
+    come together in one row only in the merged table.
     """
     out = PipelineOutputs(out_root)
     named = resolve_names(spark, detections, designations, out.named)
-    if ephemerides is None:
-        build_station_light_curves(spark, named, partner, out.station_curves)
-        station_root = out.station_curves
-    else:
-        _log_station_counts(named)
-        # One grouping builds the curves with their ephemerides (joined on flat
-        # points); the curves without them are a projection of that output.
-        with_eph = C.build_station_light_curves(named, partner, ephemerides,
-                                                on_conflict=on_conflict)
-        write_per_station(with_eph, out.station_curves_with_ephemerides)
-        stored = spark.read.parquet(out.station_curves_with_ephemerides)
-        write_per_station(stored.drop(*EPHEMERIS_COLUMNS), out.station_curves)
-        station_root = out.station_curves_with_ephemerides
+    _log_station_counts(named)
+    points = C.curve_points(C.crossmatch_objects(C.station_detections(named), partner))
+    columns = CURVE_COLUMNS
+    if ephemerides is not None:
+        points, columns = C.join_point_ephemerides(points, ephemerides, on_conflict), MERGED_COLUMNS
+    write_per_station(C.light_curve_slices(points, columns=columns), out.station_slices)
     prepare_partner_curves(spark, partner, out.partner)
-    return merge_surveys(spark, station_root, out.partner, out.merged)
+    return merge_surveys(spark, out.station_slices, out.partner, out.merged)
 
 
 def validate_detections(spark: SparkSession, detections: DataFrame, stations: DataFrame,
@@ -182,10 +177,9 @@ def validate_detections(spark: SparkSession, detections: DataFrame, stations: Da
     write_parquet(checked.where(F.col("valid")).select(*CATALOG_COLUMNS), clean_path)
     write_parquet(checked.where(~F.col("valid")).select(*CATALOG_COLUMNS, "reason"),
                   quarantine_path)
-    return checked
-
-
-# ------------------------------------------------------ incremental update
+    clean, bad = (spark.read.parquet(p) for p in (clean_path, quarantine_path))
+    return (clean.withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+            .unionByName(bad.withColumn("valid", F.lit(False))).select(checked.columns))
 
 
 def first_good_deliveries(lines: DataFrame) -> DataFrame:
@@ -198,42 +192,3 @@ def first_good_deliveries(lines: DataFrame) -> DataFrame:
     own = (F.col("file_name") == F.col("first_file_name")) & (
         F.col("line_no") == F.col("first_line_no"))
     return firsts.where(own).select("file_name", "line_no", "received_at", *CATALOG_COLUMNS)
-
-
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
-
-
-def upsert_merged_curves(spark: SparkSession, merged: DataFrame, new_rows: DataFrame,
-                         designations: DataFrame, partner: DataFrame,
-                         ephemerides: DataFrame | None, out_path: str, ledger_path: str,
-                         on_conflict: str = "first") -> DataFrame:
-    """Fold newly delivered detections into a merged light-curve table.
-
-    ``new_rows`` carry ``file_name`` and the 22 catalogue columns. Drop files
-    already listed in the ledger are skipped, so repeating an update adds
-    nothing. Objects that gain points get a new row made of their stored points
-    and the new ones; newly crossmatched objects are inserted; every other row
-    is kept unchanged. The catalogue of earlier detections is not read, so
-    updates applied one by one add up. The result is written to ``out_path``
-    and the applied files are appended to the ledger.
-    """
-    applied = _read_or_empty(spark, ledger_path, "file_name string")
-    fresh = new_rows.join(applied, on="file_name", how="left_anti")
-    named = N.resolve_names(fresh.select(*CATALOG_COLUMNS), designations)
-    points = C.curve_points(C.crossmatch_objects(C.station_detections(named), partner))
-    affected = points.select("name").distinct()
-    if ephemerides is None:
-        points = points.withColumns({c: F.lit(None).cast("double") for c in EPHEMERIS_COLUMNS})
-    else:
-        points = C.join_point_ephemerides(
-            points, ephemerides.join(affected, on="name", how="left_semi"), on_conflict)
-    kept = merged.join(affected, on="name", how="left_anti")
-    changed = M.add_points(merged, points)
-    write_parquet(kept.select(*changed.columns).unionByName(changed), out_path)
-    (fresh.select("file_name").distinct()
-     .write.mode("append").parquet(ledger_path))
-    return spark.read.parquet(out_path)

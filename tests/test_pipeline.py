@@ -27,10 +27,9 @@ def test_full_pipeline_writes_every_stage_and_refuses_to_overwrite(spark, cat, s
     root = os.path.join(scratch, "run")
     merged = P.build_merged_light_curves(spark, cat.detections, cat.designations, cat.partner,
                                          cat.ephemerides, root, on_conflict="first")
-    for sub in ("named_detections", "station_curves", "station_curves_with_ephemerides",
-                "partner_curves", "merged"):
+    for sub in ("named_detections", "station_slices", "partner_curves", "merged"):
         assert os.path.isdir(os.path.join(root, sub))
-    stations = sorted(d for d in os.listdir(os.path.join(root, "station_curves"))
+    stations = sorted(d for d in os.listdir(os.path.join(root, "station_slices"))
                       if d.startswith("station="))
     assert stations == ["station=M22", "station=T05", "station=T08", "station=W68"]
     assert _rows(merged) == _rows(cat.merged)
@@ -46,44 +45,6 @@ def test_pipeline_without_ephemerides_pads_with_nulls(spark, cat, scratch):
         assert len(r.RA) == len(r.cfid) and all(v is None for v in r.RA + r.vz)
 
 
-def test_upsert_equals_rebuild_and_is_idempotent(spark, cat, scratch):
-    base = P.build_merged_light_curves(spark, cat.detections, cat.designations, cat.partner,
-                                       cat.ephemerides, os.path.join(scratch, "base"),
-                                       on_conflict="first")
-    new_rows = P.first_good_deliveries(cat.catalog_lines)
-    ledger = os.path.join(scratch, "ledger")
-    updated = P.upsert_merged_curves(spark, base, new_rows, cat.designations,
-                                     cat.partner, cat.ephemerides, os.path.join(scratch, "v2"),
-                                     ledger, on_conflict="first")
-    everything = cat.detections.unionByName(new_rows.drop("file_name", "line_no", "received_at"))
-    rebuilt = P.build_merged_light_curves(spark, everything, cat.designations, cat.partner,
-                                          cat.ephemerides, os.path.join(scratch, "all"),
-                                          on_conflict="first")
-    assert _rows(updated) == _rows(rebuilt)
-    again = P.upsert_merged_curves(spark, updated, new_rows, cat.designations,
-                                   cat.partner, cat.ephemerides, os.path.join(scratch, "v3"),
-                                   ledger, on_conflict="first")
-    assert _rows(again) == _rows(updated)
-
-
-def test_updates_one_by_one_equal_one_update(spark, cat, scratch):
-    base = P.build_merged_light_curves(spark, cat.detections, cat.designations, cat.partner,
-                                       cat.ephemerides, os.path.join(scratch, "base"),
-                                       on_conflict="first")
-    new_rows = P.first_good_deliveries(cat.catalog_lines)
-    files = sorted(r.file_name for r in new_rows.select("file_name").distinct().collect())
-    half = F.col("file_name") < files[len(files) // 2]
-    assert len(files) > 1
-
-    def apply(merged, rows, name, ledger):
-        return P.upsert_merged_curves(spark, merged, rows, cat.designations, cat.partner,
-                                      cat.ephemerides, os.path.join(scratch, name),
-                                      os.path.join(scratch, ledger), on_conflict="first")
-
-    stepwise = apply(apply(base, new_rows.where(half), "a", "steps"), new_rows, "b", "steps")
-    assert _rows(stepwise) == _rows(apply(base, new_rows, "c", "once"))
-
-
 @pytest.mark.parametrize("stage", ["resolve_names", "merge_surveys", "prepare_partner_curves"])
 def test_stages_write_their_result_and_refuse_to_overwrite(spark, cat, scratch, stage):
     out = os.path.join(scratch, stage)

@@ -38,6 +38,9 @@ CASES = {
     "attach_ephemerides": (jobs.attach_ephemerides, C.ATTACH_EPHEMERIDES_SQL),
     "prepare_partner_curves": (jobs.prepare_partner_curves, C.PREPARE_PARTNER_CURVES_SQL),
     "merge_surveys": (jobs.merge_surveys, C.MERGE_SURVEYS_SQL),
+    "clean_merged_curves": (jobs.clean_merged_curves, C.CLEAN_MERGED_CURVES_SQL),
+    "trace_detection_fate": (jobs.trace_detection_fate, R.TRACE_DETECTION_FATE_SQL),
+    "brightness_outbursts": (jobs.brightness_outbursts, P.BRIGHTNESS_OUTBURSTS_SQL),
     "flatten_merged_curves": (jobs.flatten_merged_curves, C.FLATTEN_MERGED_CURVES_SQL),
     "partner_position_offsets": (jobs.partner_position_offsets, C.PARTNER_POSITION_OFFSETS_SQL),
     "misaligned_partner_curves": (jobs.misaligned_partner_curves,
