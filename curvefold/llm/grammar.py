@@ -1,9 +1,10 @@
 """Re-Pair compression of token ids, with access to single documents.
 
 Frequent pairs of neighbouring symbols are replaced by new symbols, again and
-again. Each pass takes many pairs at once, the most frequent first; where two
-of them overlap, the more frequent one wins. Pairs never contain the end id,
-so a document's symbols can be expanded without those of its neighbours.
+again, until no pair is frequent or no symbol is left. Each pass takes many pairs
+at once, the most frequent first; where two of them overlap, the more frequent
+one wins. Pairs never contain the end id, so a document's symbols can be expanded
+without those of its neighbours.
 """
 
 from __future__ import annotations
@@ -14,10 +15,16 @@ import numpy as np
 
 from curvefold.llm.arrow import ranges
 
-# Symbols fit in 16 bits: token ids below, rules above.
-SYMBOLS = 1 << 16
-PASSES = 3
 LEAST_COUNT = 8
+# Rules found in one pass, at most.
+PASS_RULES = 1 << 14
+# Pairs this many times rarer than the best one wait for a later pass.
+NEAR_BEST = 12
+
+
+def symbol_type(vocabulary: int) -> np.dtype:
+    """Symbols take 16 bits if that leaves room for rules above the token ids, else 32."""
+    return np.dtype("<u2" if vocabulary <= 60_000 else "<u4")
 
 
 @dataclass
@@ -31,12 +38,21 @@ class Grammar:
     expansion: np.ndarray
 
 
+def _slots(codes: np.ndarray, bits: int) -> np.ndarray:
+    """A number below ``2 ** bits`` for each pair code, by hash."""
+    factor = codes.dtype.type(2654435761 if codes.itemsize == 4 else 0x9E3779B97F4A7C15)
+    return (codes * factor) >> codes.dtype.type(8 * codes.itemsize - bits)
+
+
 def _frequent_pairs(codes: np.ndarray, most: int) -> np.ndarray:
-    """The most frequent pair codes, best first."""
+    """The pair codes that are nearly as frequent as the best one, best first.
+
+    Pairs made of the new symbols may turn out more frequent than the rest.
+    """
     ordered = np.sort(codes)
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     counts = np.diff(np.append(starts, len(ordered)))
-    often = np.flatnonzero(counts >= LEAST_COUNT)
+    often = np.flatnonzero(counts >= max(LEAST_COUNT, counts.max(initial=0) / NEAR_BEST))
     best = often[np.argsort(-counts[often], kind="stable")[:most]]
     return ordered[starts[best]]
 
@@ -46,8 +62,8 @@ def _replace(symbols: np.ndarray, codes: np.ndarray, pairs: np.ndarray,
     """Replace the chosen pairs; ``pairs[k]`` becomes symbol ``first + k``."""
     # A table by hash; of pairs that share a slot only the best is found.
     slot = np.full(1 << 18, -1, np.int16)
-    slot[((pairs * np.uint32(2654435761)) >> np.uint32(14))[::-1]] = np.arange(len(pairs))[::-1]
-    rank = slot[(codes * np.uint32(2654435761)) >> np.uint32(14)]
+    slot[_slots(pairs, 18)[::-1]] = np.arange(len(pairs))[::-1]
+    rank = slot[_slots(codes, 18)]
     at = np.flatnonzero(rank >= 0)
     at = at[pairs[rank[at]] == codes[at]]
     rank = rank[at].astype(np.int32)
@@ -70,25 +86,24 @@ def _replace(symbols: np.ndarray, codes: np.ndarray, pairs: np.ndarray,
     return out[keep]
 
 
-def compress(ids: np.ndarray, vocabulary: int, end_id: int,
-             passes: int = PASSES) -> tuple[np.ndarray, Grammar]:
+def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray, Grammar]:
     """Symbols and rules for ``ids`` (all below ``vocabulary``)."""
-    symbols = ids.astype(np.uint16)
+    kind = symbol_type(vocabulary)
+    wide = np.uint32 if kind.itemsize == 2 else np.uint64
+    bits, room = wide(8 * kind.itemsize), min(1 << 8 * kind.itemsize, vocabulary + (1 << 20)) - vocabulary
+    symbols = ids.astype(kind)
     lefts, rights, made = [], [], 0
-    for k in range(passes):
-        if len(symbols) < 2:
-            break
-        codes = (symbols[:-1].astype(np.uint32) << np.uint32(16)) | symbols[1:]
+    while len(symbols) > 1 and made < room:
+        codes = (symbols[:-1].astype(wide) << bits) | symbols[1:]
         inside = (symbols[:-1] != end_id) & (symbols[1:] != end_id)
-        pairs = _frequent_pairs(codes[inside], (SYMBOLS - vocabulary - made) // (passes - k))
+        pairs = _frequent_pairs(codes[inside], min(room - made, PASS_RULES))
         if not len(pairs):
             break
         symbols = _replace(symbols, codes, pairs, vocabulary + made)
-        lefts.append(pairs >> np.uint32(16))
-        rights.append(pairs & np.uint32(0xFFFF))
+        lefts.append(pairs >> bits)
+        rights.append(pairs & ((wide(1) << bits) - wide(1)))
         made += len(pairs)
-    left, right = (np.concatenate([np.zeros(0, np.uint16), *x]).astype(np.uint16)
-                   for x in (lefts, rights))
+    left, right = (np.concatenate([np.zeros(0, kind), *x]).astype(kind) for x in (lefts, rights))
     expansion = np.ones(vocabulary + made, np.int64)
     for r in range(made):
         expansion[vocabulary + r] = expansion[left[r]] + expansion[right[r]]

@@ -24,7 +24,10 @@ from curvefold.llm.arrow import text_slices
 
 TEXT = "page_id bigint, url string, text string, n_chars bigint"
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# Quotes count only at the start of a value. A tag that never ends takes the rest of
+# the page, so every character is looked at once.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|))*+)(?:>|\Z)"""
+                    r"""|<[!?][^>]*+(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""(?:class|id|role|aria-hidden|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 _CLASS = re.compile(r"""\sclass\s*=\s*["']?([^"'>]*)""", re.I)
 _SPACE = re.compile(r"\s+")
@@ -46,6 +49,9 @@ SURROUNDINGS = re.compile(
 # as comments-open say that a page has replies, not that these are replies.
 REPLIES = re.compile(r"(?:^|[\s_-])(?<!has-)(?<!no-)(?<!with-)(?:comments?|disqus|replies|respond)"
                      r"(?!-(?:open|closed|enabled|disabled))(?:$|[\s_-])", re.I)
+_HEADING = re.compile(r"(?:^|/)h[1-6](?:\.[^/]*)?$")
+# Elements inside one another beyond this number count as neighbours.
+DEEPEST = 400
 # What an element's markup says of it.
 SHOWN, DROPPED, SURROUNDING, REPLY = range(4)
 # Elements that an opening tag closes if they are open.
@@ -94,7 +100,7 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
     never closed end with the element around them.
     """
     found: list[tuple[str, list[tuple[str, tuple[int, ...]]], bool]] = []
-    stack: list[tuple[str, str, int]] = []  # tag, label in the path, and kind
+    stack: list[tuple[str, str, int]] = []  # tag, path down to it, and kind
     words: list[tuple[str, tuple[int, ...]]] = []
     kinds: list[int] = []  # of the elements named as surroundings
     above: tuple[int, ...] = ()  # those that are open
@@ -105,7 +111,7 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
     def end_block() -> None:
         nonlocal words
         if words:
-            found.append(("/".join(label for _, label, _ in stack if label), words, article > 0))
+            found.append((stack[-1][1] if stack else "", words, article > 0))
             words = []
 
     def close(depth: int) -> None:
@@ -139,7 +145,7 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
         elif tag in RAW and not m[3].endswith("/"):
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
-        elif tag not in VOID:
+        elif tag not in VOID and len(stack) < DEEPEST:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] in CLOSES.get(tag, ()):
                     close(i)
@@ -148,14 +154,17 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
                     break
             kind = _kind(tag, m[3], article > 0)
             name = _CLASS.search(m[3]) if tag not in ("article", "main") else None
-            label = "" if tag not in BLOCKS else f"{tag}.{name[1].replace('/', ' ')}" if name else tag
+            path = stack[-1][1] if stack else ""
+            if tag in BLOCKS:
+                label = f"{tag}.{name[1].replace('/', ' ')}" if name else tag
+                path = f"{path}/{label}" if path else label
             if tag == "main" and not off:
                 mains.update(above)
             elif tag == "article" and not off and all(t != "article" for t, _, _ in stack) and not any(
                     SURROUNDINGS.search(n[1] or n[2] or n[3] or "") for n in _NAMED.finditer(m[3])):
                 articles.update(above)
                 free = free or not above
-            stack.append((tag, label, kind))
+            stack.append((tag, path, kind))
             off += kind == DROPPED
             article += tag in ("article", "main")
             if kind > DROPPED:
@@ -198,7 +207,9 @@ def main_text(html: str) -> str:
     """The article of a page, blocks joined by an empty line.
 
     The paths that score above the page's spread are content, and so is what
-    stands beside them in the same element, such as titles and short lines.
+    stands beside them in the same element, such as titles and short lines. On a
+    page without ``article`` and ``main``, so is everything between them, and
+    headings and sentences in elements of their own.
     """
     found = blocks(html)
     if not found:
@@ -208,7 +219,12 @@ def main_text(html: str) -> str:
     chosen = [b for b, score in zip(found, scores) if score >= level]
     inside = any(article for _, _, article in chosen)
     holders = tuple(_container(p) + "/" for p, _, article in chosen if article == inside)
-    return "\n\n".join(text for path, text, _ in found if f"{path}/".startswith(holders))
+    kept = [f"{path}/".startswith(holders) for path, _, _ in found]
+    if not inside:
+        first, last = kept.index(True), len(kept) - kept[::-1].index(True)
+        kept = [first <= i < last or bool(_HEADING.search(path) or _PROSE.search(text))
+                for i, (path, text, _) in enumerate(found)]
+    return "\n\n".join(text for (_, text, _), keep in zip(found, kept) if keep)
 
 
 def extract(pages: DataFrame) -> DataFrame:

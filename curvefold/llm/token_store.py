@@ -4,7 +4,7 @@ A stored block holds whole documents. Its columns: ``shard`` and ``block``
 (their order is the order of documents), ``n_tokens``, and little-endian
 binaries: ``doc_ids`` (int64; ``null_ids`` marks the null ones), ``lengths``
 (uint32 ids of each document), ``spans`` (uint32 symbols of each document),
-``symbols``, ``left`` and ``right`` (uint16) and ``expansion`` (uint32), which
+``symbols``, ``left`` and ``right`` (16 or 32 bits) and ``expansion`` (uint32), which
 are the grammar of :mod:`curvefold.llm.grammar`. One document can be read by
 expanding its span alone.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvefold.llm.arrow import WORD_SLICE_BYTES, text_slices
-from curvefold.llm.grammar import Grammar, compress, expand
+from curvefold.llm.grammar import Grammar, compress, expand, symbol_type
 from curvefold.llm.word_codec import WordCodec
 
 END_ID = 2
@@ -43,8 +43,8 @@ def _stored(shard: int, block: int, doc_ids: list[pa.Array], lengths: list[np.nd
         "doc_ids": docs.fill_null(0).to_numpy().astype("<i8"),
         "null_ids": docs.is_null().to_numpy(zero_copy_only=False).astype("u1"),
         "lengths": np.concatenate(lengths).astype("<u4"),
-        "spans": np.diff(ends, prepend=0).astype("<u4"), "symbols": symbols.astype("<u2"),
-        "left": rules.left.astype("<u2"), "right": rules.right.astype("<u2"),
+        "spans": np.diff(ends, prepend=0).astype("<u4"), "symbols": symbols,
+        "left": rules.left, "right": rules.right,
         "expansion": rules.expansion.astype("<u4"),
     }
     row = {"shard": shard, "block": block, "n_tokens": int(sum(x.sum() for x in lengths)),
@@ -91,9 +91,10 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: i
 
 def block_documents(row: dict) -> Iterator[tuple[int | None, np.ndarray]]:
     """Every document of one stored block with its ids."""
+    symbol = symbol_type(row["vocabulary"])
     part = {k: np.frombuffer(row[k], kind) for k, kind in (
-        ("doc_ids", "<i8"), ("null_ids", "u1"), ("lengths", "<u4"), ("symbols", "<u2"),
-        ("left", "<u2"), ("right", "<u2"), ("expansion", "<u4"))}
+        ("doc_ids", "<i8"), ("null_ids", "u1"), ("lengths", "<u4"), ("symbols", symbol),
+        ("left", symbol), ("right", symbol), ("expansion", "<u4"))}
     ids = expand(part["symbols"], Grammar(row["vocabulary"], part["left"], part["right"],
                                           part["expansion"]))
     end = np.cumsum(part["lengths"], dtype=np.int64)
@@ -106,9 +107,10 @@ def one_document(row: dict, k: int) -> np.ndarray:
     """Ids of the ``k``-th document of a stored block, expanding nothing else."""
     spans = np.frombuffer(row["spans"], "<u4").astype(np.int64)
     start = int(spans[:k].sum())
+    symbol = symbol_type(row["vocabulary"])
     rules = Grammar(row["vocabulary"], *(np.frombuffer(row[c], t) for c, t in (
-        ("left", "<u2"), ("right", "<u2"), ("expansion", "<u4"))))
-    return expand(np.frombuffer(row["symbols"], "<u2")[start:start + int(spans[k])], rules)
+        ("left", symbol), ("right", symbol), ("expansion", "<u4"))))
+    return expand(np.frombuffer(row["symbols"], symbol)[start:start + int(spans[k])], rules)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

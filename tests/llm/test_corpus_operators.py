@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from curvefold.llm import (near_duplicates, neighbours, packing, page_text, piece_codec, quality,
+from curvefold.llm import (grammar, near_duplicates, neighbours, packing, page_text, piece_codec, quality,
                            repeated_passages, sharding, suffix_array, token_store, toxicity)
 from curvefold.llm.word_codec import WordCodec
 from curvefold.session import scratch_path
@@ -244,3 +245,28 @@ def test_a_wrapper_named_like_surroundings_keeps_its_article(wrapper, holder):
       </{wrapper.split()[0]}><div class="ad">Buy this.</div><footer>(c)</footer>"""
     got = page_text.main_text(page)
     assert got == "First line, of it.\n\nSecond one, it goes on."
+
+
+def test_sections_and_titles_in_elements_of_their_own_are_kept():
+    # Invented pages without an article element.
+    long = "It goes on, and on, with many words. " * 8
+    page = f"""<body><div class="menu"><a>Home</a></div><div><a>News</a></div><div class=head1><h1>Title</h1></div>
+      <div class=text><p class=it's>{long}</p><p>Second, of it.</p></div><div class=more><h2>More</h2><p>A short one.</p></div>
+      <div><a>Next</a></div><footer>(c)</footer>"""
+    assert page_text.main_text(page).split("\n\n") == ["Title", long.strip(), "Second, of it.", "More", "A short one."]
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a x="', "<div>x", "<b>", "</i>", "<!-", "<p class='", "<title>", "<b></i>"])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    page_text.main_text("<p>Text, first.</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8
+
+
+def test_rules_are_found_until_no_pair_is_frequent():
+    rng = np.random.default_rng(5)
+    for vocabulary in (49_000, 70_000):
+        ids = np.tile(np.append(rng.integers(3, vocabulary, 500), 2), 40)
+        symbols, rules = grammar.compress(ids, vocabulary, 2)
+        assert (grammar.expand(symbols, rules) == ids).all()
+        assert len(symbols) == 80 and rules.expansion.max() == 500
