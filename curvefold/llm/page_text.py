@@ -218,8 +218,9 @@ def main_text(html: str) -> str:
     level = min(scores.std(), scores.max())
     chosen = [b for b, score in zip(found, scores) if score >= level]
     inside = any(article for _, _, article in chosen)
-    holders = tuple(_container(p) + "/" for p, _, article in chosen if article == inside)
-    kept = [f"{path}/".startswith(holders) for path, _, _ in found]
+    holders = tuple({_container(p) + "/" for p in {p for p, _, article in chosen if article == inside}})
+    held = {path: f"{path}/".startswith(holders) for path in {path for path, _, _ in found}}
+    kept = [held[path] for path, _, _ in found]
     if not inside:
         first, last = kept.index(True), len(kept) - kept[::-1].index(True)
         kept = [first <= i < last or bool(_HEADING.search(path) or _PROSE.search(text))
