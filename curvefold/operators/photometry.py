@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from curvefold.functions import night_of_mjd
 from curvefold.operators.common import null_safe_join, with_base
+from curvefold.session import cut_lineage
 
 # ----------------------------------------------------------- summaries
 
@@ -147,89 +148,53 @@ def sigma_clipped_magnitudes(station_rows: DataFrame, n_sigma: float = 3.0) -> D
 # ------------------------------------------------------------ H-G fit
 
 
-def _hg_residual(g: Column) -> Column:
-    """m1AU + 2.5 log10((1 - G) P1 + G P2): for fixed G its mean over a group is H."""
-    return F.col("m1AU") + F.lit(2.5) * F.log10((F.lit(1.0) - g) * F.col("_p1")
-                                                 + g * F.col("_p2"))
+def _hg_flux(g: Column) -> Column:
+    """Brightness at a row's phase angle for slope G, relative to phase 0."""
+    return (F.lit(1.0) - g) * F.col("_p1") + g * F.col("_p2")
 
 
-def hg_phase_curve_fit(named: DataFrame, min_rows: int = 10, coarse_points: int = 21,
-                       fine_points: int = 21) -> DataFrame:
+def hg_phase_curve_fit(named: DataFrame, min_rows: int = 10, coarse_points: int = 6, steps: int = 4) -> DataFrame:
     """Fit H and G of the two-parameter phase curve per (name, filt).
 
     Least squares of ``m1AU`` against ``H - 2.5 log10((1 - G) P1 + G P2)``,
     with ``P1 = exp(-3.33 tan(a/2)^0.63)``, ``P2 = exp(-1.87 tan(a/2)^1.22)``,
-    ``a`` the phase angle and G in [0, 1]. For fixed G the best H is the
-    group mean of the residual and the squared error is n times its
-    variance, so evaluating a set of G values is one grouped aggregation of
-    the rows (partial sums map-side, no group gathered in one task).
-
-    A coarse grid over [0, 1] picks the basin; a fine grid spanning the
-    coarse neighbours of the best point refines it; a parabola through the
-    best fine point and its neighbours gives G, and the same quadratic
-    interpolation gives H and the variance there. Groups with fewer than
-    ``min_rows`` rows are skipped. Columns ``name, filt, n, H, G, rms``.
+    ``a`` the phase angle and G in [0, 1]. For fixed G the best H is the mean of
+    ``m1AU + 2.5 log10(...)`` over the group, and the squared error is n times
+    its variance.
+
+    A coarse grid over [0, 1] picks the basin. Each further step needs five sums
+    per group: they give the best G of the curve's tangent (Gauss-Newton), kept
+    inside [0, 1], and H and the variance there. All sums are partial first, so no
+    group is gathered in one task. Groups with fewer than ``min_rows`` rows are
+    skipped. Columns ``name, filt, n, H, G, rms``.
     """
     keys = ["name", "filt"]
     t = F.tan(F.radians(F.col("SOE")) / F.lit(2.0))
-    rows = (named.where(F.col("name").isNotNull() & F.col("m1AU").isNotNull()
-                        & F.col("SOE").isNotNull())
-            .select(*keys, "m1AU",
-                    F.exp(F.lit(-3.33) * F.pow(t, F.lit(0.63))).alias("_p1"),
-                    F.exp(F.lit(-1.87) * F.pow(t, F.lit(1.22))).alias("_p2")))
-
-    def evaluate(of: DataFrame, groups: list[str], grid: list[Column]) -> DataFrame:
-        # Per group: the G values sorted, each with n, H and variance. Every G
-        # is a pair of aggregates, so no row is copied.
-        sums = [x for k, g in enumerate(grid) for x in (
-            F.avg(_hg_residual(g)).alias(f"h{k}"), F.var_pop(_hg_residual(g)).alias(f"v{k}"))]
-        points = [F.struct(g.alias("G"), F.col(f"h{k}").alias("H"), F.col(f"v{k}").alias("v"), "n")
-                  for k, g in enumerate(grid)]
-        return of.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), *sums).select(
-            *keys, F.array_sort(F.array_distinct(F.array(*points))).alias("_pts"))
-
-    def best_index(pts: Column) -> Column:
-        variances = F.transform(pts, lambda p: p["v"])
-        return F.array_position(variances, F.array_min(variances)).cast("int")
-
-    coarse_step = 1.0 / (coarse_points - 1)
-    coarse = evaluate(rows, keys, [F.lit(k * coarse_step) for k in range(coarse_points)])
-    coarse = coarse.where(F.get(F.col("_pts"), 0)["n"] >= min_rows).select(
-        *keys, F.get(F.col("_pts"), best_index(F.col("_pts")) - 1)["G"].alias("_g0"))
-
-    fine_step = 2.0 * coarse_step / (fine_points - 1)
-    half = (fine_points - 1) // 2
-    fine_grid = [F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_g0") + F.lit(j * fine_step)))
-                 for j in range(-half, half + 1)]
-    fine = evaluate(null_safe_join(rows, coarse, keys), [*keys, "_g0"], fine_grid)
-
-    i = best_index(F.col("_pts"))
-    size = F.array_size("_pts")
-    # Three consecutive points around the best one, moved inward at the edges.
-    c = F.least(F.greatest(i, F.lit(2)), size - 1)
-    p0 = F.get(F.col("_pts"), c - 2)
-    p1 = F.get(F.col("_pts"), c - 1)
-    p2 = F.get(F.col("_pts"), c)
-    h = p1["G"] - p0["G"]
-    curvature = p0["v"] - F.lit(2.0) * p1["v"] + p2["v"]
-    vertex = h * (p0["v"] - p2["v"]) / (F.lit(2.0) * curvature)
-    lo = F.greatest(F.lit(0.0) - p1["G"], F.lit(0.0) - h)
-    hi = F.least(F.lit(1.0) - p1["G"], h)
-    best = F.get(F.col("_pts"), i - 1)
-    shift = F.when((size >= 3) & (curvature > 0),
-                   F.least(F.greatest(vertex, lo), hi))
-    u = shift / h
-
-    # Quadratic (Lagrange) interpolation at p1 + u*h through p0, p1, p2.
-    def at_vertex(field: str) -> Column:
-        return F.when(shift.isNull(), best[field]).otherwise(
-            p0[field] * u * (u - 1) / 2 - p1[field] * (u - 1) * (u + 1)
-            + p2[field] * u * (u + 1) / 2)
-
-    return fine.select(
-        *keys, best["n"].cast("bigint").alias("n"), at_vertex("H").alias("H"),
-        F.coalesce(p1["G"] + shift, best["G"]).alias("G"),
-        F.sqrt(F.greatest(at_vertex("v"), F.lit(0.0))).alias("rms"))
+    rows = cut_lineage(
+        named.where(F.col("name").isNotNull() & F.col("m1AU").isNotNull() & F.col("SOE").isNotNull())
+        .select(*keys, "m1AU", F.exp(F.lit(-3.33) * F.pow(t, F.lit(0.63))).alias("_p1"),
+                F.exp(F.lit(-1.87) * F.pow(t, F.lit(1.22))).alias("_p2")))
+
+    grid = [k / (coarse_points - 1) for k in range(coarse_points)]
+    spread = [F.struct(F.var_pop(F.col("m1AU") + F.lit(2.5) * F.log10(_hg_flux(F.lit(g)))).alias("v"),
+                       F.lit(g).alias("G")) for g in grid]
+    fit = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.array_min(F.array(*spread))["G"].alias("G"))
+           .where(F.col("n") >= min_rows).select(*keys, "G"))
+    for _ in range(steps):
+        flux = _hg_flux(F.col("G"))
+        level = F.col("m1AU") + F.lit(2.5) * F.log10(flux)
+        slope = F.lit(2.5 / math.log(10)) * (F.col("_p2") - F.col("_p1")) / flux
+        sums = null_safe_join(rows, fit.select(*keys, "G"), keys).select(
+            *keys, "G", level.alias("r"), slope.alias("d")).groupBy(*keys, "G").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("r").alias("r"), F.avg("d").alias("d"), F.var_pop("r").alias("vr"),
+            F.var_pop("d").alias("vd"), F.covar_pop("r", "d").alias("c"))
+        move = F.coalesce(-F.try_divide(F.col("c"), F.col("vd")), F.lit(0.0))
+        move = F.least(F.greatest(move, -F.col("G")), F.lit(1.0) - F.col("G"))
+        fit = sums.withColumn("_m", move).select(
+            *keys, "n", (F.col("r") + F.col("_m") * F.col("d")).alias("H"), (F.col("G") + F.col("_m")).alias("G"),
+            F.sqrt(F.greatest(F.col("vr") + 2 * F.col("_m") * F.col("c") + F.col("_m") ** 2 * F.col("vd"), F.lit(0.0)))
+            .alias("rms"))
+    return fit
 
 
 # ------------------------------------------------------- zero points

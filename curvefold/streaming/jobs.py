@@ -55,7 +55,7 @@ def stream_ingest_catalog(lines: DataFrame, out_root: str,
 
 # ------------------------------------------------ station night counts
 
-_MAX_SCHEMA = T.StructType([T.StructField("max_mjd", T.DoubleType())])
+_MAX_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("max_mjd", T.DoubleType())])
 _COUNTED_SCHEMA = T.StructType([
     T.StructField("station", T.StringType()), T.StructField("night", T.LongType()),
     T.StructField("kast", T.StringType())])
@@ -68,9 +68,9 @@ def stream_station_night_counts(lines: DataFrame, out_root: str, lateness_days:
     A line is too late, and not counted, when its MJD_obs is more than
     ``lateness_days`` below the largest MJD_obs of counted lines received
     strictly earlier. Lines below that maximum never raise it, so the
-    threshold is the running maximum over all eligible earlier lines: kept
-    across batches as a one-row state partition per batch, and within a batch
-    as a cumulative maximum over its (few) distinct arrival times.
+    threshold is the running maximum over all eligible earlier lines. Each batch
+    stores the maximum of every arrival time (there are few, one per drop), so
+    that a drop split over two batches doesn't judge itself.
 
     Each batch appends its counted ``(station, night, kast)`` rows and
     rewrites the per-night rows it touched as an upsert log; the result is
@@ -84,24 +84,18 @@ def stream_station_night_counts(lines: DataFrame, out_root: str, lateness_days:
                 .select("received_at", "MJD_obs", "kast",
                         decode_station("obs").alias("station"),
                         F.floor("MJD_obs").cast("bigint").alias("night")))
-        # The running maximum of earlier batches is one number.
-        prior_max = read_batches(spark, f.path("_max"), _MAX_SCHEMA, before=batch_id).agg(
-            F.max("max_mjd")).collect()[0][0]
-        per_time = rows.groupBy("received_at").agg(F.max("MJD_obs").alias("_m"))
+        own_max = rows.groupBy("received_at").agg(F.max("MJD_obs").alias("max_mjd"))
+        write_batch(own_max, f.path("_max"), batch_id)
+        known = read_batches(spark, f.path("_max"), _MAX_SCHEMA, before=batch_id + 1)
+        per_time = known.groupBy("received_at").agg(F.max("max_mjd").alias("_m"))
         earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-        thresholds = per_time.select(
-            "received_at",
-            F.greatest(F.max("_m").over(earlier), F.lit(prior_max).cast("double"))
-            .alias("_threshold"))
+        thresholds = per_time.select("received_at", F.max("_m").over(earlier).alias("_threshold"))
         judged = rows.join(thresholds, on="received_at")
         counted = judged.where(F.col("_threshold").isNull() | F.col("MJD_obs").isNull()
                                | (F.col("MJD_obs") >= F.col("_threshold")
                                   - F.lit(lateness_days)))
         counted = counted.select("station", "night", "kast").persist()
         write_batch(counted, f.path("counted"), batch_id)
-        new_max = rows.agg(F.greatest(F.max("MJD_obs"), F.lit(prior_max).cast("double"))
-                           .alias("max_mjd"))
-        write_batch(new_max, f.path("_max"), batch_id)
         touched = counted.select("station", "night").distinct()
         history = read_batches(spark, f.path("counted"), _COUNTED_SCHEMA)
         history = history.where(F.col("batch_id") <= F.lit(batch_id))

@@ -103,6 +103,17 @@ def test_station_nights_drop_late_lines(spark, scratch):
     assert got == {("T05", 60300): (2, 2), ("T08", 60301): (1, 1), ("T05", 60302): (1, 1)}
 
 
+def test_a_delivery_split_over_two_batches_does_not_judge_itself(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    day, now = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc), time.time() - 1000
+    write_drop(landing, "d1", day, [line(60300.1)], now)
+    write_drop(landing, "d1b", day, [line(60150.5)], now + 10)
+    write_drop(landing, "d2", day + datetime.timedelta(days=1), [line(60151.5), line(60299.5)], now + 20)
+    got = {r.night for r in S.stream_station_night_counts(drop_stream(spark, landing, 1), out).collect()}
+    assert got == {60300, 60150, 60299}
+
+
 def test_object_state_and_alert_streams(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
