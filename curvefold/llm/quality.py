@@ -21,10 +21,13 @@ RULES = {
     "many_symbols": lambda m: 10 * m["n_symbols"] > 3 * m["n_words"],
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "shouting": lambda m: 10 * m["n_marks"] > 3 * m["n_words"],
+    "stutter": lambda m: 5 * m["n_stutter"] > m["n_words"],
+    "few_letters": lambda m: 2 * m["n_letters"] < m["word_chars"],
+    "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 50 * m["n_words"]),
 }
 BASE = ("few_words", "repeated_windows")
 # What each version of the policy rejects.
-POLICIES = {1: BASE, 2: tuple(RULES)}
+POLICIES = {1: BASE, 2: tuple(RULES)[:5], 3: tuple(RULES)}
 
 
 def bit(rule: str) -> int:
@@ -69,17 +72,21 @@ def _measured(text: Column) -> Column:
         F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", F.lit(""))).alias("n_symbols"),
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         F.char_length(F.regexp_replace(text, r"[^!]+", F.lit(""))).alias("n_marks"),
+        F.size(F.filter(w, lambda v, i: v == F.get(w, i - 1))).alias("n_stutter"),
+        F.char_length(F.regexp_replace(text, r"\P{L}+", F.lit(""))).alias("n_letters"),
         _repeated_words(w).alias("n_repeat_words"))))
 
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_marks", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_marks", "n_stutter", "n_letters",
+            "n_repeat_words")
 
 
 def ledger(documents: DataFrame) -> DataFrame:
     """Every document with its measurements and failure bits.
 
     Adds ``ledger``, a struct of ``MEASURES`` and ``failures``, the bits of the
-    rules that the whole text fails. A null text has no words.
+    rules that the whole text fails. A null text has no words. A column of that
+    name in ``documents`` is replaced.
     """
     def entry(m: Column) -> Column:
         failed = [F.when(test(m), F.lit(bit(rule))).otherwise(F.lit(0)) for rule, test in RULES.items()]
@@ -89,7 +96,7 @@ def ledger(documents: DataFrame) -> DataFrame:
 
 
 def apply_policy(marked: DataFrame, version: int) -> DataFrame:
-    """Adds ``kept``: whether the policy finds no failure in the ledger."""
+    """Adds ``kept``, or replaces it: whether the policy finds no failure in the ledger."""
     return marked.withColumn("kept", F.col("ledger.failures").bitwiseAND(F.lit(mask(version))) == 0)
 
 

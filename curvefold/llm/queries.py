@@ -17,7 +17,7 @@ from curvefold.llm import (language_id, near_duplicates, neighbours, packing, pa
 from curvefold.session import scratch_path
 from curvefold.sources import read_table
 
-QUALITY_POLICY = 2
+QUALITY_POLICY = 3
 SHARDS = 40
 NEIGHBOURS = 20
 # One document in five never takes part in training, by a checksum of its id.
@@ -36,13 +36,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None
 
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the quality rules measured in every document, and their verdict."""
-    marked = quality.apply_policy(quality.ledger(
-        read_table(spark, tables_dir, "documents").select("doc_id", "text")), QUALITY_POLICY)
+    """What the quality rules measured in every document, and their verdict.
+
+    The ledger is stored first. The policy in force, the one before it and the
+    question which documents a single rule removes only read its bits.
+    """
+    path = scratch_path(spark, "quality-ledger")
+    quality.ledger(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text").write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = quality.apply_policy(stored, QUALITY_POLICY - 1).withColumnRenamed("kept", "kept_before")
+    marked = quality.apply_policy(before, QUALITY_POLICY)
     base = sum(map(quality.bit, quality.BASE))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return marked.select("doc_id", *(F.col(f"ledger.{c}").cast("bigint").alias(c) for c in counts),
-                         (F.col("ledger.failures").bitwiseAND(F.lit(base)) != 0).alias("base_failed"), "kept", "ledger.failures")
+                         (F.col("ledger.failures").bitwiseAND(F.lit(base)) != 0).alias("base_failed"), "kept", "ledger.failures",
+                         "kept_before", (F.bit_count("ledger.failures") == 1).alias("removed_alone"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

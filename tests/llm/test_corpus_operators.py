@@ -101,8 +101,15 @@ def test_quality_measures_and_ablation(documents, no_documents):
         assert (m.n_words, m.word_chars, m.n_repeat_words, m.n_dup_lines) == (
             len(words), sum(map(len, words)), len(repeated), len(lines) - len(set(lines)))
         assert row.kept == (len(words) >= 20 and 100 * len(repeated) <= 30 * len(words))
+        letters = sum(c.isalpha() for c in row.text or "")
+        fails = [len(words) < 20, 100 * len(repeated) > 30 * len(words),
+                 10 * len(re.findall(r"[#*$%&|<>]", row.text or "")) > 3 * len(words),
+                 2 * (len(lines) - len(set(lines))) > len(lines), 10 * (row.text or "").count("!") > 3 * len(words),
+                 5 * sum(a == b for a, b in zip(words, words[1:])) > len(words), 2 * letters < m.word_chars,
+                 not 2 * len(words) <= m.word_chars <= 50 * len(words)]
+        assert m.failures == sum(1 << k for k, failed in enumerate(fails) if failed), row.doc_id
     removed = {r.rule: r.removed_alone for r in quality.ablation(rows, 1).collect()}
-    assert removed["few_words"] == rows.where("ledger.n_words < 20 and ledger.failures = 1").count()
+    assert removed["few_words"] == rows.where("ledger.n_words < 20 and ledger.failures & 3 = 1").count()
     assert quality.ledger(no_documents).count() == 0
 
 
