@@ -34,7 +34,7 @@ from curvefold.llm.suffix_array import common_prefixes, suffix_array, words_at
 from curvefold.session import scratch_path
 
 # Text that gets one suffix array; blocks with one anchor stay together.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 # An anchor with more differing blocks than this is common.
 COMMON = 1000
 # Differing blocks of one anchor that a slice of text sends to the anchor's bucket.

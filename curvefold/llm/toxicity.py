@@ -39,6 +39,9 @@ _EDGES = ".,;:!?*#$%&()[]\"'|<>-"
 class WordFeatures(WordMemory):
     """Hashed features of texts: each word and its beginnings."""
 
+    # Workers keep these words while later stages run in them.
+    kept_words = 200_000
+
     def _split(self, texts: pa.Array) -> pa.ListArray:
         return pc.ascii_split_whitespace(pc.utf8_lower(texts))
 
