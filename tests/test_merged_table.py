@@ -95,7 +95,7 @@ def test_snapshot_refresh_equals_a_rebuild(spark, cat, scratch):
     kind = F.pmod(F.hash("name"), F.lit(7))
     short = {c: F.when(kind == 1, F.slice(c, 1, 2)).otherwise(F.col(c)) for c in (
         "cjd", "cmagpsf", "csigmapsf", "cfid", "cra", "cdec", "RA", "DEC")}
-    extra = cat.named_only.select("name").distinct().join(C_keys(cat), "name", "left_anti").limit(5)
+    extra = cat.named_only.select("name").distinct().join(accepted_names(cat), "name", "left_anti").limit(5)
     old = (cat.partner.where(kind != 0).withColumns(short)
            .withColumn("RA", F.when(kind != 2, F.col("RA"))))
     old = old.unionByName(old.limit(1).drop("name").crossJoin(extra))
@@ -108,5 +108,5 @@ def test_snapshot_refresh_equals_a_rebuild(spark, cat, scratch):
     assert move() == 1 and rows(table.curves(0)) == before
 
 
-def C_keys(cat):
+def accepted_names(cat):
     return cat.partner_keys.distinct()
