@@ -440,7 +440,7 @@ FROM merged_ordered
 """)
 
 # Merged points that a fit may use, per name in order of time, then station.
-CLEAN_MERGED_CURVES_SQL = with_base(MERGED_POINT_ROWS + f""", judged AS (
+CLEAN_POINT_ROWS = MERGED_POINT_ROWS + """, judged AS (
     SELECT * FROM merged_rows
     WHERE cjd_obs IS NOT NULL AND cmagpsf IS NOT NULL AND cfid IS NOT NULL
       AND NOT coalesce(sqrt(cdx * cdx + cdy * cdy) > ctol, false)
@@ -454,5 +454,8 @@ CLEAN_MERGED_CURVES_SQL = with_base(MERGED_POINT_ROWS + f""", judged AS (
     SELECT *, row_number() OVER (PARTITION BY name ORDER BY cjd_obs, ciauobs) AS pos
     FROM spaced WHERE gap IS NULL OR gap > 1.0 / 86400
 )
+"""
+
+CLEAN_MERGED_CURVES_SQL = with_base(CLEAN_POINT_ROWS + f"""
 SELECT name, {_MERGED_LISTS} FROM merged_ordered_clean GROUP BY name
 """)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvefold.codebook import CATALOG_COLUMNS
-from curvefold.operators.common import with_base
+from curvefold.functions import normalise_name
+from curvefold.operators.common import null_safe_join, with_base
 
 
 def alias_lookup(designations: DataFrame, strict: bool = True) -> DataFrame:
@@ -61,6 +62,47 @@ def named_only(named: DataFrame) -> DataFrame:
     return named.where(F.col("name").isNotNull())
 
 
+def changed_answers(old: DataFrame, new: DataFrame, strict: bool = True) -> DataFrame:
+    """Aliases that two sets of resolver answers place differently: ``alias, old_name, new_name``.
+
+    A name is null where an alias is unknown or has none. Of conflicting old
+    answers the smallest name counts; new ones fail the job when ``strict``.
+    """
+    was = alias_lookup(old, strict=False).withColumnRenamed("name", "old_name")
+    now = alias_lookup(new, strict).withColumnRenamed("name", "new_name")
+    return was.join(now, "alias", "full").where(~F.col("old_name").eqNullSafe(F.col("new_name")))
+
+
+def reconcile_partner_names(partner: DataFrame, named: DataFrame, designations: DataFrame,
+                            strict: bool = True) -> DataFrame:
+    """What each partner object should be called, by its number or designation.
+
+    ``named`` are named detections of the primary stations. One row per distinct
+    ``name, ssnamenr``: ``old_name`` as the crossmatch compares it, ``new_name``
+    as the resolver answers for ``ssnamenr``, ``status`` ('same', 'renamed', or
+    'unconfirmed' without an answer, which leaves the name as it is), and the
+    detections under either name. Detections are counted before any join.
+    """
+    lookup = alias_lookup(designations, strict).select(F.col("alias").alias("ssnamenr"), F.col("name").alias("answer"))
+    old = normalise_name("name")
+    status = (F.when(F.col("answer").isNull(), "unconfirmed").when(F.col("answer") == F.col("old_name"), "same")
+              .otherwise("renamed"))
+    pairs = (partner.select("name", "ssnamenr").distinct().join(lookup, "ssnamenr", "left")
+             .select("name", "ssnamenr", old.alias("old_name"), "answer")
+             .select("name", "ssnamenr", "old_name", F.coalesce("answer", "old_name").alias("new_name"), status.alias("status")))
+    counts = named.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("old", "new"):
+        pairs = pairs.join(counts.select(F.col("name").alias(f"{side}_name"), F.col("n").alias(f"n_{side}")), f"{side}_name", "left")
+    return pairs.select("name", "ssnamenr", "old_name", "new_name", "status",
+                        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_old", "n_new")))
+
+
+def rename_partner_curves(partner: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """Partner curves under the ``new_name`` of :func:`reconcile_partner_names`."""
+    names = reconciled.select("name", "ssnamenr", "new_name")
+    return null_safe_join(partner, names, ["name", "ssnamenr"]).withColumn("name", F.col("new_name")).select(*partner.columns)
+
+
 def distinct_designations(detections: DataFrame) -> DataFrame:
     """Each non-null designation once, with its number of rows: ``kast, n_rows``."""
     return (detections.where(F.col("kast").isNotNull())
@@ -233,3 +275,15 @@ SELECT * FROM (
     FROM reach GROUP BY node
 )
 """)
+
+RECONCILE_PARTNER_NAMES_SQL = with_base(""",
+pairs AS (
+    SELECT DISTINCT p.name, p.ssnamenr, replace(p.name, ' ', '_') AS old_name, l.name AS answer
+    FROM partner_curves p LEFT JOIN lookup l ON p.ssnamenr = l.alias
+), counts AS (SELECT name, count(*) AS n FROM station_rows GROUP BY name)
+SELECT p.name, p.ssnamenr, p.old_name, coalesce(p.answer, p.old_name) AS new_name,
+       CASE WHEN p.answer IS NULL THEN 'unconfirmed' WHEN p.answer = p.old_name THEN 'same' ELSE 'renamed' END AS status,
+       coalesce(o.n, 0) AS n_old, coalesce(n.n, 0) AS n_new
+FROM pairs p LEFT JOIN counts o ON o.name = p.old_name
+LEFT JOIN counts n ON n.name = coalesce(p.answer, p.old_name)
+""")

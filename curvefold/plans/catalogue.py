@@ -19,6 +19,7 @@ from curvefold.codebook import MERGED_COLUMNS, PARTNER_STATION
 from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
+from curvefold.operators.cleaning import judge_points
 from curvefold.sources import read_table
 
 
@@ -116,6 +117,11 @@ class Catalogue:
         partner = M.curve_elements(M.as_block(self.prepared_partner, MERGED_COLUMNS))
         return self.station_points_with_ephemerides.select("name", *MERGED_COLUMNS).unionByName(partner)
 
+    @cached_property
+    def clean_points(self) -> DataFrame:
+        """The points of the merged light curves that a fit may use."""
+        return judge_points(self.merged_elements).where("reason is null").drop("reason")
+
     @cached_property
     def merged_points(self) -> DataFrame:
         """Flat points of the merged light curves (no arrays built)."""

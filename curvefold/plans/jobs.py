@@ -531,6 +531,31 @@ def clean_merged_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.write_clean_curves(Catalogue(spark, tables_dir).merged_elements, f"{root}/points", f"{root}/curves")
 
 
+def prepare_fit_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean light curves with distance-reduced magnitudes, angles and directions."""
+    from curvefold.operators import fit_input
+
+    cat, root = Catalogue(spark, tables_dir), scratch_path(spark, "fit-input")
+    return fit_input.write_fit_input(cat.clean_points, cat.table("viewing_geometry"), f"{root}/points", f"{root}/input")
+
+
+def object_apparitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each object's separate periods of visibility, with its direction in each."""
+    from curvefold.operators import fit_input
+
+    cat = Catalogue(spark, tables_dir)
+    return fit_input.object_apparitions(fit_input.fit_points(cat.clean_points, cat.table("viewing_geometry")))
+
+
+def reconcile_partner_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner objects under an outdated name; writes all partner curves under corrected names."""
+    cat, root = Catalogue(spark, tables_dir), scratch_path(spark, "partner-names")
+    N.reconcile_partner_names(cat.partner, cat.station_rows, cat.designations, cat.strict_names).write.parquet(f"{root}/names")
+    names = spark.read.parquet(f"{root}/names")
+    N.rename_partner_curves(cat.partner, names).write.parquet(f"{root}/curves")
+    return names
+
+
 def trace_detection_fate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every detection ends: in the merged light curves, or lost at which step."""
     cat = Catalogue(spark, tables_dir)

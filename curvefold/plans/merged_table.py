@@ -10,7 +10,8 @@ Layout under the table's folder:
 
 - ``data/<update>/bucket=<year>_<n>/``: rows written by one update;
 - ``versions/version=<v>/``: the manifest of a version, one small file. Its
-  ``source`` rows name what that version added, such as drop files.
+  ``source`` rows name what that version added, such as drop files, and its
+  ``withdrawn`` rows the exposures that it took out.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curvefold.codebook import EPHEMERIS_COLUMNS, MERGED_COLUMNS, PARTNER_STATION
+from curvefold.codebook import CURVE_COLUMNS, EPHEMERIS_COLUMNS, MERGED_COLUMNS, PARTNER_STATION
 from curvefold.operators import curves as C
 from curvefold.operators import merge as M
 from curvefold.operators import names as N
@@ -72,11 +73,22 @@ class MergedTable:
         rows = self._manifests().where((F.col("version") == version) & (F.col("kind") == "bucket")).collect()
         return {r["key"]: r["folder"] for r in rows}
 
-    def sources(self) -> DataFrame:
-        """``key`` of everything that any version added, such as drop files."""
+    def _noted(self, kind: str) -> DataFrame:
         if self.latest() is None:
             return self.spark.createDataFrame([], "key string")
-        return self._manifests().where("kind = 'source'").select("key")
+        return self._manifests().where(F.col("kind") == kind).select("key")
+
+    def sources(self) -> DataFrame:
+        """``key`` of everything that any version added, such as drop files."""
+        return self._noted("source")
+
+    def withdrawn(self) -> DataFrame:
+        """``obs`` of every exposure whose detections were taken out."""
+        return self._noted("withdrawn").withColumnRenamed("key", "obs")
+
+    def standing(self, detections: DataFrame) -> DataFrame:
+        """Detections without those of withdrawn exposures."""
+        return detections.join(self.withdrawn(), "obs", "left_anti").select(*detections.columns)
 
     def slices(self, version: int | None = None, buckets: Iterable[str] | None = None) -> DataFrame:
         """Stored rows of a version (the latest by default), or only of some buckets."""
@@ -90,9 +102,11 @@ class MergedTable:
         """One whole light curve per object."""
         return M.merge_light_curves([self.slices(version)])
 
-    def commit(self, rows: DataFrame, replaced: Iterable[str], sources: DataFrame | None = None) -> int:
+    def commit(self, rows: DataFrame, replaced: Iterable[str], noted: DataFrame | None = None,
+               kind: str = "source") -> int:
         """Store ``rows`` in place of the ``replaced`` buckets as a new version.
 
+        The manifest notes each ``key`` of ``noted``, by default as a source.
         Rows of other buckets must not be among them. Two commits at once can't
         both succeed: the second finds its version taken and fails.
         """
@@ -106,9 +120,9 @@ class MergedTable:
         folders |= {b: f"{update}/bucket={b}" for b in written}
         manifest = self.spark.createDataFrame(
             [("update", None, update), *(("bucket", b, f) for b, f in sorted(folders.items()))], _MANIFEST)
-        if sources is not None:
-            manifest = manifest.unionByName(sources.select(
-                F.lit("source").alias("kind"), "key", F.lit(None).cast("string").alias("folder")))
+        if noted is not None:
+            manifest = manifest.unionByName(noted.select(
+                F.lit(kind).alias("kind"), "key", F.lit(None).cast("string").alias("folder")))
         new = 0 if version is None else version + 1
         manifest.coalesce(1).write.parquet(f"{self.root}/versions/version={new}")
         return new
@@ -147,8 +161,9 @@ def add_detections(table: MergedTable, new_rows: DataFrame, designations: DataFr
 
     ``new_rows`` carry ``file_name`` and the 22 catalogue columns. Drop files that
     a version has added before are skipped, so repeating an update changes
-    nothing. New points go into the slices of their time; only buckets that hold
-    such slices are written. Returns the latest version.
+    nothing. Detections of withdrawn exposures stay out. New points go into the
+    slices of their time; only buckets that hold such slices are written. Returns
+    the latest version.
     """
     spark, root = table.spark, scratch_path(table.spark, "update")
     fresh = new_rows.join(table.sources().withColumnRenamed("key", "file_name"), "file_name", "left_anti")
@@ -157,7 +172,7 @@ def add_detections(table: MergedTable, new_rows: DataFrame, designations: DataFr
     files = spark.read.parquet(f"{root}/files")
     if files.isEmpty():
         return table.latest()
-    named = C.station_detections(N.resolve_names(fresh, designations))
+    named = C.station_detections(N.resolve_names(table.standing(fresh), designations))
     points = C.curve_points(C.crossmatch_objects(named, partner))
     if ephemerides is not None:
         ephemerides = ephemerides.join(points.select("name").distinct(), "name", "left_semi")
@@ -211,7 +226,7 @@ def refresh_partner_snapshot(table: MergedTable, partner: DataFrame, detections:
     changes = spark.read.parquet(f"{root}/changes")
     entered, left, changed = (changes.where(F.col("change") == c).select("name") for c in ("entered", "left", "changed"))
 
-    named = C.station_detections(N.resolve_names(detections, designations))
+    named = C.station_detections(N.resolve_names(table.standing(detections), designations))
     points = C.curve_points(named.join(entered, "name", "left_semi"))
     if ephemerides is not None:
         ephemerides = ephemerides.join(entered, "name", "left_semi")
@@ -231,6 +246,85 @@ def refresh_partner_snapshot(table: MergedTable, partner: DataFrame, detections:
     return table.commit(kept.unionByName(added), touched)
 
 
+def refresh_resolver_names(table: MergedTable, old: DataFrame, new: DataFrame, partner: DataFrame,
+                           detections: DataFrame, ephemerides: DataFrame | None, changes_path: str) -> int:
+    """Move the stored light curves from ``old`` resolver answers to ``new`` ones.
+
+    Aliases with another answer are written to ``changes_path`` (a new folder) with
+    their old and new name. The primary curves of all those names are built again
+    from ``detections``, so points move between objects, appear or go, and take
+    the predicted positions of their new name. Only buckets with slices that
+    differ from the stored ones are written; without any, no version is. Returns
+    the latest version. It equals a table built with the new answers.
+    """
+    spark, root = table.spark, scratch_path(table.spark, "names")
+    N.changed_answers(old, new).write.parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    affected = changes.select(F.explode(F.array("old_name", "new_name")).alias("name")).where("name is not null").distinct()
+
+    named = C.station_detections(N.resolve_names(table.standing(detections), new)).join(affected, "name", "left_semi")
+    if ephemerides is not None:
+        ephemerides = ephemerides.join(affected, "name", "left_semi")
+    primary_slices(C.curve_points(C.crossmatch_objects(named, partner)), ephemerides).write.parquet(f"{root}/built")
+    built = spark.read.schema(SLICES).parquet(f"{root}/built")
+
+    def own(slices: DataFrame) -> DataFrame:
+        return slices.where(F.col("station") != PARTNER_STATION).join(affected, "name", "left_semi")
+
+    row = F.struct(*MERGED_COLUMNS)
+    pairs = own(table.slices()).select(*KEYS, row.alias("was")).join(built.select(*KEYS, row.alias("now")), KEYS, "full")
+    touched = table.buckets_of(pairs.where(~F.col("was").eqNullSafe(F.col("now"))))
+    if not touched:
+        return table.latest()
+    stored = table.slices(buckets=touched)
+    partner_rows = F.col("station") == PARTNER_STATION
+    kept = stored.where(partner_rows).unionByName(stored.where(~partner_rows).join(affected, "name", "left_anti"))
+    return table.commit(kept.unionByName(built.where(table.bucket().isin(touched))), touched)
+
+
+def withdraw_exposures(table: MergedTable, exposures: DataFrame, detections: DataFrame, designations: DataFrame,
+                       removed_path: str) -> int:
+    """Take the detections of withdrawn exposures out of the stored light curves.
+
+    ``exposures`` lists their ids as ``obs``; ``detections`` are those the table
+    was built from. Stored points carry no exposure id. So each withdrawn
+    detection takes out one point of its object, station and slice with the same
+    values, and an equal point of another exposure stays. What was taken out is
+    written to ``removed_path`` (a new folder) with name, station, time and
+    exposure.
+
+    The table remembers the ids: withdrawing them again changes nothing, and
+    later updates leave their detections out. Returns the latest version.
+    """
+    spark, root = table.spark, scratch_path(table.spark, "withdrawal")
+    exposures.select("obs").where("obs is not null").distinct().join(table.withdrawn(), "obs", "left_anti").write.parquet(
+        f"{root}/exposures")
+    listed = spark.read.parquet(f"{root}/exposures")
+    named = C.station_detections(N.resolve_names(detections.join(listed, "obs", "left_semi"), designations))
+    (named.select("name", "station", "obs", *C.curve_point_fields())
+     .withColumn("slice", C.time_slice(F.col("cjd_obs"))).write.parquet(f"{root}/lost"))
+    lost = spark.read.parquet(f"{root}/lost")
+    touched = table.buckets_of(lost)
+    stored, hit = table.slices(buckets=touched), lost.select(KEYS).distinct()
+
+    points = stored.join(hit, KEYS, "left_semi").select(*KEYS, F.inline(F.arrays_zip(*MERGED_COLUMNS)))
+    both = points.withColumn("obs", F.lit(None).cast("string")).unionByName(lost, allowMissingColumns=True)
+    equal = [*KEYS, *CURVE_COLUMNS]
+    held = F.col("obs").isNull()
+    alike, side = Window.partitionBy(equal), Window.partitionBy(*equal, held).orderBy("obs", *EPHEMERIS_COLUMNS)
+    partners = F.when(held, F.count("obs").over(alike)).otherwise(F.count(F.when(held, 1)).over(alike))
+    both.withColumn("removed", F.row_number().over(side) <= partners).write.parquet(f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
+    (judged.where("removed and obs is not null").select("name", "station", F.col("cjd_obs").alias("jd_obs"), "obs")
+     .write.parquet(removed_path))
+
+    left = _rows(C.light_curve_slices(judged.where("not removed and obs is null"), ("name", "station"), MERGED_COLUMNS))
+    if listed.isEmpty():
+        return table.latest()
+    return table.commit(stored.join(hit, KEYS, "left_anti").unionByName(left), touched,
+                        listed.withColumnRenamed("obs", "key"), "withdrawn")
+
+
 def grown_objects(table: MergedTable, before: int, after: int) -> DataFrame:
     """Objects whose light curve has more points in one version than in an earlier one.
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("detections", "designations", "partner_curves", "ephemerides", "stations",
-          "catalog_lines")
+          "catalog_lines", "viewing_geometry")
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:

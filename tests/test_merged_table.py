@@ -110,3 +110,49 @@ def test_snapshot_refresh_equals_a_rebuild(spark, cat, scratch):
 
 def accepted_names(cat):
     return cat.partner_keys.distinct()
+
+
+def test_withdrawn_exposures_take_out_one_point_each(spark, cat, lines, scratch):
+    one = cat.station_points.join(cat.station_rows.select("obs", "name", "station", (F.col("MJD_obs") + 2400000.5).alias("cjd_obs")),
+                                  ["name", "station", "cjd_obs"]).select("obs").orderBy("obs").first().obs
+    # A made-up second exposure reports every detection of the first one again.
+    twin = cat.detections.where(F.col("obs") == one).withColumn("obs", F.concat("obs", F.lit("x")))
+    everything = cat.detections.unionByName(twin)
+    build = lambda rows, label: P.build_merged_light_curves(
+        spark, rows, cat.designations, cat.partner, cat.ephemerides, f"{scratch}/{label}")
+    table = T.MergedTable(spark, f"{scratch}/table")
+    T.create_merged_table(table, everything, cat.designations, cat.partner, cat.ephemerides)
+    before = rows(table.curves())
+    take = lambda ids, label: T.withdraw_exposures(
+        table, spark.createDataFrame([(i,) for i in ids], "obs string"), everything, cat.designations, f"{scratch}/{label}")
+    assert take([one, one, "unknown"], "removed") == 1 and take([one], "again") == 1
+    assert rows(table.curves()) == rows(build(everything.where(F.col("obs") != one), "rest")) != before
+    removed = spark.read.parquet(f"{scratch}/removed")
+    points = lambda v: table.slices(v).agg(F.sum("n_points")).first()[0]
+    assert removed.count() == points(0) - points(1) > 0 and {r.obs for r in removed.collect()} == {one}
+    assert spark.read.parquet(f"{scratch}/again").count() == 0 and rows(table.curves(0)) == before
+
+    # Detections of the exposure stay out when a later drop file holds them.
+    late = cat.detections.where(F.col("obs") == one).withColumn("file_name", F.lit("late"))
+    T.add_detections(table, late, cat.designations, cat.partner, cat.ephemerides)
+    assert points(table.latest()) == points(1)
+
+
+def test_new_resolver_answers_equal_a_rebuild(spark, cat, scratch):
+    """The old answers are made up: other names, split objects, and aliases without a name."""
+    kind, part = F.pmod(F.hash("name"), F.lit(9)), F.pmod(F.hash("alias"), F.lit(9))
+    name = (F.when(part == 1, None).when(kind == 0, F.concat(F.lit("Old_"), "name")).when(kind == 1, "Shared")
+            .when((kind == 2) & (part > 4), F.concat(F.lit("Part_"), "name")).otherwise(F.col("name")))
+    old = cat.designations.where(part != 0).select("alias", name.alias("name"))
+    table = T.MergedTable(spark, f"{scratch}/table")
+    T.create_merged_table(table, cat.detections, old, cat.partner, cat.ephemerides)
+    before = rows(table.curves())
+    move = lambda label: T.refresh_resolver_names(
+        table, old, cat.designations, cat.partner, cat.detections, cat.ephemerides, f"{scratch}/{label}")
+    assert move("changes") == 1 and rows(table.curves()) == rows(cat.merged) != before
+    assert move("again") == 1 and rows(table.curves(0)) == before
+
+    answers = lambda df: {r.alias: r.name for r in df.where("name is not null").collect()}
+    was, now = answers(old), answers(cat.designations)
+    want = {(a, was.get(a), now.get(a)) for a in was.keys() | now.keys() if was.get(a) != now.get(a)}
+    assert set(map(tuple, spark.read.parquet(f"{scratch}/changes").collect())) == want

@@ -17,6 +17,7 @@ from curvefold.operators import activity as A
 from curvefold.operators import curves as C
 from curvefold.operators import drops as D
 from curvefold.operators import ephemerides as E
+from curvefold.operators import fit_input as I
 from curvefold.operators import names as N
 from curvefold.operators import photometry as P
 from curvefold.operators import quality as Q
@@ -32,6 +33,9 @@ CASES = {
     "unresolved_designations": (jobs.unresolved_designations, N.UNRESOLVED_DESIGNATIONS_SQL),
     "alias_conflicts": (jobs.alias_conflicts, N.ALIAS_CONFLICTS_SQL),
     "designations_per_object": (jobs.designations_per_object, N.DESIGNATIONS_PER_OBJECT_SQL),
+    "reconcile_partner_names": (jobs.reconcile_partner_names, N.RECONCILE_PARTNER_NAMES_SQL),
+    "prepare_fit_input": (jobs.prepare_fit_input, I.PREPARE_FIT_INPUT_SQL),
+    "object_apparitions": (jobs.object_apparitions, I.OBJECT_APPARITIONS_SQL),
     "alias_graph_components": (jobs.alias_graph_components, N.ALIAS_GRAPH_COMPONENTS_SQL),
     "build_station_light_curves": (jobs.build_station_light_curves,
                                    C.BUILD_STATION_LIGHT_CURVES_SQL),
