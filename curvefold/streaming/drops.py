@@ -13,8 +13,8 @@ read by batch ``n`` is always "partitions below ``n``".
 
 Redeliveries (a good line whose text was delivered before) are removed
 against a table of content keys of earlier good lines. That table is
-partitioned by observing night, so the anti-join of a batch reads only the
-nights its lines touch (dynamic partition pruning), not the whole history.
+partitioned by observing night, and a batch reads only the nights its lines
+touch, not the whole history.
 Within a batch, the earliest delivery (received_at, file_name, line_no) of
 a text wins.
 """
@@ -82,6 +82,23 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     return df
 
 
+def write_nights(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's rows in a folder per ``_night``, replacing only an earlier attempt."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_night", "batch_id").parquet(root))
+
+
+def read_nights(spark: SparkSession, root: str, schema: T.StructType, like: DataFrame,
+                before: int) -> DataFrame:
+    """Rows of batches below ``before``, of the nights in ``like`` alone.
+
+    The distinct nights, at most one per day of the survey, select the folders to read.
+    """
+    nights = [r[0] for r in like.select("_night").distinct().collect()]
+    return read_batches(spark, root, schema, before).where(F.col("_night").isin(nights))
+
+
 def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """For an upsert log of ``batch_id`` partitions, the newest row per key."""
     value_cols = [c for c in df.columns if c not in keys and c != "batch_id"]
@@ -118,7 +135,7 @@ _SEEN_SCHEMA = T.StructType([
 ])
 
 
-def _night_key():
+def night_key():
     """Observing night of a line, -1 when its time is null (a partition value)."""
     return F.coalesce(F.floor("MJD_obs").cast("bigint"), F.lit(-1).cast("bigint"))
 
@@ -137,19 +154,17 @@ def new_good_lines(batch: DataFrame, batch_id: int, folders: DropFolders) -> Dat
     keyed = judged.select(
         *DROP_ORDER, *CATALOG_COLUMNS,
         F.sha2(data_text(F.col("line")), 256).alias("_key"),
-        _night_key().alias("_night"))
+        night_key().alias("_night"))
     row = F.struct(*DROP_ORDER, *CATALOG_COLUMNS)
     earliest = keyed.groupBy("_key", "_night").agg(F.min(row).alias("_r")).select(
         "_key", "_night", *[F.col("_r")[c].alias(c) for c in list(DROP_ORDER)
-                            + list(CATALOG_COLUMNS)])
-    seen = read_batches(spark, folders.seen, _SEEN_SCHEMA, before=batch_id)
+                            + list(CATALOG_COLUMNS)]).persist()
+    seen = read_nights(spark, folders.seen, _SEEN_SCHEMA, earliest, before=batch_id)
     fresh = earliest.join(seen.select("_night", "_key"), on=["_night", "_key"],
                           how="left_anti")
     fresh = fresh.select(*DROP_ORDER, *CATALOG_COLUMNS, "_key").persist()
-    (fresh.select("_key", _night_key().alias("_night"),
-                  F.lit(batch_id).cast("bigint").alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_night", "batch_id").parquet(folders.seen))
+    write_nights(fresh.select("_key", night_key().alias("_night")), folders.seen, batch_id)
+    earliest.unpersist()
     return fresh
 
 

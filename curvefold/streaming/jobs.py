@@ -19,14 +19,17 @@ from curvefold.functions import decode_station, is_station_prefix
 from curvefold.operators.common import null_safe_join, with_base
 from curvefold.operators.names import alias_lookup, attach_names, resolve_names
 from curvefold.sources.catalog_text import JUDGED_LINES_SQL
+from curvefold.streaming import keyed_state as K
 from curvefold.streaming.drops import (
     DROP_ORDER,
     DropFolders,
     bad_lines,
     latest_rows,
     read_batches,
+    read_nights,
     run_drop_stream,
     write_batch,
+    write_nights,
 )
 
 # ------------------------------------------------------------- ingest
@@ -58,7 +61,7 @@ def stream_ingest_catalog(lines: DataFrame, out_root: str,
 _MAX_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("max_mjd", T.DoubleType())])
 _COUNTED_SCHEMA = T.StructType([
     T.StructField("station", T.StringType()), T.StructField("night", T.LongType()),
-    T.StructField("kast", T.StringType())])
+    T.StructField("kast", T.StringType()), T.StructField("_night", T.LongType())])
 
 
 def stream_station_night_counts(lines: DataFrame, out_root: str, lateness_days: float = 60.0,
@@ -72,9 +75,10 @@ def stream_station_night_counts(lines: DataFrame, out_root: str, lateness_days:
     stores the maximum of every arrival time (there are few, one per drop), so
     that a drop split over two batches doesn't judge itself.
 
-    Each batch appends its counted ``(station, night, kast)`` rows and
-    rewrites the per-night rows it touched as an upsert log; the result is
-    the newest row per ``(station, night)``.
+    Each batch appends its counted ``(station, night, kast)`` rows, in a folder
+    per night, and counts the nights it touched anew from their folders. It
+    writes those counts as an upsert log; the result is the newest row per
+    ``(station, night)``.
     """
     folders = DropFolders(out_root)
 
@@ -94,12 +98,10 @@ def stream_station_night_counts(lines: DataFrame, out_root: str, lateness_days:
         counted = judged.where(F.col("_threshold").isNull() | F.col("MJD_obs").isNull()
                                | (F.col("MJD_obs") >= F.col("_threshold")
                                   - F.lit(lateness_days)))
-        counted = counted.select("station", "night", "kast").persist()
-        write_batch(counted, f.path("counted"), batch_id)
-        touched = counted.select("station", "night").distinct()
-        history = read_batches(spark, f.path("counted"), _COUNTED_SCHEMA)
-        history = history.where(F.col("batch_id") <= F.lit(batch_id))
-        relevant = null_safe_join(history, touched, ["station", "night"], "left_semi")
+        counted = counted.select("station", "night", "kast", F.coalesce("night", F.lit(-1)).alias("_night")).persist()
+        write_nights(counted, f.path("counted"), batch_id)
+        history = read_nights(spark, f.path("counted"), _COUNTED_SCHEMA, counted, before=batch_id + 1)
+        relevant = null_safe_join(history, counted.select("station", "night").distinct(), ["station", "night"], "left_semi")
         nights = relevant.groupBy("station", "night").agg(
             F.count(F.lit(1)).alias("n_detections"),
             F.count_distinct("kast").alias("n_designations"))
@@ -116,7 +118,7 @@ def stream_station_night_counts(lines: DataFrame, out_root: str, lateness_days:
 
 # ------------------------------------------------------- new objects
 
-_ALERT_SCHEMA = T.StructType([T.StructField("name", T.StringType())])
+_ALERT_COLUMNS = ("name", "first_file_name", "first_line_no", "first_received_at", "first_mjd_obs")
 
 
 def _named_lines(fresh: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -128,9 +130,9 @@ def stream_new_objects(lines: DataFrame, detections: DataFrame, designations: Da
                        out_root: str, available_now: bool = True) -> DataFrame:
     """Alert once on each object first seen in the stream and absent from the catalogue.
 
-    An alert row (name, first file, line, arrival and MJD_obs) is appended
-    in the batch where the name first appears; a per-batch count of each new
-    object's lines accumulates beside it. Returns ``name, first_file_name,
+    ``alerts`` gets an object in the batch where its name first appears. Its
+    earliest line and number of lines are kept as keyed state, and every batch
+    writes those of the objects it touches. Returns ``name, first_file_name,
     first_line_no, first_received_at, first_mjd_obs, n_lines``.
     """
     spark = lines.sparkSession
@@ -140,83 +142,46 @@ def stream_new_objects(lines: DataFrame, detections: DataFrame, designations: Da
     alias_lookup(designations).write.parquet(lookup_path)
     (resolve_names(detections, designations).where(F.col("name").isNotNull())
      .select("name").distinct().write.parquet(known_path))
+    named = _named_lines(K.first_deliveries(lines), spark.read.parquet(lookup_path)).where("name is not null")
+    new = named.join(spark.read.parquet(known_path), on="name", how="left_anti")
+    objects = new.groupBy("name").transformWithStateInPandas(K.NewObject(), K.NEW_OBJECT, "Append", "None")
 
-    def handle(fresh: DataFrame, batch: DataFrame, batch_id: int, f: DropFolders) -> None:
-        s = fresh.sparkSession
-        named = _named_lines(fresh, s.read.parquet(lookup_path)).where(
-            F.col("name").isNotNull())
-        new = named.join(s.read.parquet(known_path), on="name", how="left_anti")
-        first = F.struct(*DROP_ORDER, F.col("MJD_obs"))
-        per_name = new.groupBy("name").agg(F.min(first).alias("_f"),
-                                           F.count(F.lit(1)).alias("n_lines")).persist()
-        write_batch(per_name.select("name", "n_lines"), f.path("counts"), batch_id)
-        alerted = read_batches(s, f.path("alerts"), _ALERT_SCHEMA, before=batch_id)
-        alerts = per_name.join(alerted.select("name"), on="name", how="left_anti").select(
-            "name", F.col("_f.file_name").alias("first_file_name"),
-            F.col("_f.line_no").alias("first_line_no"),
-            F.col("_f.received_at").alias("first_received_at"),
-            F.col("_f.MJD_obs").alias("first_mjd_obs"))
-        write_batch(alerts, f.path("alerts"), batch_id)
-        per_name.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("first_received_at", F.timestamp_micros("first_received_us")).persist()
+        write_batch(rows.drop("is_alert", "first_received_us"), folders.path("objects"), batch_id)
+        write_batch(rows.where("is_alert").select(*_ALERT_COLUMNS), folders.path("alerts"), batch_id)
+        rows.unpersist()
 
-    run_drop_stream(lines, folders, handle, available_now)
-    alerts = spark.read.parquet(folders.path("alerts")).drop("batch_id")
-    counts = (spark.read.parquet(folders.path("counts")).groupBy("name")
-              .agg(F.sum("n_lines").cast("bigint").alias("n_lines")))
-    return alerts.join(counts, on="name", how="left")
+    K.run_keyed_stream(objects, folders.checkpoint, write, available_now)
+    return latest_rows(spark.read.parquet(folders.path("objects")), ["name"]).select(*_ALERT_COLUMNS, "n_lines")
 
 
 # ------------------------------------------------------ object state
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()), T.StructField("n_detections", T.LongType()),
-    T.StructField("first_mjd_obs", T.DoubleType()), T.StructField("last_mjd_obs", T.DoubleType()),
-    T.StructField("stations", T.ArrayType(T.StringType())),
-    T.StructField("last_received_at", T.TimestampType())])
-
 
 def stream_object_state(lines: DataFrame, designations: DataFrame, out_root: str,
                         available_now: bool = True) -> DataFrame:
     """A per-object state table upserted on every drop.
 
-    State per name: detections, first and last MJD_obs, the set of primary
-    stations and the latest arrival. Each batch merges its own aggregates
-    with the newest state rows of the names it touches and writes the merged
-    rows as its partition of an upsert log. Returns ``name, n_detections,
-    first_mjd_obs, last_mjd_obs, n_stations, last_received_at``.
+    Per name: detections, first and last MJD_obs, the set of primary stations and
+    the latest arrival, kept as keyed state. Every batch writes the new rows of
+    the names it touches as its partition of an upsert log. Returns ``name,
+    n_detections, first_mjd_obs, last_mjd_obs, n_stations, last_received_at``.
     """
     spark = lines.sparkSession
     folders = DropFolders(out_root)
     lookup_path = f"{folders.static_snapshot()}/lookup"
     alias_lookup(designations).write.parquet(lookup_path)
-
-    def handle(fresh: DataFrame, batch: DataFrame, batch_id: int, f: DropFolders) -> None:
-        s = fresh.sparkSession
-        named = (_named_lines(fresh, s.read.parquet(lookup_path))
-                 .where(F.col("name").isNotNull()
-                        & is_station_prefix("obs", STATION_PREFIXES)))
-        batch_state = named.groupBy("name").agg(
-            F.count(F.lit(1)).alias("n_detections"),
-            F.min("MJD_obs").alias("first_mjd_obs"), F.max("MJD_obs").alias("last_mjd_obs"),
-            F.array_sort(F.collect_set(decode_station("obs"))).alias("stations"),
-            F.max("received_at").alias("last_received_at"))
-        previous = latest_rows(
-            read_batches(s, f.path("state"), _STATE_SCHEMA, before=batch_id), ["name"])
-        previous = previous.join(batch_state.select("name"), on="name", how="left_semi")
-        merged = (batch_state.unionByName(previous).groupBy("name").agg(
-            F.sum("n_detections").alias("n_detections"),
-            F.min("first_mjd_obs").alias("first_mjd_obs"),
-            F.max("last_mjd_obs").alias("last_mjd_obs"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("stations"))))
-            .alias("stations"),
-            F.max("last_received_at").alias("last_received_at")))
-        write_batch(merged, f.path("state"), batch_id)
-
-    run_drop_stream(lines, folders, handle, available_now)
+    named = _named_lines(K.first_deliveries(lines), spark.read.parquet(lookup_path))
+    seen = named.where(F.col("name").isNotNull() & is_station_prefix("obs", STATION_PREFIXES)).select(
+        "name", "MJD_obs", "received_us", decode_station("obs").alias("station"))
+    states = seen.groupBy("name").transformWithStateInPandas(K.ObjectState(), K.OBJECT_STATE, "Append", "None")
+    K.run_keyed_stream(states, folders.checkpoint,
+                       lambda batch, batch_id: write_batch(batch, folders.path("state"), batch_id), available_now)
     state = latest_rows(spark.read.parquet(folders.path("state")), ["name"])
-    return state.select("name", F.col("n_detections").cast("bigint"), "first_mjd_obs",
-                        "last_mjd_obs", F.array_size("stations").cast("bigint")
-                        .alias("n_stations"), "last_received_at")
+    return state.select("name", "n_detections", "first_mjd_obs", "last_mjd_obs",
+                        F.array_size("stations").cast("bigint").alias("n_stations"),
+                        F.timestamp_micros("last_received_us").alias("last_received_at"))
 
 
 # -------------------------------------------------- magnitude alerts

@@ -132,3 +132,22 @@ def test_object_state_and_alert_streams(spark, scratch):
         os.path.join(scratch, "new")).collect()}
     assert new["Alpha"].first_file_name == "d1" and new["Alpha"].n_lines == 3
     assert new["2010_JB"].n_lines == 2
+
+
+def test_object_streams_go_on_after_a_restart(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    third, received, mtime = _drops(landing)
+    designations = spark.createDataFrame([("00001", "Alpha"), ("K10J00B", "2010_JB")], "alias string, name string")
+    catalogue = first_good_deliveries(spark.read.parquet(landing).limit(0)).drop("file_name", "line_no", "received_at")
+    state = lambda: S.stream_object_state(drop_stream(spark, landing, 1), designations, os.path.join(scratch, "state"))
+    new = lambda: S.stream_new_objects(drop_stream(spark, landing, 1), catalogue, designations, os.path.join(scratch, "new"))
+    assert {r.name: r.n_detections for r in state().collect()} == {"Alpha": 3, "2010_JB": 1}
+    assert {r.name: r.n_lines for r in new().collect()} == {"Alpha": 3, "2010_JB": 1}
+    write_drop(landing, "d3", received, third, mtime)
+    got = {r.name: r for r in state().collect()}
+    assert {n: (r.n_detections, r.n_stations) for n, r in got.items()} == {"Alpha": (3, 2), "2010_JB": (2, 1)}
+    assert got["2010_JB"].last_mjd_obs == pytest.approx(60302.1) and got["Alpha"].first_mjd_obs == pytest.approx(60150.5)
+    assert {r.name: (r.first_file_name, r.n_lines) for r in new().collect()} == {"Alpha": ("d1", 3), "2010_JB": ("d1", 2)}
+    alerts = spark.read.parquet(os.path.join(scratch, "new", "alerts"))
+    assert sorted(r.name for r in alerts.collect()) == ["2010_JB", "Alpha"]
