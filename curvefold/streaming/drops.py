@@ -13,8 +13,8 @@ read by batch ``n`` is always "partitions below ``n``".
 
 Redeliveries (a good line whose text was delivered before) are removed
 against a table of content keys of earlier good lines. That table is
-partitioned by observing night, and a batch reads only the nights its lines
-touch, not the whole history.
+ordered by observing night, and a batch reads only the range of nights its
+lines touch, not the whole history.
 Within a batch, the earliest delivery (received_at, file_name, line_no) of
 a text wins.
 """
@@ -83,20 +83,26 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
 
 
 def write_nights(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows in a folder per ``_night``, replacing only an earlier attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_night", "batch_id").parquet(root))
+    """Write one batch's rows in the order of their ``_night``.
+
+    A file holds a short range of nights. Their number depends on the rows alone,
+    and readers of some nights skip the others by the files' statistics.
+    """
+    order = ["_night", *(c for c in df.columns if c != "_night")]
+    write_batch(df.repartitionByRange(*order).sortWithinPartitions("_night"), root, batch_id)
 
 
 def read_nights(spark: SparkSession, root: str, schema: T.StructType, like: DataFrame,
                 before: int) -> DataFrame:
-    """Rows of batches below ``before``, of the nights in ``like`` alone.
+    """Rows of batches below ``before``, from the first to the last night in ``like``.
 
-    The distinct nights, at most one per day of the survey, select the folders to read.
+    Rows without a night (-1) are always among them.
     """
-    nights = [r[0] for r in like.select("_night").distinct().collect()]
-    return read_batches(spark, root, schema, before).where(F.col("_night").isin(nights))
+    first, last = like.where("_night != -1").agg(F.min("_night"), F.max("_night")).first()
+    nights = F.col("_night") == -1
+    if first is not None:
+        nights |= F.col("_night").between(first, last)
+    return read_batches(spark, root, schema, before).where(nights)
 
 
 def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -136,7 +142,7 @@ _SEEN_SCHEMA = T.StructType([
 
 
 def night_key():
-    """Observing night of a line, -1 when its time is null (a partition value)."""
+    """Observing night of a line, -1 when its time is null."""
     return F.coalesce(F.floor("MJD_obs").cast("bigint"), F.lit(-1).cast("bigint"))
 
 

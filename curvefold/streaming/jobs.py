@@ -75,8 +75,8 @@ def stream_station_night_counts(lines: DataFrame, out_root: str, lateness_days:
     stores the maximum of every arrival time (there are few, one per drop), so
     that a drop split over two batches doesn't judge itself.
 
-    Each batch appends its counted ``(station, night, kast)`` rows, in a folder
-    per night, and counts the nights it touched anew from their folders. It
+    Each batch appends its counted ``(station, night, kast)`` rows, ordered by
+    night, and counts the nights it touched anew from all their rows. It
     writes those counts as an upsert log; the result is the newest row per
     ``(station, night)``.
     """

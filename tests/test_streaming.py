@@ -151,3 +151,24 @@ def test_object_streams_go_on_after_a_restart(spark, scratch):
     assert {r.name: (r.first_file_name, r.n_lines) for r in new().collect()} == {"Alpha": ("d1", 3), "2010_JB": ("d1", 2)}
     alerts = spark.read.parquet(os.path.join(scratch, "new", "alerts"))
     assert sorted(r.name for r in alerts.collect()) == ["2010_JB", "Alpha"]
+
+
+def _many_nights(landing):
+    """Two drops of 60 nights each, half of the second known from the first."""
+    os.makedirs(landing)
+    day, now = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc), time.time() - 1000
+    for i in range(2):
+        nights = range(60300 + 30 * i, 60360 + 30 * i)
+        write_drop(landing, f"d{i}", day + datetime.timedelta(days=i), [line(n + 0.1) for n in nights], now + i)
+
+
+def _n_files(folder):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+
+
+def test_files_of_counted_rows_do_not_grow_with_the_nights(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _many_nights(landing)
+    got = S.stream_station_night_counts(drop_stream(spark, landing, 1), out).collect()
+    assert sorted((r.night, r.n_detections) for r in got) == [(n, 1) for n in range(60300, 60390)]
+    assert _n_files(os.path.join(out, "counted")) < 60
