@@ -172,3 +172,11 @@ def test_files_of_counted_rows_do_not_grow_with_the_nights(spark, scratch):
     got = S.stream_station_night_counts(drop_stream(spark, landing, 1), out).collect()
     assert sorted((r.night, r.n_detections) for r in got) == [(n, 1) for n in range(60300, 60390)]
     assert _n_files(os.path.join(out, "counted")) < 60
+
+
+def test_files_of_content_keys_do_not_grow_with_the_nights(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _many_nights(landing)
+    got = S.stream_ingest_catalog(drop_stream(spark, landing, 1), out).collect()
+    assert sorted(int(r.MJD_obs) for r in got) == list(range(60300, 60390))
+    assert _n_files(os.path.join(out, "_seen")) < 60
