@@ -180,3 +180,16 @@ def test_files_of_content_keys_do_not_grow_with_the_nights(spark, scratch):
     got = S.stream_ingest_catalog(drop_stream(spark, landing, 1), out).collect()
     assert sorted(int(r.MJD_obs) for r in got) == list(range(60300, 60390))
     assert _n_files(os.path.join(out, "_seen")) < 60
+
+
+def test_magnitude_alerts_over_many_nights_come_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _many_nights(landing)
+    designations = spark.createDataFrame([("00001", "Alpha")], "alias string, name string")
+    catalogue = first_good_deliveries(spark.createDataFrame(
+        [("old", i, datetime.datetime(2023, 1, 1), line(60000.1 + i, mag=16.0)) for i in range(5)],
+        "file_name string, line_no bigint, received_at timestamp, line string"))
+    alerts = S.stream_magnitude_alerts(drop_stream(spark, landing, 1), catalogue.drop("file_name", "line_no", "received_at"),
+                                       designations, out).collect()
+    assert sorted(map(_key, alerts)) == [("d0", i) for i in range(1, 61)] + [("d1", i) for i in range(31, 61)]
+    assert _n_files(os.path.join(out, "_seen")) < 60
