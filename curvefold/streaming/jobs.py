@@ -144,7 +144,7 @@ def stream_new_objects(lines: DataFrame, detections: DataFrame, designations: Da
      .select("name").distinct().write.parquet(known_path))
     named = _named_lines(K.first_deliveries(lines), spark.read.parquet(lookup_path)).where("name is not null")
     new = named.join(spark.read.parquet(known_path), on="name", how="left_anti")
-    objects = new.groupBy("name").transformWithStateInPandas(K.NewObject(), K.NEW_OBJECT, "Append", "None")
+    objects = new.groupBy("name").transformWithState(K.NewObject(), K.NEW_OBJECT, "Append", "None")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("first_received_at", F.timestamp_micros("first_received_us")).persist()
@@ -175,7 +175,7 @@ def stream_object_state(lines: DataFrame, designations: DataFrame, out_root: str
     named = _named_lines(K.first_deliveries(lines), spark.read.parquet(lookup_path))
     seen = named.where(F.col("name").isNotNull() & is_station_prefix("obs", STATION_PREFIXES)).select(
         "name", "MJD_obs", "received_us", decode_station("obs").alias("station"))
-    states = seen.groupBy("name").transformWithStateInPandas(K.ObjectState(), K.OBJECT_STATE, "Append", "None")
+    states = seen.groupBy("name").transformWithState(K.ObjectState(), K.OBJECT_STATE, "Append", "None")
     K.run_keyed_stream(states, folders.checkpoint,
                        lambda batch, batch_id: write_batch(batch, folders.path("state"), batch_id), available_now)
     state = latest_rows(spark.read.parquet(folders.path("state")), ["name"])

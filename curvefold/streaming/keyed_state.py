@@ -1,4 +1,4 @@
-"""Streams that keep what they know per exposure and per object in Spark's state store.
+"""Streams that keep what they know per night and per object in Spark's state store.
 
 A batch reads and writes the state of its own keys only, however long the
 stream has run. State is committed with the stream's checkpoint, so a restart
@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -20,23 +19,38 @@ from curvefold.sources.catalog_text import GOOD, classify_lines, data_text
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_ORDER = ["received_us", "file_name", "line_no"]
+_ORDER = ("received_us", "file_name", "line_no")
 DELIVERY = "received_us bigint, file_name string, line_no bigint, MJD_obs double, obs string, kast string"
+# A night's lines are dealt to this many keys.
+NIGHT_PARTS = 4
+
+
+def _row(schema: str, *values) -> Row:
+    """A row with the column names of ``schema``."""
+    return Row(*(column.split()[0] for column in schema.split(", ")))(*values)
+
+
+def _order(row: Row) -> tuple:
+    return tuple(row[c] for c in _ORDER)
 
 
 class FirstDeliveries(StatefulProcessor):
-    """Passes on the first delivery of every line; the state of an exposure lists its lines."""
+    """Passes on the first delivery of every line; the state of a part of a night lists its lines."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getListState("seen", "content string")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         seen = {content for (content,) in self.seen.get()}
-        lines = pd.concat(rows).sort_values(_ORDER).drop_duplicates("content")
-        lines = lines[~lines["content"].isin(seen)]
-        if len(lines):
-            self.seen.appendList([(c,) for c in lines["content"]])
-            yield lines[[*_ORDER, "MJD_obs", "obs", "kast"]]
+        new: dict[str, Row] = {}
+        for row in rows:
+            content = row["content"]
+            if content not in seen and (content not in new or _order(row) < _order(new[content])):
+                new[content] = row
+        if new:
+            self.seen.appendList([(content,) for content in new])
+        for row in new.values():
+            yield _row(DELIVERY, *_order(row), row["MJD_obs"], row["obs"], row["kast"])
 
     def close(self) -> None:
         pass
@@ -46,13 +60,16 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     """Good lines of a stream of delivered lines, without redeliveries (columns of ``DELIVERY``).
 
     Of equal lines in one batch the earliest delivery counts. Equal lines name the
-    same exposure, whose few lines are compared; lines without one stand alone.
+    same night, so a line is compared with those of its night. There are few keys
+    however many lines a night has. Lines without a time are dealt by their text.
     """
     good = classify_lines(lines).where(F.col("kind") == GOOD).select(
         F.unix_micros("received_at").alias("received_us"), "file_name", "line_no", "MJD_obs", "obs", "kast",
         F.sha2(data_text(F.col("line")), 256).alias("content"))
-    keyed = good.withColumn("exposure", F.coalesce("obs", "content"))
-    return keyed.groupBy("exposure").transformWithStateInPandas(FirstDeliveries(), DELIVERY, "Append", "None")
+    text = F.hash("content")
+    night = F.coalesce(F.floor("MJD_obs").cast("bigint"), -1 - F.pmod(text, F.lit(1000)).cast("bigint"))
+    keyed = good.withColumn("night", night).withColumn("part", F.pmod(text, F.lit(NIGHT_PARTS)))
+    return keyed.groupBy("night", "part").transformWithState(FirstDeliveries(), DELIVERY, "Append", "None")
 
 
 OBJECT_STATE = ("name string, n_detections bigint, first_mjd_obs double, last_mjd_obs double, stations array<string>, "
@@ -60,13 +77,11 @@ OBJECT_STATE = ("name string, n_detections bigint, first_mjd_obs double, last_mj
 
 
 def _least(*values):
-    known = [v for v in values if v is not None and not pd.isna(v)]
-    return min(known) if known else None
+    return min((v for v in values if v is not None), default=None)
 
 
 def _most(*values):
-    known = [v for v in values if v is not None and not pd.isna(v)]
-    return max(known) if known else None
+    return max((v for v in values if v is not None), default=None)
 
 
 class ObjectState(StatefulProcessor):
@@ -75,18 +90,17 @@ class ObjectState(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.known = handle.getValueState("known", OBJECT_STATE.removeprefix("name string, "))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        n, first, last, stations, received = self.known.get() if self.known.exists() else (0, None, None, [], None)
-        for part in rows:
-            n += len(part)
-            first, last = _least(first, part["MJD_obs"].min()), _most(last, part["MJD_obs"].max())
-            stations = sorted({*stations, *part["station"]})
-            received = _most(received, part["received_us"].max())
-        state = (int(n), None if first is None else float(first), None if last is None else float(last),
-                 list(stations), None if received is None else int(received))
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        n, first, last, stations, received = self.known.get() or (0, None, None, [], None)
+        stations = set(stations)
+        for row in rows:
+            n += 1
+            first, last = _least(first, row["MJD_obs"]), _most(last, row["MJD_obs"])
+            stations.add(row["station"])
+            received = _most(received, row["received_us"])
+        state = (n, first, last, sorted(stations), received)
         self.known.update(state)
-        yield pd.DataFrame([[key[0], *state]], columns=["name", "n_detections", "first_mjd_obs", "last_mjd_obs",
-                                                        "stations", "last_received_us"])
+        yield _row(OBJECT_STATE, key[0], *state)
 
     def close(self) -> None:
         pass
@@ -103,17 +117,15 @@ class NewObject(StatefulProcessor):
         self.known = handle.getValueState(
             "known", NEW_OBJECT.removeprefix("name string, ").removesuffix(", is_alert boolean"))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        is_alert = not self.known.exists()
-        *first, n = (None, None, None, None, 0) if is_alert else self.known.get()
-        for part in rows:
-            n += len(part)
-            received, file_name, line_no, mjd = part.sort_values(_ORDER)[[*_ORDER, "MJD_obs"]].iloc[0]
-            if first[0] is None or (received, file_name, line_no) < tuple(first[:3]):
-                first = [int(received), file_name, int(line_no), None if pd.isna(mjd) else float(mjd)]
-        self.known.update((*first, int(n)))
-        yield pd.DataFrame([[key[0], *first, int(n), is_alert]], columns=[
-            "name", "first_received_us", "first_file_name", "first_line_no", "first_mjd_obs", "n_lines", "is_alert"])
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = self.known.get()
+        *first, n = known or (None, 0)
+        for row in rows:
+            n += 1
+            if first[0] is None or _order(row) < tuple(first[:3]):
+                first = [*_order(row), row["MJD_obs"]]
+        self.known.update((*first, n))
+        yield _row(NEW_OBJECT, key[0], *first, n, known is None)
 
     def close(self) -> None:
         pass

@@ -193,3 +193,26 @@ def test_magnitude_alerts_over_many_nights_come_once(spark, scratch):
                                        designations, out).collect()
     assert sorted(map(_key, alerts)) == [("d0", i) for i in range(1, 61)] + [("d1", i) for i in range(31, 61)]
     assert _n_files(os.path.join(out, "_seen")) < 60
+
+
+def _one_night(landing):
+    """A drop of one night with a line from each of eight exposures."""
+    os.makedirs(landing)
+    day = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    lines = [line(60300.1, prefix=p, band=b) for p in ("01", "02", "03", "04") for b in "oc"]
+    write_drop(landing, "d1", day, lines, time.time() - 1000)
+
+
+def _keys_of_seen_lines(spark, out):
+    state = (spark.read.format("statestore").option("stateVarName", "seen").option("operatorId", 1)
+             .load(os.path.join(out, "_checkpoint")))
+    return state.select("key").distinct().count()
+
+
+def test_object_state_keeps_the_lines_of_a_night_under_few_keys(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _one_night(landing)
+    designations = spark.createDataFrame([("00001", "Alpha")], "alias string, name string")
+    got = S.stream_object_state(drop_stream(spark, landing), designations, out).collect()
+    assert [(r.name, r.n_detections, r.n_stations) for r in got] == [("Alpha", 8, 4)]
+    assert _keys_of_seen_lines(spark, out) <= 4
