@@ -216,3 +216,13 @@ def test_object_state_keeps_the_lines_of_a_night_under_few_keys(spark, scratch):
     got = S.stream_object_state(drop_stream(spark, landing), designations, out).collect()
     assert [(r.name, r.n_detections, r.n_stations) for r in got] == [("Alpha", 8, 4)]
     assert _keys_of_seen_lines(spark, out) <= 4
+
+
+def test_new_objects_keep_the_lines_of_a_night_under_few_keys(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _one_night(landing)
+    designations = spark.createDataFrame([("00001", "Alpha")], "alias string, name string")
+    catalogue = first_good_deliveries(spark.read.parquet(landing).limit(0)).drop("file_name", "line_no", "received_at")
+    got = S.stream_new_objects(drop_stream(spark, landing), catalogue, designations, out).collect()
+    assert [(r.name, r.first_line_no, r.n_lines) for r in got] == [("Alpha", 1, 8)]
+    assert _keys_of_seen_lines(spark, out) <= 4
