@@ -58,9 +58,9 @@ def ingest_catalog(spark: SparkSession, lines: DataFrame, out_path: str, quarant
 
 
 def resolve_names(spark: SparkSession, detections: DataFrame, designations: DataFrame,
-                  out_path: str) -> DataFrame:
+                  out_path: str, strict: bool = True) -> DataFrame:
     """Attach canonical names and write the named detections."""
-    write_parquet(N.resolve_names(detections, designations), out_path)
+    write_parquet(N.resolve_names(detections, designations, strict), out_path)
     return spark.read.parquet(out_path)
 
 
