@@ -41,7 +41,9 @@ class Grammar:
 def _slots(codes: np.ndarray, bits: int) -> np.ndarray:
     """A number below ``2 ** bits`` for each pair code, by hash."""
     factor = codes.dtype.type(2654435761 if codes.itemsize == 4 else 0x9E3779B97F4A7C15)
-    return (codes * factor) >> codes.dtype.type(8 * codes.itemsize - bits)
+    hashed = codes * factor
+    hashed >>= codes.dtype.type(8 * codes.itemsize - bits)
+    return hashed
 
 
 def _frequent_pairs(codes: np.ndarray, most: int) -> np.ndarray:
@@ -50,7 +52,7 @@ def _frequent_pairs(codes: np.ndarray, most: int) -> np.ndarray:
     Pairs made of the new symbols may turn out more frequent than the rest.
     """
     ordered = np.sort(codes)
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    starts = np.append(np.zeros(min(len(ordered), 1), np.int64), np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
     counts = np.diff(np.append(starts, len(ordered)))
     often = np.flatnonzero(counts >= max(LEAST_COUNT, counts.max(initial=0) / NEAR_BEST))
     best = often[np.argsort(-counts[often], kind="stable")[:most]]
@@ -59,7 +61,7 @@ def _frequent_pairs(codes: np.ndarray, most: int) -> np.ndarray:
 
 def _replace(symbols: np.ndarray, codes: np.ndarray, pairs: np.ndarray,
              first: int) -> np.ndarray:
-    """Replace the chosen pairs; ``pairs[k]`` becomes symbol ``first + k``."""
+    """Replace the chosen pairs; ``pairs[k]`` becomes symbol ``first + k``. Changes ``symbols``."""
     # A table by hash; of pairs that share a slot only the best is found.
     slot = np.full(1 << 18, -1, np.int16)
     slot[_slots(pairs, 18)[::-1]] = np.arange(len(pairs))[::-1]
@@ -75,15 +77,14 @@ def _replace(symbols: np.ndarray, codes: np.ndarray, pairs: np.ndarray,
         loses = np.zeros(len(at), bool)
         loses[1:] |= close & (rank[:-1] < rank[1:])
         loses[:-1] |= close & (rank[1:] < rank[:-1])
-        same = np.concatenate([[False], close & (rank[:-1] == rank[1:])])
-        run = np.flatnonzero(~same)
-        loses |= same & ((np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 1)
+        same = np.flatnonzero(close & (rank[:-1] == rank[1:])) + 1
+        run = np.flatnonzero(np.diff(same, prepend=-1) != 1)
+        loses[same[(same - np.repeat(same[run], np.diff(np.append(run, len(same))))) % 2 == 0]] = True
         at, rank = at[~loses], rank[~loses]
-    out = symbols.copy()
-    out[at] = first + rank
+    symbols[at] = first + rank
     keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
-    return out[keep]
+    return symbols[keep]
 
 
 def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray, Grammar]:
@@ -104,10 +105,10 @@ def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray,
         rights.append(pairs & ((wide(1) << bits) - wide(1)))
         made += len(pairs)
     left, right = (np.concatenate([np.zeros(0, kind), *x]).astype(kind) for x in (lefts, rights))
-    expansion = np.ones(vocabulary + made, np.int64)
-    for r in range(made):
-        expansion[vocabulary + r] = expansion[left[r]] + expansion[right[r]]
-    return symbols, Grammar(vocabulary, left, right, expansion[vocabulary:].astype(np.uint32))
+    expansion = [1] * vocabulary
+    for a, b in zip(left.tolist(), right.tolist()):
+        expansion.append(expansion[a] + expansion[b])
+    return symbols, Grammar(vocabulary, left, right, np.array(expansion[vocabulary:], np.uint32))
 
 
 def expand(symbols: np.ndarray, grammar: Grammar) -> np.ndarray:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ class WordMemory:
     def _learn(self, words: list[str]) -> None:
         ids = self._word_ids(words)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for row in ids for x in row), np.int32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
         first = len(self.known)
         self.known.update(zip(words, range(first, first + len(words))))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
@@ -84,11 +85,11 @@ class WordMemory:
         words = strings(coded.dictionary)
         if len(self.known) > self.kept_words:
             self._forget()
-        row_of = list(map(self.known.get, words))
-        if None in row_of:
-            self._learn([w for w, row in zip(words, row_of) if row is None])
-            row_of = list(map(self.known.get, words))
-        row_of = np.array(row_of, np.int64)
+        row_of = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(row_of < 0)
+        if len(new):
+            row_of[new] = len(self.known) + np.arange(len(new))
+            self._learn([words[k] for k in new.tolist()])
         rows = row_of[coded.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
         lengths = self.lengths[rows]
         ids = self.pool[ranges(self.starts[rows], lengths)]

@@ -277,3 +277,22 @@ def test_rules_are_found_until_no_pair_is_frequent():
         symbols, rules = grammar.compress(ids, vocabulary, 2)
         assert (grammar.expand(symbols, rules) == ids).all()
         assert len(symbols) == 80 and rules.expansion.max() == 500
+
+
+def test_every_distinct_word_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    codec = WordCodec(WORDS)
+    codec.known = Counted()
+    for texts, distinct in ((["one two one", "two three"], 3), (["three four", "one"], 3)):
+        before = codec.known.lookups
+        ids, bounds = codec.encode(pa.array(texts))
+        assert codec.known.lookups - before == distinct
+        for k, text in enumerate(texts):
+            own = codec.tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids[bounds[k]:bounds[k + 1]].tolist() == own
