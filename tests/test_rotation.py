@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -55,6 +57,27 @@ def test_periods_of_short_curves_are_found(n):
         assert 24 / f == pytest.approx(hours, rel=1e-4) and power > 0.999
 
 
+@pytest.mark.parametrize("nightly", [False, True])
+@pytest.mark.parametrize("angles", [R.ANGLES, 4000])
+def test_grid_power_is_that_of_single_frequencies(monkeypatch, nightly, angles):
+    monkeypatch.setattr(R, "ANGLES", angles)  # few angles: the curve is added up in parts
+    rng = np.random.default_rng(5)
+    t = np.sort(rng.uniform(0, 300, 80))
+    t = np.floor(t) + 0.01 * (t % 1) if nightly else t  # at one hour, whole turns a day look like no turn
+    y, weight = rng.normal(0, 1e-3, 80), rng.integers(1, 5, 80).astype(float)
+    got = R.grid_power(t, y, weight, 0.5, 1 / 1200, 5001)
+    assert got == pytest.approx(R.sine_power(t, y, weight, 0.5 + np.arange(5001) / 1200), abs=R.GRID_ERROR)
+
+
+def test_grid_power_needs_little_memory():
+    t = np.linspace(0, 3650, 70)**1.01
+    tracemalloc.start()
+    R.grid_power(t, np.sin(t), np.ones(70), 0.5, 1 / 14600, 343_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16e6
+
+
 def test_spin_axis_between_grid_points_is_found(spark):
     lon, lat = np.radians((77.7, 41.3))
     axis = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
