@@ -48,12 +48,13 @@ def drop_stream(spark: SparkSession, landing_dir: str,
     """A streaming DataFrame of delivered lines from Parquet drop files.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds the size
-    of a micro-batch.
+    of a micro-batch. Lines are dealt out evenly before they are parsed, since
+    a large drop file may be readable by a single task only.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_dir).repartition("file_name", "line_no")
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -2,7 +2,7 @@
 
 Each job runs a drop stream (see :mod:`curvefold.streaming.drops`) to the
 end of the available drops and returns its result table. Static inputs
-(the alias lookup, the existing catalogue's names, reference magnitudes)
+(the alias lookup, names absent from the catalogue, reference magnitudes)
 are written to a fresh snapshot folder each time the stream starts, so
 every micro-batch joins a materialised table instead of recomputing its
 lineage, and no earlier run's files are replaced.
@@ -132,18 +132,17 @@ def stream_new_objects(lines: DataFrame, detections: DataFrame, designations: Da
 
     ``alerts`` gets an object in the batch where its name first appears. Its
     earliest line and number of lines are kept as keyed state, and every batch
-    writes those of the objects it touches. Returns ``name, first_file_name,
+    writes those of the objects it touches. Lines of catalogued objects are
+    left out before any state is kept. Returns ``name, first_file_name,
     first_line_no, first_received_at, first_mjd_obs, n_lines``.
     """
     spark = lines.sparkSession
     folders = DropFolders(out_root)
-    static = folders.static_snapshot()
-    lookup_path, known_path = f"{static}/lookup", f"{static}/known_names"
-    alias_lookup(designations).write.parquet(lookup_path)
-    (resolve_names(detections, designations).where(F.col("name").isNotNull())
-     .select("name").distinct().write.parquet(known_path))
-    named = _named_lines(K.first_deliveries(lines), spark.read.parquet(lookup_path)).where("name is not null")
-    new = named.join(spark.read.parquet(known_path), on="name", how="left_anti")
+    absent_path = f"{folders.static_snapshot()}/absent_names"
+    known = resolve_names(detections, designations).where(F.col("name").isNotNull()).select("name").distinct()
+    alias_lookup(designations).join(known, on="name", how="left_anti").write.parquet(absent_path)
+    absent = spark.read.parquet(absent_path)
+    new = _named_lines(K.first_deliveries(lines, absent), absent)
     objects = new.groupBy("name").transformWithState(K.NewObject(), K.NEW_OBJECT, "Append", "None")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -8,6 +8,7 @@ Moments are held as microseconds, which no time zone shifts.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -25,9 +26,14 @@ DELIVERY = "received_us bigint, file_name string, line_no bigint, MJD_obs double
 NIGHT_PARTS = 4
 
 
+@functools.cache
+def _columns(schema: str) -> Row:
+    return Row(*(column.split()[0] for column in schema.split(", ")))
+
+
 def _row(schema: str, *values) -> Row:
     """A row with the column names of ``schema``."""
-    return Row(*(column.split()[0] for column in schema.split(", ")))(*values)
+    return _columns(schema)(*values)
 
 
 def _order(row: Row) -> tuple:
@@ -35,20 +41,23 @@ def _order(row: Row) -> tuple:
 
 
 class FirstDeliveries(StatefulProcessor):
-    """Passes on the first delivery of every line; the state of a part of a night lists its lines."""
+    """Passes on the first delivery of every line; the state of a part of a night lists its lines.
+
+    A batch adds one entry to that list, the hashes of its new lines with spaces between them.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getListState("seen", "content string")
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        seen = {content for (content,) in self.seen.get()}
+        seen = {content for (entry,) in self.seen.get() for content in entry.split()}
         new: dict[str, Row] = {}
         for row in rows:
             content = row["content"]
             if content not in seen and (content not in new or _order(row) < _order(new[content])):
                 new[content] = row
         if new:
-            self.seen.appendList([(content,) for content in new])
+            self.seen.appendValue((" ".join(new),))
         for row in new.values():
             yield _row(DELIVERY, *_order(row), row["MJD_obs"], row["obs"], row["kast"])
 
@@ -56,16 +65,22 @@ class FirstDeliveries(StatefulProcessor):
         pass
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
+def first_deliveries(lines: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Good lines of a stream of delivered lines, without redeliveries (columns of ``DELIVERY``).
 
+    With ``aliases`` (column ``alias``), only lines of these designations are
+    compared and kept. Equal lines have the same designation.
+
     Of equal lines in one batch the earliest delivery counts. Equal lines name the
     same night, so a line is compared with those of its night. There are few keys
     however many lines a night has. Lines without a time are dealt by their text.
     """
-    good = classify_lines(lines).where(F.col("kind") == GOOD).select(
-        F.unix_micros("received_at").alias("received_us"), "file_name", "line_no", "MJD_obs", "obs", "kast",
-        F.sha2(data_text(F.col("line")), 256).alias("content"))
+    delivery = F.struct(F.unix_micros("received_at").alias("received_us"), "file_name", "line_no", "MJD_obs", "obs", "kast",
+                        F.sha2(data_text(F.col("line")), 256).alias("content"))
+    # Not a filter: Spark would move it ahead of the parsing and of the exchange, and parse every line twice.
+    good = classify_lines(lines).select(F.inline(F.when(F.col("kind") == GOOD, F.array(delivery))))
+    if aliases is not None:
+        good = good.join(aliases.select(F.col("alias").alias("kast")), "kast", "left_semi")
     text = F.hash("content")
     night = F.coalesce(F.floor("MJD_obs").cast("bigint"), -1 - F.pmod(text, F.lit(1000)).cast("bigint"))
     keyed = good.withColumn("night", night).withColumn("part", F.pmod(text, F.lit(NIGHT_PARTS)))

@@ -10,9 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from curvefold.plans.pipeline import first_good_deliveries
 from curvefold.streaming import jobs as S
 from curvefold.streaming.drops import DropFolders, drop_stream, run_drop_stream, write_batch
+from curvefold.streaming.keyed_state import first_deliveries
 
 # Catalogue lines made up for these tests.
 TEMPLATE = ("{mjd:.6f} {mjd_lc:.6f} 12.00 0.050 {band} {mag:.3f} 16.000 13.000 2.0 2.5 10.0 "
@@ -226,3 +229,41 @@ def test_new_objects_keep_the_lines_of_a_night_under_few_keys(spark, scratch):
     got = S.stream_new_objects(drop_stream(spark, landing), catalogue, designations, out).collect()
     assert [(r.name, r.first_line_no, r.n_lines) for r in got] == [("Alpha", 1, 8)]
     assert _keys_of_seen_lines(spark, out) <= 4
+
+
+def test_lines_of_one_drop_file_are_dealt_to_several_tasks(spark, scratch):
+    landing, coalesce = os.path.join(scratch, "landing"), "spark.sql.adaptive.coalescePartitions.enabled"
+    _one_night(landing)
+    tasks, before = [], spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # so few lines would be put together again
+    try:
+        run_drop_stream(drop_stream(spark, landing), DropFolders(os.path.join(scratch, "out")), lambda fresh, batch, batch_id, f:
+                        tasks.append(batch.select(F.spark_partition_id()).distinct().count()))
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(tasks) == 1 and tasks[0] > 1
+
+
+def test_lines_are_parsed_after_they_are_dealt_out(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _one_night(landing)
+    lines = spark.read.parquet(landing).repartition("file_name", "line_no")
+    plan = first_deliveries(lines)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RepartitionByExpression")
+    assert "RLIKE" in above and "RLIKE" not in below
+
+
+def test_new_objects_keep_no_lines_of_catalogued_objects(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _many_nights(landing)
+    day = datetime.datetime(2024, 1, 9, tzinfo=datetime.timezone.utc)
+    new = line(60300.2, kast="K10J00B")
+    write_drop(landing, "d8", day, [new, new + " ", line(60300.3, kast="K10J00B")], time.time() - 500)
+    write_drop(landing, "d9", day + datetime.timedelta(days=1), [new, line(60300.4, kast="K10J00B")], time.time() - 400)
+    designations = spark.createDataFrame([("00001", "Alpha"), ("1", "Alpha"), ("K10J00B", "2010_JB")], "alias string, name string")
+    catalogue = first_good_deliveries(spark.createDataFrame(
+        [("old", 1, day, line(60000.1, kast="1"))], "file_name string, line_no bigint, received_at timestamp, line string"))
+    got = S.stream_new_objects(drop_stream(spark, landing, 1), catalogue.drop("file_name", "line_no", "received_at"),
+                               designations, out).collect()
+    assert [(r.name, r.first_file_name, r.first_line_no, r.n_lines) for r in got] == [("2010_JB", "d8", 1, 3)]
+    assert _keys_of_seen_lines(spark, out) <= 4
